@@ -118,26 +118,36 @@ def attribute_sales_matched(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     return _split(_sales_side(sales).join(owners, "stockist_code", "inner"))
 
 
-def owner_totals(sales: DataFrame, mapping: DataFrame, keys: tuple[str, ...] = ("period_year", "period_month")) -> DataFrame:
+def owner_totals(
+    sales: DataFrame,
+    mapping: DataFrame,
+    keys: tuple[str, ...] = ("period_year", "period_month"),
+    keep_unowned: bool = False,
+    keep_code: bool = False,
+) -> DataFrame:
     """Attributed totals per owner and ``keys``, kept exact in sixths.
 
     Sales are first summed per stockist code and ``keys`` (map-side partial
     aggregation keeps the shuffle small, even for a hot stockist), then joined
-    to the owners and weighted.  Output: be_emp_id (null for unowned), keys,
-    amount6, quantity6 (sums in sixths) and lines (attributed rows).
+    to the owners and weighted.  Output: be_emp_id, ``keys`` (and
+    stockist_code with ``keep_code``), amount6 and quantity6 (sums in sixths)
+    and lines (attributed rows).  With ``keep_unowned`` unmapped sales and
+    ownerless mapping rows stay, under a null owner with the full amount.
     """
-    per_code = (
-        sales.where(F.col("stockist_code").isNotNull())
-        .groupBy("stockist_code", *keys)
-        .agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines"))
+    per_code = sales if keep_unowned else sales.where(F.col("stockist_code").isNotNull())
+    per_code = per_code.groupBy("stockist_code", *keys).agg(
+        F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")
     )
     owners = owner_shares(mapping).select("stockist_code", "be_emp_id", "weight")
-    weighted = per_code.join(owners, "stockist_code", "inner").select(
-        "be_emp_id", *keys,
-        (F.col("amount") * F.col("weight")).alias("amount6"),
-        (F.col("quantity") * F.col("weight")).alias("quantity6"),
+    how = "left" if keep_unowned else "inner"
+    weight = F.coalesce(F.col("weight"), F.lit(6))
+    code = ("stockist_code",) if keep_code else ()
+    weighted = per_code.join(owners, "stockist_code", how).select(
+        "be_emp_id", *code, *keys,
+        (F.col("amount") * weight).alias("amount6"),
+        (F.col("quantity") * weight).alias("quantity6"),
         "lines",
     )
-    return weighted.groupBy("be_emp_id", *keys).agg(
+    return weighted.groupBy("be_emp_id", *code, *keys).agg(
         F.sum("amount6").alias("amount6"), F.sum("quantity6").alias("quantity6"), F.sum("lines").alias("lines")
     )
