@@ -118,26 +118,26 @@ def attribute_sales_matched(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     return _split(_sales_side(sales).join(owners, "stockist_code", "inner"))
 
 
-def owner_totals(
-    sales: DataFrame,
-    mapping: DataFrame,
-    keys: tuple[str, ...] = ("period_year", "period_month"),
-    keep_unowned: bool = False,
-    keep_code: bool = False,
-) -> DataFrame:
-    """Attributed totals per owner and ``keys``, kept exact in sixths.
+def code_sums(sales: DataFrame, keys: tuple[str, ...], keep_unowned: bool = False) -> DataFrame:
+    """Sales summed per stockist code and ``keys`` (amount, quantity, lines).
 
-    Sales are first summed per stockist code and ``keys`` (map-side partial
-    aggregation keeps the shuffle small, even for a hot stockist), then joined
-    to the owners and weighted.  Output: be_emp_id, ``keys`` (and
-    stockist_code with ``keep_code``), amount6 and quantity6 (sums in sixths)
-    and lines (attributed rows).  With ``keep_unowned`` unmapped sales and
-    ownerless mapping rows stay, under a null owner with the full amount.
+    Partial aggregation happens map-side, so a hot stockist reaches the
+    shuffle as one row per task and key instead of all of its lines.
     """
-    per_code = sales if keep_unowned else sales.where(F.col("stockist_code").isNotNull())
-    per_code = per_code.groupBy("stockist_code", *keys).agg(
+    lines = sales if keep_unowned else sales.where(F.col("stockist_code").isNotNull())
+    return lines.groupBy("stockist_code", *keys).agg(
         F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")
     )
+
+
+def weigh_code_sums(
+    per_code: DataFrame,
+    mapping: DataFrame,
+    keys: tuple[str, ...],
+    keep_unowned: bool = False,
+    keep_code: bool = False,
+) -> DataFrame:
+    """Per-code sums split among owners, kept exact in sixths, and summed per owner and ``keys``."""
     owners = owner_shares(mapping).select("stockist_code", "be_emp_id", "weight")
     how = "left" if keep_unowned else "inner"
     weight = F.coalesce(F.col("weight"), F.lit(6))
@@ -151,3 +151,21 @@ def owner_totals(
     return weighted.groupBy("be_emp_id", *code, *keys).agg(
         F.sum("amount6").alias("amount6"), F.sum("quantity6").alias("quantity6"), F.sum("lines").alias("lines")
     )
+
+
+def owner_totals(
+    sales: DataFrame,
+    mapping: DataFrame,
+    keys: tuple[str, ...] = ("period_year", "period_month"),
+    keep_unowned: bool = False,
+    keep_code: bool = False,
+) -> DataFrame:
+    """Attributed totals per owner and ``keys``, kept exact in sixths.
+
+    Output: be_emp_id, ``keys`` (and stockist_code with ``keep_code``),
+    amount6 and quantity6 (sums in sixths) and lines (attributed rows).  With
+    ``keep_unowned`` unmapped sales and ownerless mapping rows stay, under a
+    null owner with the full amount.
+    """
+    per_code = code_sums(sales, keys, keep_unowned)
+    return weigh_code_sums(per_code, mapping, keys, keep_unowned, keep_code)

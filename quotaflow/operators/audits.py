@@ -58,6 +58,14 @@ def _gap_report(lines: DataFrame, codes: DataFrame, gap_flag, hide_zero: bool) -
     )
 
 
+def gap_report_from_code_sums(per_code: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The gap report from amounts already summed per trimmed code (``code``) and period."""
+    return _gap_report(
+        per_code, mapped_codes(mapping),
+        lambda code, mapped: F.coalesce(code != F.lit(""), F.lit(False)) & ~mapped, hide_zero=False,
+    )
+
+
 def mapping_gap(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per stored period: total, matched, gap and gap % (blank codes are not gaps), plus a grand total."""
     lines = sales.select(F.trim("stockist_code").alias("code"), *PERIOD, "amount")

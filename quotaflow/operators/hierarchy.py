@@ -155,3 +155,41 @@ def scope_to_downline(df: DataFrame, members: DataFrame, owner_col: str = "be_em
     """Rows of ``df`` whose owner is one of ``members.emp_id``; repeated rows kept."""
     keep = members.select(F.col("emp_id").alias("_member")).distinct()
     return df.join(keep, df[owner_col] == keep["_member"], "left_semi")
+
+
+def derive_hierarchy(sheet: DataFrame, mapping: DataFrame, employees: DataFrame, top: str) -> DataFrame:
+    """Reporting edges rebuilt from the target sheet and the stockist mapping.
+
+    Reps report to the manager their sheet rows name; the mapping adds ASM to
+    RSM and RSM to ZM links; every employee still without a manager reports to
+    ``top``.  Where sources disagree, the sheet wins over the mapping, then the
+    link seen on more rows, then the smaller manager id.  Output:
+    (emp_id, manager_emp_id, source, rows).
+    """
+    slots = F.array(*[F.trim(F.col(c)) for c in ("emp_id_1", "emp_id_2", "emp_id_3")])
+    from_sheet = sheet.select(
+        F.explode(F.filter(slots, lambda s: s.isNotNull() & (s != F.lit("")) & (F.upper(s) != F.lit("VACANT")))).alias("emp_id"),
+        F.trim("manager_emp_id").alias("manager_emp_id"),
+    ).select("*", F.lit(1).alias("priority"), F.lit("target_sheet").alias("source"))
+    pairs = [("asm_emp_id", "rsm_emp_id"), ("rsm_emp_id", "zm_emp_id")]
+    from_mapping = None
+    for child, parent in pairs:
+        part = mapping.select(F.trim(child).alias("emp_id"), F.trim(parent).alias("manager_emp_id"))
+        from_mapping = part if from_mapping is None else from_mapping.unionByName(part)
+    from_mapping = from_mapping.select("*", F.lit(2).alias("priority"), F.lit("stockist_mapping").alias("source"))
+    cands = (
+        from_sheet.unionByName(from_mapping)
+        .where((F.col("emp_id") != F.lit("")) & (F.col("manager_emp_id") != F.lit(""))
+               & (F.col("emp_id") != F.col("manager_emp_id")))
+        .groupBy("emp_id", "manager_emp_id", "priority", "source").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    best = cands.groupBy("emp_id").agg(
+        F.min_by(F.struct("manager_emp_id", "source", "rows"),
+                 F.struct(F.col("priority"), -F.col("rows"), F.col("manager_emp_id"))).alias("b")
+    ).select("emp_id", "b.*")
+    rest = (
+        employees.select(F.trim("emp_id").alias("emp_id")).where(F.col("emp_id") != F.lit(top)).distinct()
+        .join(best.select("emp_id"), "emp_id", "left_anti")
+        .select("emp_id", F.lit(top).alias("manager_emp_id"), F.lit("top").alias("source"), F.lit(0).cast("long").alias("rows"))
+    )
+    return best.unionByName(rest)

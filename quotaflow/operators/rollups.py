@@ -37,15 +37,19 @@ def team_sales(sales: DataFrame, mapping: DataFrame, closure: DataFrame, keys: t
     return rollup_owner_totals(totals, closure, keys, ("amount6", "quantity6"))
 
 
-def team_sales_by_month(sales: DataFrame, mapping: DataFrame, closure: DataFrame) -> DataFrame:
-    """Each employee's sales including everyone below them, per stored fiscal period."""
-    t = team_sales(sales, mapping, closure)
+def from_team_sixths(t: DataFrame) -> DataFrame:
+    """Team sums kept in sixths, as rounded amount and quantity."""
     return t.select(
         "emp_id", "period_year", "period_month",
         from_sixths("amount6").alias("amount"), from_sixths("quantity6").alias("quantity"),
     )
 
 
+def team_sales_by_month(sales: DataFrame, mapping: DataFrame, closure: DataFrame) -> DataFrame:
+    """Each employee's sales including everyone below them, per stored fiscal period."""
+    return from_team_sixths(team_sales(sales, mapping, closure))
+
+
 def targets_fiscal(targets: DataFrame) -> DataFrame:
     """Stored target rows with their fiscal period (calendar year moved back for Jan-Mar)."""
     return targets.withColumn("period_year", fiscal_year_of_calendar("year", "month_num")).withColumn(

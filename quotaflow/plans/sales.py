@@ -204,3 +204,9 @@ SELECT a.emp_id, a.period_year, a.period_month, a.amount, p.amount AS prior_amou
 FROM ts a LEFT JOIN ts p ON p.emp_id = a.emp_id AND p.period_year = a.period_year - 1
                          AND p.period_month = a.period_month
 """
+
+
+def derive_hierarchy(spark: SparkSession, base: str, top: str = TOP_ROOT) -> DataFrame:
+    """Reporting edges rebuilt from the target sheet and the stockist mapping, the rest under the top."""
+    t = Tables(spark, base)
+    return hierarchy.derive_hierarchy(t.target_sheet, t.stockist_mapping, t.employees, top)

@@ -46,3 +46,24 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def read_jdbc_table(
+    spark: SparkSession, url: str, table: str, key: str, properties: dict[str, str], num_partitions: int = 64
+) -> DataFrame:
+    """A stored table read from the dashboard's relational database in parallel key ranges.
+
+    The key range comes from one ``min``/``max`` query; Spark then issues one
+    range query per partition.  The caller supplies the login in
+    ``properties`` (user, password, driver).
+    """
+    bounds = (
+        spark.read.jdbc(url, f"(SELECT min({key}) AS lo, max({key}) AS hi FROM {table}) b", properties=properties)
+        .first()
+    )
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(
+        url, table, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+        numPartitions=num_partitions, properties=properties,
+    )
