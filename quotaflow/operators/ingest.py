@@ -68,8 +68,10 @@ def detect_header(grid: DataFrame, keywords: tuple[str, ...] = HEADER_KEYWORDS,
     )
 
 
-def _rows_after_header(grid: DataFrame, headers: DataFrame) -> DataFrame:
-    ok = headers.where(F.col("status") == F.lit("ok")).select("file_seq", "header_row", "headers")
+def _rows_after_header(grid: DataFrame, headers: DataFrame, bindings: dict[str, Column] | None = None) -> DataFrame:
+    """Rows after each file's header row, with ``bindings`` (column positions) computed once per file."""
+    bound = [expr.alias(name) for name, expr in (bindings or {}).items()]
+    ok = headers.where(F.col("status") == F.lit("ok")).select("file_seq", "header_row", "headers", *bound)
     rows = grid.where(F.col("cells").isNotNull()).select("file_seq", "row_no", "file", "cells")
     return (
         rows.join(ok, "file_seq")
@@ -84,15 +86,16 @@ def _with_period(df: DataFrame) -> DataFrame:
 
 def _header_policy_rows(grid: DataFrame, headers: DataFrame) -> DataFrame:
     """Every row after the header with its parsed fields and flags (blank, dated, amount, fallback)."""
-    rows = _rows_after_header(grid, headers)
     h = F.col("headers")
     fields = ("stockist_code", "stockist_name", "hq_code", "hq_name", "distributor_code")
-    direct = C.parse_number(C.text(C.cell_at(F.col("cells"), _field_index("amount", h))), strip_commas=True)
+    bindings = {f"_i_{f}": _field_index(f, h) for f in (*fields, "bill_date", "amount")}
+    rows = _rows_after_header(grid, headers, bindings)
+    direct = C.parse_number(C.text(C.cell_at(F.col("cells"), F.col("_i_amount"))), strip_commas=True)
     fallback = C.number(F.try_element_at(F.filter("cells", C.is_nonzero_number), F.lit(-1)))
     out = rows.select(
         "file_seq", "row_no", "file", "_blank",
-        C.bill_date(C.cell_at(F.col("cells"), _field_index("bill_date", h))).alias("bill_date"),
-        *[F.coalesce(C.text(C.cell_at(F.col("cells"), _field_index(f, h))), F.lit("")).alias(f) for f in fields],
+        C.bill_date(C.cell_at(F.col("cells"), F.col("_i_bill_date"))).alias("bill_date"),
+        *[F.coalesce(C.text(C.cell_at(F.col("cells"), F.col(f"_i_{f}"))), F.lit("")).alias(f) for f in fields],
         direct.alias("_direct"), fallback.alias("_fallback"),
     )
     return out.select(
@@ -147,22 +150,27 @@ def _dict_positions(headers: Column) -> Column:
 
 def workbook_amounts_by_keyword(grid: DataFrame) -> DataFrame:
     """Amounts under the keyword policy: keyword order, then columns; no comma removal; zero skipped."""
-    rows = _rows_after_header(grid, detect_header(grid)).where(~F.col("_blank"))
     pos = _dict_positions(F.col("headers"))
+
     def columns_for(keyword: str) -> Column:
         return F.transform(F.filter(pos, lambda s: s["h"].contains(keyword)), lambda s: s["last"])
 
-    order = F.flatten(F.array(*[columns_for(k) for k in AMOUNT_KEYWORDS]))
-    tried = F.transform(order, lambda i: C.parse_number(C.falsy_text(F.get(F.col("cells"), i - 1)), strip_commas=False))
-    direct = F.try_element_at(F.filter(tried, lambda x: x.isNotNull()), F.lit(1))
-    fallback = C.number(F.try_element_at(F.filter("cells", C.is_nonzero_number), F.lit(-1)))
     code_pos = F.try_element_at(
         F.transform(F.filter(pos, lambda s: F.trim(s["h"]) == F.lit("stockist code")), lambda s: s["last"]), F.lit(1)
     )
+    bindings = {
+        "_order": F.flatten(F.array(*[columns_for(k) for k in AMOUNT_KEYWORDS])),
+        "_i_code": F.coalesce(code_pos, F.lit(0)),
+        "_i_date": _field_index("bill_date", F.col("headers")),
+    }
+    rows = _rows_after_header(grid, detect_header(grid), bindings).where(~F.col("_blank"))
+    tried = F.transform("_order", lambda i: C.parse_number(C.falsy_text(F.get(F.col("cells"), i - 1)), strip_commas=False))
+    direct = F.try_element_at(F.filter(tried, lambda x: x.isNotNull()), F.lit(1))
+    fallback = C.number(F.try_element_at(F.filter("cells", C.is_nonzero_number), F.lit(-1)))
     out = rows.select(
         "file_seq", "row_no",
-        C.bill_date(C.cell_at(F.col("cells"), _field_index("bill_date", F.col("headers")))).alias("bill_date"),
-        F.coalesce(C.falsy_text(C.cell_at(F.col("cells"), F.coalesce(code_pos, F.lit(0)))), F.lit("")).alias("stockist_code"),
+        C.bill_date(C.cell_at(F.col("cells"), F.col("_i_date"))).alias("bill_date"),
+        F.coalesce(C.falsy_text(C.cell_at(F.col("cells"), F.col("_i_code"))), F.lit("")).alias("stockist_code"),
         F.coalesce(direct, fallback).alias("amount"),
     ).where(F.col("bill_date").isNotNull() & F.col("amount").isNotNull())
     return _with_period(out).select("file_seq", "row_no", "period_year", "period_month", "stockist_code", "amount")
@@ -171,13 +179,16 @@ def workbook_amounts_by_keyword(grid: DataFrame) -> DataFrame:
 def workbook_amounts_first_parsable(grid: DataFrame) -> DataFrame:
     """Amounts under the first-parsable policy: leftmost amount-like cell that parses, else the last positive number."""
     headers = detect_header(grid, FIRST_PARSABLE_HEADER_KEYWORDS)
-    rows = _rows_after_header(grid, headers).where(~F.col("_blank"))
     h = F.col("headers")
-    date_idx = C.header_index(h, lambda x: x.contains("bill date") | (x == F.lit("date")))
-    code_idx = C.header_index(h, C.contains_any(("stockist code",)))
-    idxs = F.filter(
-        F.transform(h, lambda x, i: F.when(C.contains_any(AMOUNT_KEYWORDS)(F.lower(x)), i + 1)), lambda i: i.isNotNull()
-    )
+    bindings = {
+        "_i_date": C.header_index(h, lambda x: x.contains("bill date") | (x == F.lit("date"))),
+        "_i_code": C.header_index(h, C.contains_any(("stockist code",))),
+        "_amount_cols": F.filter(
+            F.transform(h, lambda x, i: F.when(C.contains_any(AMOUNT_KEYWORDS)(F.lower(x)), i + 1)), lambda i: i.isNotNull()
+        ),
+    }
+    rows = _rows_after_header(grid, headers, bindings).where(~F.col("_blank"))
+    date_idx, code_idx, idxs = F.col("_i_date"), F.col("_i_code"), F.col("_amount_cols")
 
     def value(i):
         c = F.get(F.col("cells"), i - 1)
@@ -201,10 +212,13 @@ def workbook_amounts_first_parsable(grid: DataFrame) -> DataFrame:
 
 def workbook_amounts_by_position(grid: DataFrame, position: int = POSITION_AMOUNT_INDEX) -> DataFrame:
     """Amounts from a fixed zero-based cell position, blank as 0, as the no-rep sales audit reads them."""
-    rows = _rows_after_header(grid, detect_header(grid)).where(~F.col("_blank"))
     h = F.col("headers")
-    date_idx = C.header_index(h, C.contains_any(("bill date",)))
-    code_idx = C.header_index(h, C.contains_any(("stockist code",)))
+    bindings = {
+        "_i_date": C.header_index(h, C.contains_any(("bill date",))),
+        "_i_code": C.header_index(h, C.contains_any(("stockist code",))),
+    }
+    rows = _rows_after_header(grid, detect_header(grid), bindings).where(~F.col("_blank"))
+    date_idx, code_idx = F.col("_i_date"), F.col("_i_code")
     cell = F.get(F.col("cells"), F.lit(position))
     empty = (cell["kind"] == F.lit("empty")) | cell["text"].isNull() | (cell["text"] == F.lit(""))
     amount = (

@@ -52,7 +52,7 @@ def workbook_mapping_gap(spark: SparkSession, base: str, out_dir: str | None = N
     first) and each one's months with a positive amount, as JSON reports.
     """
     t = Tables(spark, base)
-    rows = ingest.ingest_sales_workbooks(t.sheet_rows)
+    rows = ingest.ingest_sales_workbooks(t.sheet_rows).persist()
     out_dir = out_dir or run_dir(spark, "workbook_mapping_gap")
     files.write_json_report(ingest.workbook_missing_stockists(rows, t.stockist_mapping), f"{out_dir}/missing_stockists")
     files.write_json_report(ingest.workbook_missing_timeline(rows, t.stockist_mapping), f"{out_dir}/missing_timeline")
