@@ -43,9 +43,13 @@ def _field_index(name: str, headers: Column) -> Column:
 
 
 def detect_header(grid: DataFrame, keywords: tuple[str, ...] = HEADER_KEYWORDS, max_row: int = HEADER_SEARCH_ROWS) -> DataFrame:
-    """Per file: status ('ok', 'no_header', 'unreadable'), header row and trimmed header names."""
+    """Per file: status ('ok', 'no_header', 'unreadable'), header row and trimmed header names.
+
+    A file is unreadable when none of its rows has cells (a corrupt file is
+    one row with null cells); single rows with null cells are passed over.
+    """
     files = grid.groupBy("file_seq").agg(
-        F.min("file").alias("file"), F.max(F.col("cells").isNull().cast("int")).alias("_corrupt")
+        F.min("file").alias("file"), F.min(F.col("cells").isNull().cast("int")).alias("_corrupt")
     )
     match = C.contains_any(keywords)
     cand = (
@@ -72,11 +76,11 @@ def _rows_after_header(grid: DataFrame, headers: DataFrame, bindings: dict[str,
     """Rows after each file's header row, with ``bindings`` (column positions) computed once per file."""
     bound = [expr.alias(name) for name, expr in (bindings or {}).items()]
     ok = headers.where(F.col("status") == F.lit("ok")).select("file_seq", "header_row", "headers", *bound)
-    rows = grid.where(F.col("cells").isNotNull()).select("file_seq", "row_no", "file", "cells")
+    rows = grid.select("file_seq", "row_no", "file", "cells")
     return (
         rows.join(ok, "file_seq")
         .where(F.col("row_no") > F.col("header_row"))
-        .withColumn("_blank", F.forall(F.slice("cells", 1, 5), C.is_blank))
+        .withColumn("_blank", F.coalesce(F.forall(F.slice("cells", 1, 5), C.is_blank), F.lit(False)))
     )
 
 
@@ -237,17 +241,20 @@ def workbook_amounts_by_position(grid: DataFrame, position: int = POSITION_AMOUN
 
 def profile_workbooks(grid: DataFrame, rows: int = HEADER_SEARCH_ROWS, cols: int = 15, width: int = 30) -> DataFrame:
     """Sheet and leading cells of each file: a layout survey before ingesting."""
-    readable = grid.where(F.col("cells").isNotNull() & F.col("row_no").between(1, rows)).select(
+    status = grid.groupBy("file_seq").agg(F.min(F.col("cells").isNull().cast("int")).alias("_corrupt"))
+    readable = grid.join(status.where("_corrupt = 0"), "file_seq", "left_semi").where(F.col("row_no").between(1, rows)).select(
         "file_seq", "file", "sheet", "row_no",
         F.transform(
             F.slice("cells", 1, cols),
             lambda c: F.when(c["kind"] == F.lit("empty"), F.lit(None).cast("string")).otherwise(F.substring(c["text"], 1, width)),
         ).alias("cells"),
     )
-    corrupt = grid.where(F.col("cells").isNull()).select(
+    corrupt = grid.join(status.where("_corrupt = 1"), "file_seq", "left_semi").groupBy("file_seq").agg(
+        F.min("file").alias("file")
+    ).select(
         "file_seq", "file", F.lit(None).cast("string").alias("sheet"), F.lit(0).alias("row_no"),
         F.lit(None).cast("array<string>").alias("cells"),
-    ).distinct()
+    )
     return readable.unionByName(corrupt)
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotaflow.operators import ingest
 from quotaflow.session import run_dir
-from quotaflow.sources import files
+from quotaflow.sources import files, store
 from quotaflow.sources.tables import Tables
 
 
@@ -15,9 +16,23 @@ def detect_header(spark: SparkSession, base: str) -> DataFrame:
     return ingest.detect_header(Tables(spark, base).sheet_rows)
 
 
-def ingest_sales_workbooks(spark: SparkSession, base: str) -> DataFrame:
-    """Typed sale rows from the raw workbooks."""
-    return ingest.ingest_sales_workbooks(Tables(spark, base).sheet_rows)
+def ingest_sales_workbooks(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Typed sale rows from the raw workbooks, written partitioned by fiscal period.
+
+    Also writes the per-file row counts and the list of unreadable files and
+    files without a header.  Typed rows replace the periods they cover, so a
+    restart rewrites those periods instead of adding rows twice.
+    """
+    grid = Tables(spark, base).sheet_rows
+    out_dir = out_dir or run_dir(spark, "ingest_sales_workbooks")
+    stats = store.stage(ingest.ingest_stats(grid), "ingest_stats")
+    files.write_json_report(stats, f"{out_dir}/ingest_stats")
+    files.write_json_report(stats.where(F.col("status") != F.lit("ok")).select("file_seq", "file", "status"),
+                            f"{out_dir}/problem_files")
+    path = f"{out_dir}/typed_sales"
+    typed = ingest.ingest_sales_workbooks(grid)
+    store.overwrite_partitions(typed, path, store.SALES_PARTITIONS)
+    return store.read_back(spark, path, typed)
 
 
 def ingest_stats(spark: SparkSession, base: str) -> DataFrame:

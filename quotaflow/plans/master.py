@@ -8,7 +8,9 @@ from quotaflow.operators import hierarchy, master_data, reports, rollups, stock,
 from quotaflow.plans.reports import PRIMARY_SALES_CTE, _CLUBBED_OWNED_CTE
 from quotaflow.plans.sales import TEAM_SALES_CTE
 from quotaflow.plans.sqlparts import CLOSURE_CTE, OWNED_SIXTHS_CTE, OWNERS_CTE
-from quotaflow.sources.tables import Tables
+from quotaflow.session import run_dir
+from quotaflow.sources import store
+from quotaflow.sources.tables import Tables, table_path
 
 _MINUTE = "strftime(uploaded_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M')"
 
@@ -85,10 +87,12 @@ GROUP BY manager_emp_id"""]
 )
 
 
-def upsert_employees(spark: SparkSession, base: str) -> DataFrame:
-    """The employee master with uploaded corrections applied."""
+def upsert_employees(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The employee master with uploaded corrections applied, written as a new employee table."""
     t = Tables(spark, base)
-    return master_data.upsert_employees(t.employees, t.employee_updates)
+    path = table_path(out_dir or run_dir(spark, "upsert_employees"), "employees")
+    master_data.upsert_employees(t.employees, t.employee_updates).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 UPSERT_EMPLOYEES_SQL = """
@@ -112,9 +116,20 @@ FROM employees e FULL JOIN u ON u.emp_id = e.emp_id
 """
 
 
-def upsert_stock_statements(spark: SparkSession, base: str) -> DataFrame:
-    """One current stock statement per scope and period, the latest correction winning."""
-    return master_data.upsert_statements(Tables(spark, base).stock_statements, master_data.STATEMENT_KEY)
+def upsert_stock_statements(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """One current stock statement per scope and period, the latest correction winning.
+
+    Writes the current statements and, by the same rule, the current
+    statement items (keyed by scope, period, stockist and product).
+    """
+    t = Tables(spark, base)
+    out_dir = out_dir or run_dir(spark, "upsert_stock_statements")
+    items = master_data.upsert_statements(t.stock_statement_items, master_data.ITEM_KEY)
+    items.write.mode("overwrite").partitionBy(*store.SALES_PARTITIONS).parquet(table_path(out_dir, "stock_statement_items"))
+    path = table_path(out_dir, "stock_statements")
+    current = master_data.upsert_statements(t.stock_statements, master_data.STATEMENT_KEY)
+    current.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 UPSERT_STOCK_STATEMENTS_SQL = """
@@ -123,12 +138,16 @@ QUALIFY row_number() OVER (PARTITION BY scope_emp_id, period_year, period_month
 """
 
 
-def stock_statement_items_report(spark: SparkSession, base: str) -> DataFrame:
-    """Item-level stock and sales statement per scope, period, stockist and product."""
+def stock_statement_items_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Item-level stock and sales statement per scope, period, stockist and product, written partitioned by period."""
     t = Tables(spark, base)
     closure = hierarchy.hierarchy_closure(t.employees)
     primary = reports.primary_sales(t.billing_lines, t.stockist_mapping, t.product_clubbing, closure)
-    return stock.stock_statement_items_report(t.stock_statement_items, primary)
+    statement = stock.stock_statement_items_report(t.stock_statement_items, primary)
+    path = f"{out_dir or run_dir(spark, 'stock_statement_items_report')}/stock_statement_items_report"
+    statement.sortWithinPartitions(*master_data.ITEM_KEY).write.mode("overwrite").partitionBy(
+        *store.SALES_PARTITIONS).parquet(path)
+    return store.read_back(spark, path, statement)
 
 
 STOCK_STATEMENT_ITEMS_REPORT_SQL = f"""

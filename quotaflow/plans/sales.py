@@ -9,6 +9,8 @@ from pyspark.sql.window import Window
 from quotaflow.functions.money import from_sixths, dec
 from quotaflow.operators import attribution, hierarchy, rollups
 from quotaflow.plans.sqlparts import CLOSURE_CTE, OWNED_SIXTHS_CTE, OWNERS_CTE, from_sixths as sql6
+from quotaflow.session import run_dir
+from quotaflow.sources import store
 from quotaflow.sources.tables import Tables
 
 # Default roots and periods of the packaged reports.
@@ -24,10 +26,17 @@ def resolve_owners(spark: SparkSession, base: str) -> DataFrame:
 RESOLVE_OWNERS_SQL = f"WITH {OWNERS_CTE} SELECT mapping_id, slot, stockist_code, emp_id, n FROM owners"
 
 
-def attribute_sales(spark: SparkSession, base: str) -> DataFrame:
-    """Every stored sale split among its stockist's owners; unowned sales keep a null owner."""
+def attribute_sales(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored sale split among its stockist's owners; unowned sales keep a null owner.
+
+    The attributed rows are written partitioned by period (replacing those
+    periods on a rerun) and returned as stored.
+    """
     t = Tables(spark, base)
-    return attribution.attribute_sales(t.billing_lines, t.stockist_mapping)
+    rows = attribution.attribute_sales(t.billing_lines, t.stockist_mapping)
+    path = f"{out_dir or run_dir(spark, 'attribute_sales')}/sales_attributed"
+    store.overwrite_partitions(rows, path, store.SALES_PARTITIONS)
+    return store.read_back(spark, path, rows)
 
 
 ATTRIBUTE_SALES_SQL = f"""

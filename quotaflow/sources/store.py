@@ -103,3 +103,10 @@ def replace_partitions(
     empty = [p for p in expected if tuple(p) not in filled]
     if empty and table_exists(spark, path):
         clear_partitions(spark, path, spark.read.parquet(path).schema, partition_cols, empty)
+
+
+def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """What was written at ``path``, in the columns and types of ``like``; empty when nothing was written."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)

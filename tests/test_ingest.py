@@ -60,23 +60,23 @@ def files_and_headers(grid, keywords=("stockist", "bill date", "billno")):
     out = {}
     for seq, g in grid.groupby("file_seq"):
         g = g.sort_values("row_no")
-        if g.cells.isna().any():
+        if g.cells.isna().all():
             out[seq] = ("unreadable", None, None, g)
             continue
         hdr = None
         for r in g.itertuples():
-            if 1 <= r.row_no <= 10 and any(any(k in text(c).lower() for k in keywords) for c in r.cells):
+            if r.cells is not None and 1 <= r.row_no <= 10 and any(any(k in text(c).lower() for k in keywords) for c in r.cells):
                 hdr = (r.row_no, [text(c) for c in r.cells])
                 break
         out[seq] = ("ok", hdr[0], hdr[1], g) if hdr else ("no_header", None, None, g)
     return out
 
 
-def after_header(info):
+def after_header(info, with_null_rows=False):
     status, hrow, headers, g = info
     if status != "ok":
         return []
-    return [r for r in g.itertuples() if r.row_no > hrow]
+    return [r for r in g.itertuples() if r.row_no > hrow and (with_null_rows or r.cells is not None)]
 
 
 def expected_ingest(grid):
@@ -84,7 +84,10 @@ def expected_ingest(grid):
     for seq, info in files_and_headers(grid).items():
         status, hrow, headers, g = info
         counts = dict(processed_rows=0, blank_rows=0, skipped_rows=0, fallback_rows=0)
-        for r in after_header(info):
+        for r in after_header(info, with_null_rows=True):
+            if r.cells is None:
+                counts["skipped_rows"] += 1
+                continue
             cells = list(r.cells)
             if all(blank(c) for c in cells[:5]):
                 counts["blank_rows"] += 1
