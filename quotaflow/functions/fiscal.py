@@ -41,9 +41,18 @@ def period_start(fy: str | Column, month_num: str | Column, start_month: int = F
     return F.add_months(F.make_date(col_(fy), F.lit(start_month), F.lit(1)), col_(month_num) - 1)
 
 
-def period_label(fy: str | Column, month_num: str | Column) -> Column:
-    """'Apr-25' style label of a fiscal period (calendar month and two-digit year)."""
-    return F.date_format(period_start(fy, month_num), "MMM-yy")
+def period_label(fy: str | Column, month_num: str | Column, style: str = "month") -> Column:
+    """Label of a fiscal period.
+
+    ``month``: 'Apr-25', the calendar month and two-digit calendar year.
+    ``fiscal``: 'FY2025 Apr', the fiscal year and the calendar month.
+    """
+    start = period_start(fy, month_num)
+    if style == "month":
+        return F.date_format(start, "MMM-yy")
+    if style == "fiscal":
+        return F.concat(F.lit("FY"), col_(fy).cast("string"), F.lit(" "), F.date_format(start, "MMM"))
+    raise ValueError(f"unknown label style {style!r}")
 
 
 def upload_minute(ts: str | Column) -> Column:

@@ -20,6 +20,24 @@ PERIOD = ("period_year", "period_month")
 FIRST_SEEN = ("stockist_name", "hq_code", "hq_name", "distributor_code")
 
 
+def filter_period(df: DataFrame, year: int, month: int | None = None) -> DataFrame:
+    """Rows of one fiscal year (and month) from a text export.
+
+    Periods and amounts may arrive as text: a row whose period or amount does
+    not parse is skipped, and a blank amount counts as 0.
+    """
+    py = F.col("period_year").cast("string").try_cast("int")
+    pm = F.col("period_month").cast("string").try_cast("int")
+    raw = F.trim(F.col("amount").cast("string"))
+    amount = F.when(F.coalesce(raw, F.lit("")) == F.lit(""), F.lit(0).cast("decimal(18,4)")).otherwise(
+        raw.try_cast("decimal(18,4)"))
+    out = df.withColumns({"period_year": py, "period_month": pm, "amount": amount}).where(
+        F.col("period_year").isNotNull() & F.col("period_month").isNotNull() & F.col("amount").isNotNull()
+        & (F.col("period_year") == F.lit(year))
+    )
+    return out if month is None else out.where(F.col("period_month") == F.lit(month))
+
+
 def mapped_codes(mapping: DataFrame) -> DataFrame:
     """The set of trimmed mapping stockist codes (repeated rows do not multiply)."""
     return mapping.select(F.trim("stockist_code").alias("code")).where(F.col("code").isNotNull()).distinct()

@@ -39,6 +39,16 @@ def upsert_employees(employees: DataFrame, updates: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
+def upsert_rows(current: DataFrame, changes: DataFrame, keys: tuple[str, ...], order: list) -> DataFrame:
+    """Keyed corrections: the latest change per key (by ``order``) replaces the current row or is added.
+
+    Rows of ``current`` whose key has no change stay as they are.  Keys
+    compare exactly (null keys match nothing, as in a join).
+    """
+    latest = latest_per_key(changes, keys, order).select(*current.columns)
+    return current.join(latest.select(*keys), list(keys), "left_anti").unionByName(latest)
+
+
 def upsert_statements(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Fold uploads into one current row per key: largest updated_at, ties to the largest id."""
     return latest_per_key(df, keys, [F.col("updated_at").desc(), F.col("id").desc()])

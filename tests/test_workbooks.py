@@ -39,6 +39,7 @@ def write_xlsx(path, rows, strings):
 def test_scan_and_ingest(spark):
     folder = tempfile.mkdtemp(prefix="quotaflow-xlsx-")
     strings = ["Stockist Code", "Bill Date", "Net Value", "S001", "Made-up report"]
+
     def s(i):
         return (' t="s"', f"<v>{i}</v>")
 
