@@ -59,10 +59,11 @@ def _gap_report(lines: DataFrame, codes: DataFrame, gap_flag, hide_zero: bool) -
         sum0("amount").alias("total_amount"),
         sum0(F.when(F.col("is_gap"), F.col("amount"))).alias("gap_amount"),
     ]
-    by_period = per.groupBy(*PERIOD).agg(*measures)
-    if hide_zero:
-        by_period = by_period.where(F.col("total_amount") != 0)
-    report = _with_total_row(by_period, per.agg(*measures))
+    all_periods = per.groupBy(*PERIOD).agg(*measures)
+    # The grand total covers every line, also those of periods hidden for a zero total.
+    total = all_periods.agg(sum0("total_amount").alias("total_amount"), sum0("gap_amount").alias("gap_amount"))
+    by_period = all_periods.where(F.col("total_amount") != 0) if hide_zero else all_periods
+    report = _with_total_row(by_period, total)
     return report.select(
         *PERIOD,
         dec("total_amount").alias("total_amount"),
@@ -182,9 +183,10 @@ def sales_without_rep(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     agg = [sum0("amount").alias("amount"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines")]
     stockist = per.select(F.lit("stockist").alias("level"), *PERIOD, F.col("code").alias("stockist_code"),
                           F.coalesce("amount", F.lit(0)).alias("amount"), "lines")
-    period = per.groupBy(*PERIOD).agg(*agg).select(
+    per_period = per.groupBy(*PERIOD).agg(*agg)
+    period = per_period.select(
         F.lit("period").alias("level"), *PERIOD, F.lit(None).cast("string").alias("stockist_code"), "amount", "lines")
-    total = per.agg(*agg).select(
+    total = per_period.agg(*agg).select(
         F.lit("total").alias("level"), F.lit(None).cast("int").alias("period_year"),
         F.lit(None).cast("int").alias("period_month"), F.lit(None).cast("string").alias("stockist_code"),
         "amount", "lines")

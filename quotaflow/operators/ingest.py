@@ -273,7 +273,10 @@ def workbook_gap(ingested: DataFrame, mapping: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("is_gap"), F.col("amount"))), F.lit(0.0)).alias("gap_amount"),
     ]
     by_period = per.groupBy("period_year", "period_month").agg(*measures)
-    total = per.agg(*measures).select(
+    total = by_period.agg(
+        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("total_amount"),
+        F.coalesce(F.sum("gap_amount"), F.lit(0.0)).alias("gap_amount"),
+    ).select(
         F.lit(None).cast("int").alias("period_year"), F.lit(None).cast("int").alias("period_month"), "*"
     )
     both = by_period.unionByName(total)
