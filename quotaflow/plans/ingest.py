@@ -78,3 +78,135 @@ def workbook_vs_stored_totals(spark: SparkSession, base: str) -> DataFrame:
     """Raw workbook totals against stored sales per fiscal period."""
     t = Tables(spark, base)
     return ingest.workbook_vs_stored_totals(ingest.ingest_sales_workbooks(t.sheet_rows), t.billing_lines)
+
+
+def _num(expr: str) -> str:
+    return f"(CASE WHEN contains({expr}, '_') THEN NULL ELSE TRY_CAST({expr} AS DOUBLE) END)"
+
+
+def _has(h: str, words: tuple[str, ...]) -> str:
+    return "(" + " OR ".join(f"contains(lower({h}), '{w}')" for w in words) + ")"
+
+
+_DATE_HEAD = "substr(trim({c}.text), 1, 10)"
+_BILL_DATE = (
+    "(CASE WHEN {c} IS NULL OR {c}.text IS NULL OR trim({c}.text) = '' THEN NULL "
+    "WHEN regexp_matches(" + _DATE_HEAD + ", '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') "
+    "THEN CAST(try_strptime(" + _DATE_HEAD + ", '%Y-%m-%d') AS DATE) END)"
+)
+_ZERO = "coalesce(x.kind = 'number' AND " + _num("x.text") + " = 0, false)"
+_BLANK = f"(x.kind = 'empty' OR x.text IS NULL OR x.text = '' OR {_ZERO})"
+
+# Header rows, field positions and parsed rows of the header policy.
+WORKBOOK_CTE = f"""
+files AS (SELECT file_seq, min(file) AS file, bool_and(cells IS NULL) AS corrupt FROM sheet_rows GROUP BY file_seq),
+cand AS (SELECT file_seq, min(row_no) AS header_row, arg_min(cells, row_no) AS hcells FROM sheet_rows
+         WHERE cells IS NOT NULL AND row_no BETWEEN 1 AND 10
+           AND list_bool_or(list_transform(cells, lambda x: coalesce({_has('trim(x.text)', ingest.HEADER_KEYWORDS)}, false)))
+         GROUP BY file_seq),
+hdr AS (SELECT f.file_seq, f.file,
+               CASE WHEN f.corrupt THEN 'unreadable' WHEN c.header_row IS NOT NULL THEN 'ok' ELSE 'no_header' END AS status,
+               CASE WHEN NOT f.corrupt THEN c.header_row END AS header_row,
+               CASE WHEN NOT f.corrupt AND c.header_row IS NOT NULL
+                    THEN list_transform(c.hcells, lambda x: coalesce(trim(x.text), '')) END AS headers
+        FROM files f LEFT JOIN cand c USING (file_seq)),
+bound AS (SELECT file_seq, header_row,
+                 list_position(list_transform(headers, lambda h: {_has('h', ('bill date', 'date'))}), true) AS i_date,
+                 list_position(list_transform(headers, lambda h: {_has('h', ('stockist code',))}), true) AS i_code,
+                 list_position(list_transform(headers, lambda h: {_has('h', ('stockist name',))}), true) AS i_name,
+                 list_position(list_transform(headers, lambda h: {_has('h', ('hq code',))}), true) AS i_hq,
+                 list_position(list_transform(headers, lambda h: {_has('h', ('hq name',))} OR lower(h) = 'hq'), true)
+                   AS i_hqn,
+                 list_position(list_transform(headers, lambda h: {_has('h', ('distributor code',))}), true) AS i_dist,
+                 list_position(list_transform(headers, lambda h: {_has('h', ingest.AMOUNT_SYNONYMS)}), true) AS i_amt
+          FROM hdr WHERE status = 'ok'),
+parsed AS (
+  SELECT g.file_seq, g.row_no, g.file,
+         coalesce(list_bool_and(list_transform(g.cells[1:5], lambda x: {_BLANK})), false) AS blank,
+         {_BILL_DATE.format(c='g.cells[b.i_date]')} AS bill_date,
+         coalesce(trim(g.cells[b.i_code].text), '') AS stockist_code,
+         coalesce(trim(g.cells[b.i_name].text), '') AS stockist_name,
+         coalesce(trim(g.cells[b.i_hq].text), '') AS hq_code,
+         coalesce(trim(g.cells[b.i_hqn].text), '') AS hq_name,
+         coalesce(trim(g.cells[b.i_dist].text), '') AS distributor_code,
+         {_num("replace(coalesce(trim(g.cells[b.i_amt].text), ''), ',', '')")} AS direct,
+         {_num("list_filter(g.cells, lambda x: x.kind = 'number' AND " + _num('x.text') + " <> 0)[-1].text")} AS fallback
+  FROM sheet_rows g JOIN bound b USING (file_seq) WHERE g.row_no > b.header_row),
+typed AS (
+  SELECT *, coalesce(direct, fallback) AS amount, direct IS NULL AND fallback IS NOT NULL AS used_fallback,
+         NOT blank AND bill_date IS NOT NULL AND coalesce(direct, fallback) IS NOT NULL AS kept
+  FROM parsed)
+"""
+
+_FISCAL = ("CAST(year(bill_date) - CASE WHEN month(bill_date) < 4 THEN 1 ELSE 0 END AS INTEGER) AS period_year, "
+           "CAST(CASE WHEN month(bill_date) >= 4 THEN month(bill_date) - 3 ELSE month(bill_date) + 9 END AS INTEGER) "
+           "AS period_month")
+
+DETECT_HEADER_SQL = f"WITH {WORKBOOK_CTE} SELECT file_seq, file, status, header_row, headers FROM hdr"
+
+INGEST_SALES_WORKBOOKS_SQL = f"""
+WITH {WORKBOOK_CTE}
+SELECT file_seq, row_no, file, bill_date, {_FISCAL}, stockist_code, stockist_name, hq_code, hq_name, distributor_code,
+       amount, used_fallback
+FROM typed WHERE kept
+"""
+
+INGEST_STATS_SQL = f"""
+WITH {WORKBOOK_CTE},
+c AS (SELECT file_seq, count(*) FILTER (WHERE kept) AS p, count(*) FILTER (WHERE blank) AS b,
+             count(*) FILTER (WHERE NOT blank AND NOT kept) AS s, count(*) FILTER (WHERE kept AND used_fallback) AS f
+      FROM typed GROUP BY file_seq)
+SELECT h.file_seq, h.file, h.status, h.header_row, coalesce(c.p, 0) AS processed_rows, coalesce(c.b, 0) AS blank_rows,
+       coalesce(c.s, 0) AS skipped_rows, coalesce(c.f, 0) AS fallback_rows
+FROM hdr h LEFT JOIN c USING (file_seq)
+"""
+
+WORKBOOK_VS_STORED_TOTALS_SQL = f"""
+WITH {WORKBOOK_CTE},
+w AS (SELECT {_FISCAL}, count(*) AS n, sum(amount) AS a FROM typed WHERE kept GROUP BY ALL),
+s AS (SELECT period_year, period_month, count(*) AS n, coalesce(sum(amount), 0) AS a FROM billing_lines GROUP BY ALL)
+SELECT coalesce(w.period_year, s.period_year) AS period_year, coalesce(w.period_month, s.period_month) AS period_month,
+       coalesce(w.n, 0) AS workbook_rows, coalesce(w.a, 0.0) AS workbook_amount, coalesce(s.n, 0) AS stored_lines,
+       CAST(coalesce(s.a, 0) AS DECIMAL(38,4)) AS stored_amount,
+       CAST(coalesce(s.a, 0) AS DOUBLE) - coalesce(w.a, 0.0) AS difference
+FROM w FULL JOIN s ON w.period_year = s.period_year AND w.period_month = s.period_month
+"""
+
+WORKBOOK_MAPPING_GAP_SQL = f"""
+WITH {WORKBOOK_CTE},
+codes AS (SELECT DISTINCT trim(stockist_code) AS code FROM stockist_mapping WHERE stockist_code IS NOT NULL),
+r AS (SELECT {_FISCAL}, amount, stockist_code <> '' AND stockist_code NOT IN (SELECT code FROM codes) AS is_gap
+      FROM typed WHERE kept),
+g AS (SELECT period_year, period_month, coalesce(sum(amount), 0.0) AS total,
+             coalesce(sum(amount) FILTER (WHERE is_gap), 0.0) AS gap
+      FROM r GROUP BY GROUPING SETS ((period_year, period_month), ()))
+SELECT period_year, period_month, total AS total_amount, total - gap AS matched_amount, gap AS gap_amount,
+       CASE WHEN total <> 0 THEN 100.0 * gap / total ELSE 0.0 END AS gap_pct
+FROM g
+"""
+
+WORKBOOK_AMOUNTS_BY_POSITION_SQL = f"""
+WITH {WORKBOOK_CTE},
+b2 AS (SELECT file_seq, header_row,
+              list_position(list_transform(headers, lambda h: contains(lower(h), 'bill date')), true) AS i_date,
+              list_position(list_transform(headers, lambda h: contains(lower(h), 'stockist code')), true) AS i_code
+       FROM hdr WHERE status = 'ok'),
+p AS (SELECT g.file_seq, g.row_no,
+             {_BILL_DATE.format(c='g.cells[b2.i_date]')} AS bill_date,
+             coalesce(trim(g.cells[b2.i_code].text), '') AS stockist_code,
+             CASE WHEN g.cells[50].kind = 'empty' OR g.cells[50].text IS NULL OR g.cells[50].text = '' THEN 0.0
+                  ELSE {_num('trim(g.cells[50].text)')} END AS amount
+      FROM sheet_rows g JOIN b2 USING (file_seq)
+      WHERE g.row_no > b2.header_row AND g.cells IS NOT NULL AND len(g.cells) >= 50 AND b2.i_code IS NOT NULL
+        AND NOT coalesce(list_bool_and(list_transform(g.cells[1:5], lambda x: {_BLANK})), false))
+SELECT file_seq, row_no, {_FISCAL}, stockist_code, amount FROM p WHERE bill_date IS NOT NULL AND amount IS NOT NULL
+"""
+
+PROFILE_WORKBOOKS_SQL = """
+WITH st AS (SELECT file_seq, bool_and(cells IS NULL) AS corrupt, min(file) AS file FROM sheet_rows GROUP BY file_seq)
+SELECT g.file_seq, g.file, g.sheet, g.row_no,
+       list_transform(g.cells[1:15], lambda x: CASE WHEN x.kind = 'empty' THEN NULL ELSE substr(x.text, 1, 30) END) AS cells
+FROM sheet_rows g JOIN st USING (file_seq) WHERE NOT st.corrupt AND g.row_no BETWEEN 1 AND 10
+UNION ALL
+SELECT file_seq, file, NULL, 0, NULL FROM st WHERE corrupt
+"""

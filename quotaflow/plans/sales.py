@@ -219,3 +219,15 @@ def derive_hierarchy(spark: SparkSession, base: str, top: str = TOP_ROOT) -> Dat
     """Reporting edges rebuilt from the target sheet and the stockist mapping, the rest under the top."""
     t = Tables(spark, base)
     return hierarchy.derive_hierarchy(t.target_sheet, t.stockist_mapping, t.employees, top)
+
+
+HIERARCHY_CYCLES_SQL = """
+WITH RECURSIVE w(start, cur, path) AS (
+  SELECT emp_id, emp_id, [emp_id] FROM employees WHERE emp_id IS NOT NULL
+  UNION ALL
+  SELECT w.start, m.emp_id, list_append(w.path, m.emp_id)
+  FROM w JOIN employees a ON a.emp_id = w.cur JOIN employees m ON m.emp_id = a.manager_emp_id
+  WHERE NOT list_contains(w.path, m.emp_id)),
+closing AS (SELECT w.start, w.path FROM w JOIN employees a ON a.emp_id = w.cur WHERE a.manager_emp_id = w.start)
+SELECT start AS emp_id, list_min(path) AS cycle_id, CAST(len(path) AS INTEGER) AS cycle_length FROM closing
+"""

@@ -8,6 +8,7 @@ CASES = [
     ("attribute_sales", sales.attribute_sales, sales.ATTRIBUTE_SALES_SQL),
     ("attribute_sales_matched", sales.attribute_sales_matched, sales.ATTRIBUTE_SALES_MATCHED_SQL),
     ("hierarchy_closure", sales.hierarchy_closure, sales.HIERARCHY_CLOSURE_SQL),
+    ("hierarchy_cycles", sales.hierarchy_cycles, sales.HIERARCHY_CYCLES_SQL),
     ("downline", sales.downline, sales.DOWNLINE_SQL),
     ("org_levels", sales.org_levels, sales.ORG_LEVELS_SQL),
     ("scope_to_downline", sales.scope_to_downline, sales.SCOPE_TO_DOWNLINE_SQL),
