@@ -152,3 +152,6 @@ x AS (SELECT m.id AS mapping_id, trim(m.stockist_code) AS stockist_code,
       FROM stockist_mapping m JOIN cur c ON c.code = trim(m.stockist_code))
 SELECT * FROM x WHERE mapping_reps <> master_reps OR mapping_asm <> master_asm
 """
+
+# Unmapped billed stockists (``miss``) and their proposed mapping rows (``prop``).
+PROPOSALS_CTE = f"{_MISSING_CTE}, {PROPOSE_MAPPINGS_CTE}"
