@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.money import dec, sum0
-from quotaflow.functions.text import is_blank, trimmed
+from quotaflow.functions.text import is_blank
 from quotaflow.operators.attribution import MANAGER_SLOTS, REP_SLOTS
 
 PERIOD = ("period_year", "period_month")

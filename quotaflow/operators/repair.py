@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.text import blank_to_null
-from quotaflow.operators.attribution import MANAGER_SLOTS, REP_SLOTS
+from quotaflow.operators.attribution import REP_SLOTS
 
 MASTER_TO_MAPPING = (
     ("distributor_code", "distributor_code"),

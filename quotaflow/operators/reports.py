@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quotaflow.functions.money import SHARE_DENOMINATOR, dec, from_sixths, sum0
+from quotaflow.functions.money import SHARE_DENOMINATOR, dec, from_sixths
 from quotaflow.operators.attribution import owner_totals
 from quotaflow.operators.rollups import PERIOD, rollup_owner_totals
 

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from quotaflow.functions.money import from_sixths, dec
 from quotaflow.operators import attribution, hierarchy, rollups
 from quotaflow.plans.sqlparts import CLOSURE_CTE, OWNED_SIXTHS_CTE, OWNERS_CTE, from_sixths as sql6
 from quotaflow.session import run_dir

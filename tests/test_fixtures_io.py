@@ -5,9 +5,6 @@ import os
 import tempfile
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-
 from quotaflow.operators import ingest, repair
 from quotaflow.plans import storage
 from quotaflow.sources import store as st
