@@ -25,10 +25,11 @@ def ingest_sales_workbooks(spark: SparkSession, base: str, out_dir: str | None =
     """
     grid = Tables(spark, base).sheet_rows
     out_dir = out_dir or run_dir(spark, "ingest_sales_workbooks")
-    stats = store.stage(ingest.ingest_stats(grid), "ingest_stats")
-    files.write_json_report(stats, f"{out_dir}/ingest_stats")
-    files.write_json_report(stats.where(F.col("status") != F.lit("ok")).select("file_seq", "file", "status"),
-                            f"{out_dir}/problem_files")
+    with store.Staging(spark) as stage:
+        stats = stage(ingest.ingest_stats(grid), "ingest_stats")
+        files.write_json_report(stats, f"{out_dir}/ingest_stats")
+        files.write_json_report(stats.where(F.col("status") != F.lit("ok")).select("file_seq", "file", "status"),
+                                f"{out_dir}/problem_files")
     path = f"{out_dir}/typed_sales"
     typed = ingest.ingest_sales_workbooks(grid)
     store.overwrite_partitions(typed, path, store.SALES_PARTITIONS)

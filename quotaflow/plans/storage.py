@@ -66,8 +66,9 @@ def append_sales_batch(
     """Append one ingested upload to the stored sales lines; a repeated load is added again."""
     current = _stored_sales(spark, store)
     batch = sales_batch(Tables(spark, workbooks_base).sheet_rows, period, uploaded_at, uploaded_by)
-    staged = st.stage(repair.with_new_ids(current, batch, SALES_COLUMNS[1:]), "sales_batch")
-    st.append_rows(staged, _sales_path(store), st.SALES_PARTITIONS)
+    with st.Staging(spark) as stage:
+        staged = stage(repair.with_new_ids(current, batch, SALES_COLUMNS[1:]), "sales_batch")
+        st.append_rows(staged, _sales_path(store), st.SALES_PARTITIONS)
     return _stored_sales(spark, store)
 
 
@@ -78,8 +79,9 @@ def replace_sales_period(
     """Replace one fiscal period of stored sales with a new upload; other periods' files stay untouched."""
     current = _stored_sales(spark, store)
     batch = sales_batch(Tables(spark, workbooks_base).sheet_rows, period, uploaded_at, uploaded_by)
-    staged = st.stage(repair.with_new_ids(current, batch, SALES_COLUMNS[1:]), "sales_period")
-    st.replace_partitions(spark, staged, _sales_path(store), st.SALES_PARTITIONS, [period])
+    with st.Staging(spark) as stage:
+        staged = stage(repair.with_new_ids(current, batch, SALES_COLUMNS[1:]), "sales_period")
+        st.replace_partitions(spark, staged, _sales_path(store), st.SALES_PARTITIONS, [period])
     return _stored_sales(spark, store)
 
 
@@ -104,8 +106,9 @@ def delete_upload_batch(spark: SparkSession, store: str, group: str | None = Non
     if not touched:
         return current
     touched_df = spark.createDataFrame(touched, "period_year int, period_month int")
-    kept = st.stage(current.join(touched_df, list(st.SALES_PARTITIONS), "left_semi").where(~in_group), "kept_sales")
-    st.replace_partitions(spark, kept, _sales_path(store), st.SALES_PARTITIONS, touched)
+    with st.Staging(spark) as stage:
+        kept = stage(current.join(touched_df, list(st.SALES_PARTITIONS), "left_semi").where(~in_group), "kept_sales")
+        st.replace_partitions(spark, kept, _sales_path(store), st.SALES_PARTITIONS, touched)
     return _stored_sales(spark, store)
 
 
@@ -122,14 +125,16 @@ def close_period(
     t = Tables(spark, store)
     in_period = (F.col("period_year") == F.lit(period[0])) & (F.col("period_month") == F.lit(period[1]))
     sales = _stored_sales(spark, store).where(in_period)
-    attributed = st.stage(attribution.attribute_sales(sales, t.stockist_mapping), "attributed")
-    st.replace_partitions(spark, attributed, table_path(store, "sales_attributed"), st.SALES_PARTITIONS, [period])
     closure = hierarchy.hierarchy_closure(t.employees)
-    team = st.stage(rollups.team_sales_by_month(sales, t.stockist_mapping, closure), "team_sales")
     team_path = table_path(store, "team_sales")
-    st.replace_partitions(spark, team, team_path, st.SALES_PARTITIONS, [period])
+    with st.Staging(spark) as stage:
+        attributed = stage(attribution.attribute_sales(sales, t.stockist_mapping), "attributed")
+        st.replace_partitions(spark, attributed, table_path(store, "sales_attributed"), st.SALES_PARTITIONS, [period])
+        team = stage(rollups.team_sales_by_month(sales, t.stockist_mapping, closure), "team_sales")
+        st.replace_partitions(spark, team, team_path, st.SALES_PARTITIONS, [period])
+        schema = team.schema
     if not st.table_exists(spark, team_path):
-        return team
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(team_path).where(in_period).select("emp_id", "period_year", "period_month", "amount", "quantity")
 
 
@@ -149,10 +154,11 @@ def refresh_targets(spark: SparkSession, sheet_base: str, store: str, fiscal_yea
         F.round("val_target_per_be", 15).cast("decimal(29,15)").alias("val_target_per_be"),
         F.round("unit_target_per_be", 15).cast("decimal(29,15)").alias("unit_target_per_be"),
     )
-    staged = st.stage(repair.with_new_ids(current, typed, TARGET_COLUMNS[1:]), "targets_year")
     year_parts = [(fiscal_year if m <= 9 else fiscal_year + 1, m) for m in range(1, 13)]
     stored_parts = {tuple(r) for r in current.select(*st.TARGET_PARTITIONS).distinct().collect()}
-    st.replace_partitions(spark, staged, path, st.TARGET_PARTITIONS, [p for p in year_parts if p in stored_parts])
+    with st.Staging(spark) as stage:
+        staged = stage(repair.with_new_ids(current, typed, TARGET_COLUMNS[1:]), "targets_year")
+        st.replace_partitions(spark, staged, path, st.TARGET_PARTITIONS, [p for p in year_parts if p in stored_parts])
     return st.read_stored(spark, store, "targets", TARGET_COLUMNS)
 
 
@@ -165,26 +171,39 @@ def append_mappings(spark: SparkSession, base: str, store: str) -> DataFrame:
     t = Tables(spark, base)
     current = st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
     new = _proposals(t).where(F.col("resolution") != F.lit("unresolved")).select(*repair.MAPPING_COLUMNS)
-    staged = st.stage(repair.with_new_ids(current, new, repair.MAPPING_COLUMNS), "new_mappings")
-    st.append_rows(staged, table_path(store, "stockist_mapping"))
+    with st.Staging(spark) as stage:
+        staged = stage(repair.with_new_ids(current, new, repair.MAPPING_COLUMNS), "new_mappings")
+        st.append_rows(staged, table_path(store, "stockist_mapping"))
     return st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
 
 
-def repair_stockist_mappings(spark: SparkSession, base: str, store: str) -> DataFrame:
-    """Propose mappings for unmapped stockists, append the resolvable ones and report the gap before and after."""
+def repair_stockist_mappings(spark: SparkSession, base: str, store: str, out_dir: str | None = None) -> DataFrame:
+    """Propose mappings for unmapped stockists, append the resolvable ones and report the gap before and after.
+
+    The proposals, with their resolution tag, and the gap report are written
+    to ``out_dir``; the report is returned as written.
+    """
     t = Tables(spark, base)
-    proposals = st.stage(_proposals(t), "proposals")
-    files.write_json_report(proposals, f"{run_dir(spark, 'repair_stockist_mappings')}/proposals")
-    before = st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
-    gap_before = audits.mapping_gap(t.billing_lines, before).select(
-        "period_year", "period_month", "total_amount", F.col("gap_amount").alias("gap_before"))
-    gap_before = st.stage(gap_before, "gap_before")
-    new = proposals.where(F.col("resolution") != F.lit("unresolved")).select(*repair.MAPPING_COLUMNS)
-    staged = st.stage(repair.with_new_ids(before, new, repair.MAPPING_COLUMNS), "new_mappings")
-    st.append_rows(staged, table_path(store, "stockist_mapping"))
-    after = st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
-    gap_after = audits.mapping_gap(t.billing_lines, after).select(
-        "period_year", "period_month", F.col("gap_amount").alias("gap_after"))
-    return gap_before.join(gap_after, [gap_before["period_year"].eqNullSafe(gap_after["period_year"]),
-                                       gap_before["period_month"].eqNullSafe(gap_after["period_month"])], "left").select(
-        gap_before["period_year"], gap_before["period_month"], "total_amount", "gap_before", "gap_after")
+    out_dir = out_dir or run_dir(spark, "repair_stockist_mappings")
+    with st.Staging(spark) as stage:
+        proposals = stage(_proposals(t), "proposals")
+        files.write_json_report(proposals, f"{out_dir}/proposals")
+        before = st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
+        gap_before = stage(
+            audits.mapping_gap(t.billing_lines, before).select(
+                "period_year", "period_month", "total_amount", F.col("gap_amount").alias("gap_before")),
+            "gap_before",
+        )
+        new = proposals.where(F.col("resolution") != F.lit("unresolved")).select(*repair.MAPPING_COLUMNS)
+        staged = stage(repair.with_new_ids(before, new, repair.MAPPING_COLUMNS), "new_mappings")
+        st.append_rows(staged, table_path(store, "stockist_mapping"))
+        after = st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
+        gap_after = audits.mapping_gap(t.billing_lines, after).select(
+            F.col("period_year").alias("_y"), F.col("period_month").alias("_m"), F.col("gap_amount").alias("gap_after"))
+        report = gap_before.join(
+            gap_after,
+            gap_before["period_year"].eqNullSafe(gap_after["_y"]) & gap_before["period_month"].eqNullSafe(gap_after["_m"]),
+            "left",
+        ).select("period_year", "period_month", "total_amount", "gap_before", "gap_after")
+        report.write.parquet(f"{out_dir}/gap_report")
+    return spark.read.parquet(f"{out_dir}/gap_report")

@@ -52,12 +52,43 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ..
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared folder and read it back (cuts lineage to its sources)."""
+def stage(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to a new folder in the shared folder and read it back (cuts lineage to its sources).
+
+    The new folder is added to ``made`` so the job can remove it when done.
+    """
     spark = df.sparkSession
-    path = f"{run_dir(spark, 'staging')}/{name}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = run_dir(spark, "staging")
+    df.write.parquet(f"{folder}/{name}")
+    if made is not None:
+        made.append(folder)
+    return spark.read.parquet(f"{folder}/{name}")
+
+
+class Staging:
+    """Staging folders of one job run, removed when the run's writes are done.
+
+    Only folders this run created are removed; results handed back must not
+    read from them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: list[str] = []
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        return stage(df, name, self.made)
+
+    def __enter__(self) -> "Staging":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in self.made:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+        self.made.clear()
 
 
 def clear_partitions(
