@@ -211,3 +211,41 @@ FROM sheet_rows g JOIN st USING (file_seq) WHERE NOT st.corrupt AND g.row_no BET
 UNION ALL
 SELECT file_seq, file, NULL, 0, NULL FROM st WHERE corrupt
 """
+
+
+def workbook_missing_stockists(spark: SparkSession, base: str) -> DataFrame:
+    """Workbook stockists missing from the mapping: first-seen name, HQ and distributor, total; largest first."""
+    t = Tables(spark, base)
+    return ingest.workbook_missing_stockists(ingest.ingest_sales_workbooks(t.sheet_rows), t.stockist_mapping)
+
+
+_WB_MISSING_CTE = """
+codes AS (SELECT DISTINCT trim(stockist_code) AS code FROM stockist_mapping WHERE stockist_code IS NOT NULL),
+wm AS (SELECT * FROM typed WHERE kept AND stockist_code <> '' AND stockist_code NOT IN (SELECT code FROM codes))
+"""
+
+WORKBOOK_MISSING_STOCKISTS_SQL = f"""
+WITH {WORKBOOK_CTE}, {_WB_MISSING_CTE}
+SELECT stockist_code,
+       arg_min(stockist_name, (file_seq, row_no)) AS stockist_name, arg_min(hq_code, (file_seq, row_no)) AS hq_code,
+       arg_min(hq_name, (file_seq, row_no)) AS hq_name, arg_min(distributor_code, (file_seq, row_no)) AS distributor_code,
+       sum(amount) AS total_amount
+FROM wm GROUP BY stockist_code ORDER BY total_amount DESC, stockist_code
+"""
+
+
+def workbook_missing_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Per workbook stockist missing from the mapping, its fiscal months with a positive amount."""
+    t = Tables(spark, base)
+    return ingest.workbook_missing_timeline(ingest.ingest_sales_workbooks(t.sheet_rows), t.stockist_mapping)
+
+
+WORKBOOK_MISSING_TIMELINE_SQL = f"""
+WITH {WORKBOOK_CTE}, {_WB_MISSING_CTE},
+p AS (SELECT stockist_code, {_FISCAL}, sum(amount) AS a FROM wm GROUP BY ALL HAVING sum(amount) > 0),
+l AS (SELECT stockist_code,
+             list(strftime(make_date(period_year, 4, 1) + to_months(period_month - 1), '%b-%y')
+                  ORDER BY period_year, period_month) AS months
+      FROM p GROUP BY stockist_code)
+SELECT stockist_code, months, array_to_string(months, ', ') AS months_text FROM l
+"""

@@ -22,3 +22,10 @@ CASES = [
 def test_matches_reference_sql(spark, name, job, sql, scale):
     base = os.path.join(DATA_ROOT, scale)
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_workbook_missing_lists(spark, scale):
+    base = os.path.join(DATA_ROOT, scale)
+    assert_same(ingest.workbook_missing_stockists(spark, base), base, ingest.WORKBOOK_MISSING_STOCKISTS_SQL, ordered=True)
+    assert_same(ingest.workbook_missing_timeline(spark, base), base, ingest.WORKBOOK_MISSING_TIMELINE_SQL)
