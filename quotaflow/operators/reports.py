@@ -64,7 +64,7 @@ def top_k(df: DataFrame, group: tuple[str, ...], order: list, k: int, salt_col:
     of the forest) is then ranked by many tasks instead of one, and the final
     round sees at most ``k * buckets`` rows per group.
     """
-    salt = (F.abs(F.xxhash64(F.col(salt_col))) % F.lit(buckets)).alias("_salt")
+    salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(buckets)).alias("_salt")
     w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
     cand = df.select("*", salt).withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
     w2 = Window.partitionBy(*group).orderBy(*order)
