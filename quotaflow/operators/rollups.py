@@ -88,15 +88,23 @@ def target_attainment(team_sales_df: DataFrame, team_targets_df: DataFrame, targ
     ).withColumn("attainment_pct", pct("sales_amount", "target_value"))
 
 
-def growth_over_last_year(team_sales_df: DataFrame) -> DataFrame:
-    """Team sales against the same fiscal month one year earlier (a self-join on year - 1, not a lag)."""
-    cur = team_sales_df.select("emp_id", *PERIOD, "amount")
+def growth_over_last_year(team_sales_df: DataFrame, keys: tuple[str, ...] = ("emp_id",)) -> DataFrame:
+    """Amounts against the same fiscal month one year earlier, per ``keys``.
+
+    A self-join on year - 1, not a lag: a missing year is never bridged by an
+    earlier one.  Null keys (such as an unknown brand) match each other.
+    """
+    cur = team_sales_df.select(*keys, *PERIOD, "amount")
     prior = team_sales_df.select(
-        "emp_id", (F.col("period_year") + 1).alias("period_year"), "period_month", F.col("amount").alias("prior_amount")
+        *[F.col(k).alias(f"_p_{k}") for k in keys], (F.col("period_year") + 1).alias("_p_year"),
+        F.col("period_month").alias("_p_month"), F.col("amount").alias("prior_amount"),
     )
-    j = cur.join(prior, ["emp_id", *PERIOD], "left")
+    cond = (F.col("period_year") == F.col("_p_year")) & (F.col("period_month") == F.col("_p_month"))
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_p_{k}"))
+    j = cur.join(prior, cond, "left")
     growth = F.when(
         F.col("prior_amount") != 0,
         F.lit(100.0) * (F.col("amount") - F.col("prior_amount")).cast("double") / F.col("prior_amount").cast("double"),
     )
-    return j.select("emp_id", *PERIOD, "amount", "prior_amount", growth.alias("growth_pct"))
+    return j.select(*keys, *PERIOD, "amount", "prior_amount", growth.alias("growth_pct"))

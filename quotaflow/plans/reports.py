@@ -217,3 +217,21 @@ SELECT d.stockist_code, d.mapping_rows, d.variants = 1 AS identical_rows,
        {sql6('coalesce(a.att6, 0) - coalesce(b.billed, 0) * 6')} AS over_attributed
 FROM d LEFT JOIN b USING (stockist_code) LEFT JOIN a USING (stockist_code)
 """
+
+
+def brand_sales_growth_over_last_year(spark: SparkSession, base: str) -> DataFrame:
+    """Each employee's team sales per canonical brand against the same fiscal month a year earlier."""
+    t = Tables(spark, base)
+    closure = hierarchy.hierarchy_closure(t.employees)
+    brands = reports.brand_team_sales(t.billing_lines, t.stockist_mapping, t.product_clubbing, closure)
+    return rollups.growth_over_last_year(brands, ("emp_id", "brand"))
+
+
+BRAND_SALES_GROWTH_OVER_LAST_YEAR_SQL = f"""
+WITH b AS ({BRAND_TEAM_SALES_SQL})
+SELECT a.emp_id, a.brand, a.period_year, a.period_month, a.amount, p.amount AS prior_amount,
+       CASE WHEN p.amount <> 0 THEN 100.0 * CAST(a.amount - p.amount AS DOUBLE) / CAST(p.amount AS DOUBLE) END
+         AS growth_pct
+FROM b a LEFT JOIN b p ON p.emp_id = a.emp_id AND p.brand IS NOT DISTINCT FROM a.brand
+                       AND p.period_year = a.period_year - 1 AND p.period_month = a.period_month
+"""

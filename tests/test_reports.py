@@ -16,6 +16,8 @@ CASES = [
     ("orphan_sales_owners", reports.orphan_sales_owners, reports.ORPHAN_SALES_OWNERS_SQL),
     ("attribution_reconciliation", reports.attribution_reconciliation, reports.ATTRIBUTION_RECONCILIATION_SQL),
     ("duplicate_mapping_impact", reports.duplicate_mapping_impact, reports.DUPLICATE_MAPPING_IMPACT_SQL),
+    ("brand_sales_growth_over_last_year", reports.brand_sales_growth_over_last_year,
+     reports.BRAND_SALES_GROWTH_OVER_LAST_YEAR_SQL),
 ]
 
 
