@@ -1,0 +1,54 @@
+"""Joins of line-level facts to a dimension when one key holds a large share of the lines.
+
+When the dimension side fits under Spark's broadcast threshold, the plain
+join is broadcast by Spark and no line moves.  Otherwise a shuffle join would
+send every line of a hot key to one task, so the lines are split: keys
+holding at least ``1 / max_hot_keys`` of all lines (there can be no more than
+``max_hot_keys`` of them) join a broadcast of just their dimension rows,
+whose row count is checked first; all other lines take the ordinary shuffle
+join.  Results are the same rows either way.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_HOT_KEYS = 1024
+MAX_HOT_DIMENSION_ROWS = 1_000_000
+
+
+def broadcast_threshold(df: DataFrame) -> int:
+    return int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def hot_keys(facts: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> list:
+    """Keys holding at least 1 / max_hot_keys of the rows (so at most max_hot_keys keys)."""
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = facts.select(F.count(F.lit(1))).scalar()
+    hot = counts.where(F.col("n") * F.lit(max_hot_keys) >= total).select(key)
+    return [r[0] for r in hot.collect()]
+
+
+def join_splitting_hot_keys(
+    facts: DataFrame, dim: DataFrame, key: str, how: str = "left", max_hot_keys: int = MAX_HOT_KEYS,
+    max_hot_dim_rows: int = MAX_HOT_DIMENSION_ROWS,
+) -> DataFrame:
+    """``facts.join(dim, key, how)`` with hot keys joined by broadcast when ``dim`` is too big to broadcast."""
+    threshold = broadcast_threshold(facts)
+    if threshold >= 0 and estimated_bytes(dim) <= threshold:
+        return facts.join(dim, key, how)
+    hot = hot_keys(facts, key, max_hot_keys)
+    if not hot:
+        return facts.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_dim = dim.where(is_hot)
+    if hot_dim.count() > max_hot_dim_rows:
+        return facts.join(dim, key, how)
+    hot_part = facts.where(is_hot).join(F.broadcast(hot_dim), key, how)
+    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

@@ -1,0 +1,26 @@
+"""The hot-key split gives the same attributed rows as a plain join, also when nothing is broadcast."""
+
+import os
+
+from quotaflow.operators import attribution, joins
+from quotaflow.sources.tables import Tables
+from tests.conftest import DATA_ROOT
+from tests.oracle import rows_of_spark
+
+
+def test_split_join_matches_plain_join(spark):
+    t = Tables(spark, os.path.join(DATA_ROOT, "sf0.01"))
+    plain = rows_of_spark(attribution.attribute_sales(t.billing_lines, t.stockist_mapping))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hot = joins.hot_keys(t.billing_lines, "stockist_code")
+        assert "000000001" in hot and len(hot) <= joins.MAX_HOT_KEYS
+        split = attribution.attribute_sales(t.billing_lines, t.stockist_mapping)
+        plan = split._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+        assert rows_of_spark(split) == plain
+        matched = rows_of_spark(attribution.attribute_sales_matched(t.billing_lines, t.stockist_mapping))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert matched == rows_of_spark(attribution.attribute_sales_matched(t.billing_lines, t.stockist_mapping))
