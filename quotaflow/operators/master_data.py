@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 EMPLOYEE_COLUMNS = ("emp_id", "name", "designation", "hq_code", "hq_name", "manager_emp_id", "state", "region", "is_admin", "active")
 UPDATE_COLUMNS = ("name", "designation", "hq_code", "hq_name", "manager_emp_id", "state", "region", "active")
@@ -12,10 +11,17 @@ STATEMENT_KEY = ("scope_emp_id", "period_year", "period_month")
 ITEM_KEY = (*STATEMENT_KEY, "stockist_code", "product_code")
 
 
-def latest_per_key(df: DataFrame, keys: tuple[str, ...], order: list) -> DataFrame:
-    """One row per key: the first by ``order`` (a window over the key's rows only)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+def latest_per_key(df: DataFrame, keys: tuple[str, ...], order: list[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` columns, compared in turn, nulls lowest.
+
+    A ``max_by`` aggregation, so a key with very many rows is reduced
+    map-side before the shuffle instead of being ranked in one task.
+    """
+    others = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order])).alias("_row")
+    )
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 def upsert_employees(employees: DataFrame, updates: DataFrame) -> DataFrame:
@@ -25,8 +31,7 @@ def upsert_employees(employees: DataFrame, updates: DataFrame) -> DataFrame:
     the corrected columns in order with nulls lowest, wins, so the result
     does not depend on upload order and re-running it changes nothing.
     """
-    order = [F.col("updated_at").desc()] + [F.col(c).desc_nulls_last() for c in UPDATE_COLUMNS]
-    latest = latest_per_key(updates, ("emp_id",), order).select(
+    latest = latest_per_key(updates, ("emp_id",), ["updated_at", *UPDATE_COLUMNS]).select(
         "emp_id", F.lit(True).alias("_upd"), *[F.col(c).alias(f"u_{c}") for c in UPDATE_COLUMNS]
     )
     j = employees.withColumn("_known", F.lit(True)).join(latest, "emp_id", "full")
@@ -39,8 +44,8 @@ def upsert_employees(employees: DataFrame, updates: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
-def upsert_rows(current: DataFrame, changes: DataFrame, keys: tuple[str, ...], order: list) -> DataFrame:
-    """Keyed corrections: the latest change per key (by ``order``) replaces the current row or is added.
+def upsert_rows(current: DataFrame, changes: DataFrame, keys: tuple[str, ...], order: list[str]) -> DataFrame:
+    """Keyed corrections: the latest change per key (greatest ``order`` columns) replaces the current row or is added.
 
     Rows of ``current`` whose key has no change stay as they are.  Keys
     compare exactly (null keys match nothing, as in a join).
@@ -51,7 +56,7 @@ def upsert_rows(current: DataFrame, changes: DataFrame, keys: tuple[str, ...], o
 
 def upsert_statements(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Fold uploads into one current row per key: largest updated_at, ties to the largest id."""
-    return latest_per_key(df, keys, [F.col("updated_at").desc(), F.col("id").desc()])
+    return latest_per_key(df, keys, ["updated_at", "id"])
 
 
 def constraint_violations(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.text import blank_to_null
 from quotaflow.operators.attribution import REP_SLOTS
+from quotaflow.operators.reports import top_k
 
 MASTER_TO_MAPPING = (
     ("distributor_code", "distributor_code"),
@@ -99,18 +100,16 @@ def hq_context(missing: DataFrame, master: DataFrame) -> DataFrame:
 
 def hq_assignment_patterns(missing: DataFrame, master: DataFrame, k: int = 5) -> DataFrame:
     """Up to k distinct (reps, ASM, RSM) patterns per HQ of the watch list, in binary order, with counts."""
-    from pyspark.sql.window import Window
-
     hqs = missing.select(F.trim("hq_code").alias("hq_code")).where(F.col("hq_code") != F.lit("")).distinct()
     trimmed = master.select(F.trim("hq_code").alias("hq_code"), *[F.trim(c).alias(c) for c in PATTERN_COLUMNS])
     pats = (
         trimmed.join(hqs, "hq_code", "left_semi")
         .groupBy("hq_code", *PATTERN_COLUMNS).agg(F.count(F.lit(1)).alias("rows_with_pattern"))
     )
-    w = Window.partitionBy("hq_code").orderBy(*[F.col(c).asc_nulls_first() for c in PATTERN_COLUMNS])
-    return (
-        pats.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= k)
-        .select("hq_code", F.col("rank_no").cast("int"), *PATTERN_COLUMNS, "rows_with_pattern")
+    order = [F.col(c).asc_nulls_first() for c in PATTERN_COLUMNS]
+    keyed = pats.withColumn("_pattern", F.xxhash64(*PATTERN_COLUMNS))
+    return top_k(keyed, ("hq_code",), order, k, "_pattern").select(
+        "hq_code", F.col("rank_no").cast("int"), *PATTERN_COLUMNS, "rows_with_pattern"
     )
 
 

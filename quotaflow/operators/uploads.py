@@ -34,21 +34,25 @@ def list_upload_batches(sales: DataFrame) -> DataFrame:
 def duplicate_upload_detection(sales: DataFrame) -> DataFrame:
     """Batches that re-load lines already present in an earlier batch.
 
-    One shuffle by line content (every column but id and stamps, nulls equal):
-    within a content group the earliest batch is the original and any line in
-    a later batch is a repeat.  Content groups are as large as the number of
-    copies of one line, so no group is hot.
+    Lines are first counted per content (every column but id and stamps,
+    nulls equal) and upload minute; that aggregation combines copies
+    map-side, so even a line copied millions of times reaches the shuffle as
+    one row per task.  Per content, the earliest minute is the original and
+    every line in a later minute is a repeat; a content has one row per
+    minute it appears in, so the window over it is small.
     """
     content = [c for c in sales.columns if c not in UNCOUNTED]
-    grp = upload_minute("uploaded_at")
+    per_minute = sales.groupBy(*content, upload_minute("uploaded_at").alias("_grp")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     first = F.min("_grp").over(Window.partitionBy(*content))
-    flagged = sales.select(*PERIOD, "amount", *[c for c in content if c not in (*PERIOD, "amount")], grp.alias("_grp"))
-    flagged = flagged.withColumn("_repeat", F.col("_grp") > first)
+    flagged = per_minute.withColumn("_repeat", F.col("_grp") > first)
     per = flagged.groupBy(F.col("_grp").alias("upload_group_id"), *PERIOD).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("_repeat").alias("repeat_lines"),
-        sum0(F.when(F.col("_repeat"), F.col("amount"))).cast("decimal(38,4)").alias("repeat_amount"),
+        F.sum("_n").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("_repeat"), F.col("_n"))), F.lit(0)).alias("repeat_lines"),
+        sum0(F.when(F.col("_repeat"), F.col("amount") * F.col("_n"))).cast("decimal(38,4)").alias("repeat_amount"),
     )
-    return per.where(F.col("repeat_lines") > 0).withColumn(
-        "repeat_share", F.col("repeat_lines").cast("double") / F.col("lines").cast("double")
+    return per.where(F.col("repeat_lines") > 0).select(
+        "upload_group_id", *PERIOD, F.col("lines").cast("long"), F.col("repeat_lines").cast("long"), "repeat_amount",
+        (F.col("repeat_lines").cast("double") / F.col("lines").cast("double")).alias("repeat_share"),
     )

@@ -38,7 +38,7 @@ def test_filter_period_skips_bad_rows(spark):
 def test_upsert_rows(spark):
     current = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     changes = spark.createDataFrame([("b", 5, 1), ("b", 7, 2), ("c", 9, 1)], "k string, v int, ts int")
-    out = master_data.upsert_rows(current, changes, ("k",), [F.col("ts").desc()])
+    out = master_data.upsert_rows(current, changes, ("k",), ["ts"])
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1), ("b", 7), ("c", 9)]
-    again = master_data.upsert_rows(out, changes, ("k",), [F.col("ts").desc()])
+    again = master_data.upsert_rows(out, changes, ("k",), ["ts"])
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
