@@ -240,7 +240,7 @@ def workbook_amounts_by_position(grid: DataFrame, position: int = POSITION_AMOUN
 
 
 def profile_workbooks(grid: DataFrame, rows: int = HEADER_SEARCH_ROWS, cols: int = 15, width: int = 30) -> DataFrame:
-    """Sheet and leading cells of each file: a layout survey before ingesting."""
+    """Sheet and leading cells of each file, to see the layouts before ingesting."""
     status = grid.groupBy("file_seq").agg(F.min(F.col("cells").isNull().cast("int")).alias("_corrupt"))
     readable = grid.join(status.where("_corrupt = 0"), "file_seq", "left_semi").where(F.col("row_no").between(1, rows)).select(
         "file_seq", "file", "sheet", "row_no",

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what each job returns.
+"""Shared pieces of the result SQL: plain SQL that states what each job returns.
 
 The SQL is plain DuckDB over the stored tables registered as views under
 their own names.  Tests run it next to the Spark job and compare results.

@@ -31,7 +31,7 @@ MAPPING_COLUMNS = ("id", *repair.MAPPING_COLUMNS)
 CLOSE_PERIOD = (2026, 1)
 UPLOAD_STAMP = dt.datetime(2027, 1, 10, 10, 0, 0, tzinfo=dt.timezone.utc)
 UPLOADER = "EM00000002"
-DELETE_REFERENCE_PERIOD = (2025, 1)
+DELETE_ANCHOR_PERIOD = (2025, 1)
 
 
 def sales_batch(workbooks: DataFrame, period: tuple[int, int], uploaded_at: dt.datetime, uploaded_by: str) -> DataFrame:
@@ -95,8 +95,8 @@ def delete_upload_batch(spark: SparkSession, store: str, group: str | None = Non
     current = _stored_sales(spark, store)
     if group is None:
         first = current.where(
-            (F.col("period_year") == F.lit(DELETE_REFERENCE_PERIOD[0]))
-            & (F.col("period_month") == F.lit(DELETE_REFERENCE_PERIOD[1]))
+            (F.col("period_year") == F.lit(DELETE_ANCHOR_PERIOD[0]))
+            & (F.col("period_month") == F.lit(DELETE_ANCHOR_PERIOD[1]))
         ).agg(F.min("uploaded_at").alias("t"))
         group = first.select(upload_minute("t")).first()[0]
     if group is None:

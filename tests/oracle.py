@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with the SQL that states it, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

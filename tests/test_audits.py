@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, job, sql, ordered, scale):
+def test_matches_result_sql(spark, name, job, sql, ordered, scale):
     import os
     from tests.conftest import DATA_ROOT
     base = os.path.join(DATA_ROOT, scale)

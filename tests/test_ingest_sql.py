@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, job, sql, scale):
+def test_matches_result_sql(spark, name, job, sql, scale):
     base = os.path.join(DATA_ROOT, scale)
     assert_same(job(spark, base), base, sql)
 

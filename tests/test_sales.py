@@ -20,5 +20,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, job, sql):
+def test_matches_result_sql(spark, sf01, name, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
