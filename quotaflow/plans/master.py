@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotaflow.operators import hierarchy, master_data, reports, rollups, stock, uploads
-from quotaflow.plans.reports import PRIMARY_SALES_CTE, _CLUBBED_OWNED_CTE
+from quotaflow.plans.reports import PRIMARY_SALES_CTE, CLUBBED_OWNED_CTE
 from quotaflow.plans.sales import TEAM_SALES_CTE
 from quotaflow.plans.sqlparts import CLOSURE_CTE, OWNED_SIXTHS_CTE, OWNERS_CTE
 from quotaflow.session import run_dir
@@ -151,7 +151,7 @@ def stock_statement_items_report(spark: SparkSession, base: str, out_dir: str |
 
 
 STOCK_STATEMENT_ITEMS_REPORT_SQL = f"""
-WITH {OWNERS_CTE}, {CLOSURE_CTE}, {OWNED_SIXTHS_CTE}, {_CLUBBED_OWNED_CTE}, {PRIMARY_SALES_CTE},
+WITH {OWNERS_CTE}, {CLOSURE_CTE}, {OWNED_SIXTHS_CTE}, {CLUBBED_OWNED_CTE}, {PRIMARY_SALES_CTE},
 cur AS (SELECT * FROM stock_statement_items QUALIFY row_number() OVER (
           PARTITION BY scope_emp_id, period_year, period_month, stockist_code, product_code
           ORDER BY updated_at DESC, id DESC) = 1),

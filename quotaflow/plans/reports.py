@@ -29,7 +29,7 @@ SELECT s.id, s.raw_product_code,
 FROM billing_lines s LEFT JOIN product_clubbing c ON c.raw_product_code = s.raw_product_code
 """
 
-_CLUBBED_OWNED_CTE = """
+CLUBBED_OWNED_CTE = """
 owned_c AS (
   SELECT w.*, CASE WHEN c.raw_product_code IS NOT NULL THEN c.canonical_brand ELSE w.brand END AS cbrand,
          CASE WHEN c.raw_product_code IS NOT NULL THEN c.canonical_product_code ELSE w.raw_product_code END AS cprod
@@ -45,7 +45,7 @@ def brand_team_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 BRAND_TEAM_SALES_SQL = f"""
-WITH {OWNERS_CTE}, {CLOSURE_CTE}, {OWNED_SIXTHS_CTE}, {_CLUBBED_OWNED_CTE}
+WITH {OWNERS_CTE}, {CLOSURE_CTE}, {OWNED_SIXTHS_CTE}, {CLUBBED_OWNED_CTE}
 SELECT c.ancestor_id AS emp_id, w.period_year, w.period_month, upper(trim(w.cbrand)) AS brand,
        {sql6('sum(w.a6)')} AS amount, {sql6('sum(w.q6)')} AS quantity
 FROM owned_c w JOIN closure c ON c.emp_id = w.be_emp_id
@@ -69,7 +69,7 @@ ps AS (
 """
 
 PRIMARY_SALES_SQL = f"""
-WITH {OWNERS_CTE}, {CLOSURE_CTE}, {OWNED_SIXTHS_CTE}, {_CLUBBED_OWNED_CTE}, {PRIMARY_SALES_CTE}
+WITH {OWNERS_CTE}, {CLOSURE_CTE}, {OWNED_SIXTHS_CTE}, {CLUBBED_OWNED_CTE}, {PRIMARY_SALES_CTE}
 SELECT * FROM ps
 """
 
