@@ -13,6 +13,11 @@ AMOUNT_SYNONYMS = ("net value", "net amt", "net_value", "amount", "value")
 KEYWORDS = ("net value", "net amt", "amount", "value", "net")
 
 
+def at(cells, i):
+    """Cell at a position, None past the end of a short row (it reads as empty)."""
+    return cells[i] if i is not None and i < len(cells) else None
+
+
 def num(text):
     try:
         return float(text)
@@ -21,7 +26,7 @@ def num(text):
 
 
 def is_number(c):
-    return c["kind"] == "number" and num(c["text"]) is not None
+    return c is not None and c["kind"] == "number" and num(c["text"]) is not None
 
 
 def blank(c):
@@ -101,8 +106,8 @@ def expected_ingest(grid):
                 "distributor_code": leftmost(headers, lambda h: "distributor code" in h),
                 "amount": leftmost(headers, lambda h: any(s in h for s in AMOUNT_SYNONYMS)),
             }
-            bd = parse_date(cells[idx["bill_date"]]) if idx["bill_date"] is not None else None
-            amount = num(text(cells[idx["amount"]]).replace(",", "")) if idx["amount"] is not None else None
+            bd = parse_date(at(cells, idx["bill_date"]))
+            amount = num(text(at(cells, idx["amount"])).replace(",", ""))
             fb = False
             if amount is None:
                 nz = [num(c["text"]) for c in cells if is_number(c) and num(c["text"]) != 0]
@@ -113,7 +118,7 @@ def expected_ingest(grid):
                 continue
             counts["processed_rows"] += 1
             counts["fallback_rows"] += fb
-            f = {k: (text(cells[i]) if i is not None else "") for k, i in idx.items()}
+            f = {k: text(at(cells, i)) for k, i in idx.items()}
             rows.append((seq, r.row_no, r.file, bd, *fiscal(bd), f["stockist_code"], f["stockist_name"], f["hq_code"],
                          f["hq_name"], f["distributor_code"], round(amount, 6), fb))
         stats[seq] = (status, hrow, counts)
@@ -128,9 +133,10 @@ def expected_by_keyword(grid):
             cells = list(r.cells)
             if all(blank(c) for c in cells[:5]):
                 continue
-            d = dict(zip(headers, [falsy_text(c) for c in cells]))
+            last = {h: i for i, h in enumerate(headers)}
+            d = {h: (falsy_text(at(cells, last[h])) if at(cells, last[h]) is not None else "") for h in dict.fromkeys(headers)}
             idx = leftmost(headers, lambda h: "bill date" in h or "date" in h)
-            bd = parse_date(cells[idx]) if idx is not None else None
+            bd = parse_date(at(cells, idx))
             amount = None
             for k in KEYWORDS:
                 for name, v in d.items():
@@ -158,11 +164,13 @@ def expected_first_parsable(grid):
             if all(blank(c) for c in cells[:5]):
                 continue
             idx = leftmost(headers, lambda h: "bill date" in h or h == "date")
-            bd = parse_date(cells[idx]) if idx is not None else None
+            bd = parse_date(at(cells, idx))
             amount = None
             for i, h in enumerate(headers):
                 if any(k in h.lower() for k in KEYWORDS):
-                    c = cells[i]
+                    c = at(cells, i)
+                    if c is None:
+                        continue
                     if is_number(c):
                         if num(c["text"]) != 0:
                             amount = num(c["text"])
@@ -178,7 +186,7 @@ def expected_first_parsable(grid):
             if bd is None or amount is None:
                 continue
             ci = leftmost(headers, lambda h: "stockist code" in h)
-            out.append((seq, r.row_no, *fiscal(bd), text(cells[ci]) if ci is not None else "", round(amount, 6)))
+            out.append((seq, r.row_no, *fiscal(bd), text(at(cells, ci)), round(amount, 6)))
     return sorted(out)
 
 
