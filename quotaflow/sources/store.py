@@ -47,19 +47,27 @@ def append_rows(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ())
     write_table(df, path, partition_cols, mode="append")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
-    """Replace exactly the partitions that ``df`` has rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_cols: tuple[str, ...], one_file_per_partition: bool = False
+) -> None:
+    """Replace exactly the partitions that ``df`` has rows for.
+
+    ``one_file_per_partition`` first gathers each partition's rows into one
+    task; use it only for small frames (such as per-trigger merges), where it
+    avoids a file per task and partition.
+    """
+    out = df.repartition(*partition_cols) if one_file_per_partition else df
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
-def stage(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
+def stage(df: DataFrame, name: str, made: list[str] | None = None, coalesce_to: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder in the shared folder and read it back (cuts lineage to its sources).
 
     The new folder is added to ``made`` so the job can remove it when done.
     """
     spark = df.sparkSession
     folder = run_dir(spark, "staging")
-    df.write.parquet(f"{folder}/{name}")
+    (df.coalesce(coalesce_to) if coalesce_to else df).write.parquet(f"{folder}/{name}")
     if made is not None:
         made.append(folder)
     return spark.read.parquet(f"{folder}/{name}")
@@ -76,8 +84,8 @@ class Staging:
         self.spark = spark
         self.made: list[str] = []
 
-    def __call__(self, df: DataFrame, name: str) -> DataFrame:
-        return stage(df, name, self.made)
+    def __call__(self, df: DataFrame, name: str, coalesce_to: int | None = None) -> DataFrame:
+        return stage(df, name, self.made, coalesce_to)
 
     def __enter__(self) -> "Staging":
         return self
@@ -121,7 +129,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(
-    spark: SparkSession, df: DataFrame, path: str, partition_cols: tuple[str, ...], expected: list[tuple]
+    spark: SparkSession, df: DataFrame, path: str, partition_cols: tuple[str, ...], expected: list[tuple],
+    one_file_per_partition: bool = False,
 ) -> None:
     """Make the ``expected`` partitions hold exactly the rows of ``df`` (which must be staged).
 
@@ -130,7 +139,7 @@ def replace_partitions(
     """
     filled = {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
     if filled:
-        overwrite_partitions(df, path, partition_cols)
+        overwrite_partitions(df, path, partition_cols, one_file_per_partition)
     empty = [p for p in expected if tuple(p) not in filled]
     if empty and table_exists(spark, path):
         clear_partitions(spark, path, spark.read.parquet(path).schema, partition_cols, empty)
