@@ -68,11 +68,14 @@ def workbook_mapping_gap(spark: SparkSession, base: str, out_dir: str | None = N
     first) and each one's months with a positive amount, as JSON reports.
     """
     t = Tables(spark, base)
-    rows = ingest.ingest_sales_workbooks(t.sheet_rows).persist()
     out_dir = out_dir or run_dir(spark, "workbook_mapping_gap")
-    files.write_json_report(ingest.workbook_missing_stockists(rows, t.stockist_mapping), f"{out_dir}/missing_stockists")
-    files.write_json_report(ingest.workbook_missing_timeline(rows, t.stockist_mapping), f"{out_dir}/missing_timeline")
-    return ingest.workbook_gap(rows, t.stockist_mapping)
+    with store.Staging(spark) as stage:
+        rows = stage(ingest.ingest_sales_workbooks(t.sheet_rows), "ingested")
+        files.write_json_report(ingest.workbook_missing_stockists(rows, t.stockist_mapping), f"{out_dir}/missing_stockists")
+        files.write_json_report(ingest.workbook_missing_timeline(rows, t.stockist_mapping), f"{out_dir}/missing_timeline")
+        gap = ingest.workbook_gap(rows, t.stockist_mapping)
+        gap.write.parquet(f"{out_dir}/gap")
+    return spark.read.parquet(f"{out_dir}/gap")
 
 
 def workbook_vs_stored_totals(spark: SparkSession, base: str) -> DataFrame:
