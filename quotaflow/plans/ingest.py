@@ -252,3 +252,66 @@ l AS (SELECT stockist_code,
       FROM p GROUP BY stockist_code)
 SELECT stockist_code, months, array_to_string(months, ', ') AS months_text FROM l
 """
+
+
+_FALSY = "(CASE WHEN {c}.kind = 'number' AND " + _num("{c}.text") + " = 0 THEN '' ELSE coalesce(trim({c}.text), '') END)"
+_KEYWORD_LISTS = ", ".join(
+    f"[x.last FOR x IN pos IF contains(x.h, '{k}')]" for k in ingest.AMOUNT_KEYWORDS
+)
+
+WORKBOOK_AMOUNTS_BY_KEYWORD_SQL = f"""
+WITH {WORKBOOK_CTE},
+p0 AS (SELECT file_seq, header_row, headers,
+              [{{'h': lower(headers[i]), 'name': headers[i],
+                 'last': len(headers) - list_position(list_reverse(headers), headers[i]) + 1}}
+               FOR i IN range(1, len(headers) + 1) IF list_position(headers, headers[i]) = i] AS pos
+       FROM hdr WHERE status = 'ok'),
+p1 AS (SELECT file_seq, header_row, flatten([{_KEYWORD_LISTS}]) AS ord,
+              coalesce([x.last FOR x IN pos IF trim(x.h) = 'stockist code'][1], 0) AS i_code,
+              list_position(list_transform(headers, lambda h: {_has('h', ('bill date', 'date'))}), true) AS i_date
+       FROM p0),
+r AS (SELECT g.file_seq, g.row_no,
+             {_BILL_DATE.format(c='g.cells[p1.i_date]')} AS bill_date,
+             CASE WHEN p1.i_code > 0 AND g.cells[p1.i_code] IS NOT NULL THEN {_FALSY.format(c='g.cells[p1.i_code]')}
+                  ELSE '' END AS stockist_code,
+             coalesce(
+               list_filter(list_transform(p1.ord, lambda i: CASE WHEN g.cells[i] IS NULL THEN NULL
+                                                            ELSE {_num(_FALSY.format(c='g.cells[i]'))} END),
+                           lambda v: v IS NOT NULL)[1],
+               {_num("list_filter(g.cells, lambda x: x.kind = 'number' AND " + _num('x.text') + " <> 0)[-1].text")}
+             ) AS amount
+      FROM sheet_rows g JOIN p1 USING (file_seq)
+      WHERE g.row_no > p1.header_row AND g.cells IS NOT NULL
+        AND NOT coalesce(list_bool_and(list_transform(g.cells[1:5], lambda x: {_BLANK})), false))
+SELECT file_seq, row_no, {_FISCAL}, stockist_code, amount FROM r WHERE bill_date IS NOT NULL AND amount IS NOT NULL
+"""
+
+_FIRST_PARSABLE_CTE = WORKBOOK_CTE.replace(
+    _has("trim(x.text)", ingest.HEADER_KEYWORDS), _has("trim(x.text)", ingest.FIRST_PARSABLE_HEADER_KEYWORDS)
+)
+_FP_VALUE = (
+    "(CASE WHEN {c}.kind = 'number' THEN (CASE WHEN " + _num("{c}.text") + " <> 0 THEN " + _num("{c}.text") + " END) "
+    "WHEN {c}.text IS NOT NULL AND {c}.text <> '' THEN " + _num("replace(trim({c}.text), ',', '')") + " END)"
+)
+
+WORKBOOK_AMOUNTS_FIRST_PARSABLE_SQL = f"""
+WITH {_FIRST_PARSABLE_CTE},
+b AS (SELECT file_seq, header_row,
+             list_position(list_transform(headers, lambda h: contains(lower(h), 'bill date') OR lower(h) = 'date'), true)
+               AS i_date,
+             list_position(list_transform(headers, lambda h: contains(lower(h), 'stockist code')), true) AS i_code,
+             [i FOR i IN range(1, len(headers) + 1) IF {_has('headers[i]', ingest.AMOUNT_KEYWORDS)}] AS cols
+      FROM hdr WHERE status = 'ok'),
+r AS (SELECT g.file_seq, g.row_no,
+             {_BILL_DATE.format(c='g.cells[b.i_date]')} AS bill_date,
+             coalesce(trim(g.cells[b.i_code].text), '') AS stockist_code,
+             coalesce(
+               list_filter(list_transform(b.cols, lambda i: {_FP_VALUE.format(c='g.cells[i]')}),
+                           lambda v: v IS NOT NULL)[1],
+               {_num("list_filter(g.cells, lambda x: x.kind = 'number' AND " + _num('x.text') + " > 0)[-1].text")}
+             ) AS amount
+      FROM sheet_rows g JOIN b USING (file_seq)
+      WHERE g.row_no > b.header_row AND g.cells IS NOT NULL
+        AND NOT coalesce(list_bool_and(list_transform(g.cells[1:5], lambda x: {_BLANK})), false))
+SELECT file_seq, row_no, {_FISCAL}, stockist_code, amount FROM r WHERE bill_date IS NOT NULL AND amount IS NOT NULL
+"""

@@ -29,3 +29,15 @@ def test_workbook_missing_lists(spark, scale):
     base = os.path.join(DATA_ROOT, scale)
     assert_same(ingest.workbook_missing_stockists(spark, base), base, ingest.WORKBOOK_MISSING_STOCKISTS_SQL, ordered=True)
     assert_same(ingest.workbook_missing_timeline(spark, base), base, ingest.WORKBOOK_MISSING_TIMELINE_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_keyword_policy_sql(spark, scale):
+    base = os.path.join(DATA_ROOT, scale)
+    assert_same(ingest.workbook_amounts_by_keyword(spark, base), base, ingest.WORKBOOK_AMOUNTS_BY_KEYWORD_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_first_parsable_policy_sql(spark, scale):
+    base = os.path.join(DATA_ROOT, scale)
+    assert_same(ingest.workbook_amounts_first_parsable(spark, base), base, ingest.WORKBOOK_AMOUNTS_FIRST_PARSABLE_SQL)
