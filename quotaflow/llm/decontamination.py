@@ -24,11 +24,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.llm.graph import staged
 from quotaflow.llm.words import LETTERS_AND_DIGITS, slices, words_of
-from quotaflow.session import run_dir
 
 WINDOW_WORDS = 10
 SEGMENT_BYTES = 8 << 20
@@ -60,9 +60,7 @@ def build_index(texts: DataFrame, id_column: str = "doc_id", column: str = "text
 
 def store_index(index: DataFrame) -> DataFrame:
     """The index, written once to the shared folder and read from there."""
-    path = run_dir(index.sparkSession, "passage-index")
-    index.write.option("compression", "zstd").parquet(path)
-    return index.sparkSession.read.parquet(path)
+    return staged(index, "passage-index")
 
 
 def find_passages(

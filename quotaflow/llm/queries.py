@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import byte_bpe, decontamination, language_mix, quality, secret_scan, web_archive
+from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, jaccard_join, language_mix, quality, secret_scan, suffix_tree, web_archive
 from quotaflow.sources.tables import table_path
 
 #: Documents that score lower count as bad.
@@ -37,7 +37,11 @@ def scan_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The places of credentials in each document, and how many there are of each known form."""
     found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
     known = F.filter("secrets", lambda span: span["kind"] < secret_scan.KINDS.index("entropy"))
-    counts = [F.size(F.filter("secrets", lambda span, kind=kind: span["kind"] == kind)).cast("bigint").alias(f"n_{name}") for kind, name in enumerate(secret_scan.KINDS)]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(secret_scan.KINDS)]
     return found.select("doc_id", *counts, F.sha2(secret_scan.describe(known).cast("binary"), 256).alias("base_sha256"), secret_scan.describe(F.col("secrets")).alias("spans"))
 
 
@@ -87,3 +91,21 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's close neighbours, group, and whether it is the one of its group to keep."""
+    links = embedding_dedup.link_vectors(read_table(spark, tables_dir, "embeddings"))
+    return links.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log probability, learned from six sevenths of the ids."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
+    return suffix_tree.score_texts(documents, "held_out").withColumnRenamed("id", "doc_id")
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of distinct shingles and its group of near copies."""
+    links = jaccard_join.link_documents(read_table(spark, tables_dir, "documents"))
+    return links.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
