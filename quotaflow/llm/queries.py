@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, jaccard_join, language_mix, quality, secret_scan, suffix_tree, web_archive
+from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, jaccard_join, language_mix, line_dedup, quality, secret_scan, suffix_tree, web_archive
 from quotaflow.sources.tables import table_path
 
 #: Documents that score lower count as bad.
@@ -109,3 +109,8 @@ def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of distinct shingles and its group of near copies."""
     links = jaccard_join.link_documents(read_table(spark, tables_dir, "documents"))
     return links.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def remove_repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line, and how many were cut."""
+    return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -89,9 +89,10 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Words:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts hold about max_bytes; a longer text is a batch of its own."""
+    """The same rows in batches whose values in a column hold about max_bytes; a longer value is a batch of its own."""
     for batch in batches:
-        _, ends = text_bytes(batch.column(column))
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         low = 0
         while low < batch.num_rows:
             high = max(low + 1, int(np.searchsorted(ends, ends[low] + max_bytes, "right")) - 1)
