@@ -20,17 +20,18 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from quotaflow.llm.words import slices
+
 #: How texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -40,9 +41,9 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Longer pieces of text in which PATTERN finds the same matches as in the whole.
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _LETTERS = {byte: 0x100 + byte for byte in range(256)}
-CACHED_CHUNKS = 400_000
-#: Characters of text encoded together.
-GROUP_CHARS = 1 << 20
+CACHED_CHUNKS = 200_000
+#: Bytes of text or tokens converted together.
+GROUP_BYTES = 1 << 20
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -94,50 +95,35 @@ class Codec:
             self.known[chunk] = b"".join([self.known[part] for part in found])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        for group in _groups(texts):
-            chunks = [_CHUNK.findall(text) for text in group]
-            if len(self.known) > CACHED_CHUNKS:
-                self.known.clear()
-            self._learn(set(chain.from_iterable(chunks)).difference(self.known))
-            for found in chunks:
-                yield b"".join(map(self.known.__getitem__, found))
+        chunks = [_CHUNK.findall(text or "") for text in texts]
+        if len(self.known) > CACHED_CHUNKS:
+            self.known.clear()
+        self._learn(set(chain.from_iterable(chunks)).difference(self.known))
+        for found in chunks:
+            yield b"".join(map(self.known.__getitem__, found))
 
     def decode(self, values: Iterable[bytes | None]) -> Iterator[bytes]:
         for ids in values:
             yield b"".join(self.tokens[np.frombuffer(ids or b"", "<u4")])
 
 
-def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= GROUP_CHARS:
-            yield group
-            group, size = [], 0
-    yield group
-
-
-@cache
-def _codec(model: bytes) -> Codec:
-    """One codec for each Python worker."""
-    return Codec(model)
-
+def _convert(table: DataFrame, model: bytes, column: str, into: str, method: Callable[[Codec, list], Iterator[bytes]]) -> DataFrame:
+    schema = StructType([*table.schema.fields, StructField(into, BinaryType())])
 
-def _udf(model: bytes, method: Callable[[Codec, pd.Series], Iterator[bytes]]) -> Callable:
-    def convert(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(model)
-        for column in columns:
-            yield pd.Series(list(method(codec, column)), dtype=object)
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(model)
+        for batch in slices(batches, column, GROUP_BYTES):
+            values = batch.column(column).to_pylist()
+            yield batch.append_column(into, pa.array(list(method(codec, values)), pa.binary()))
 
-    return F.pandas_udf(convert, "binary")
+    return table.mapInArrow(convert, schema)
 
 
 def encode(texts: DataFrame, model: bytes, column: str = "text", into: str = "token_ids") -> DataFrame:
     """Add the packed token ids of a text column; all other columns stay."""
-    return texts.withColumn(into, _udf(model, Codec.encode)(F.col(column)))
+    return _convert(texts, model, column, into, Codec.encode)
 
 
 def decode(tokens: DataFrame, model: bytes, column: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for; all other columns stay."""
-    return tokens.withColumn(into, _udf(model, Codec.decode)(F.col(column)))
+    return _convert(tokens, model, column, into, Codec.decode)
