@@ -1,7 +1,7 @@
 """Texts as shards of word numbers, and counts over all shards.
 
 A shard is one row that holds some whole texts: its distinct words (as hashes,
-in order) and, for each text, its words as places among them.  Work on a shard
+frequent ones first) and, for each text, its words as places among them.  Work on a shard
 runs in numpy.
 
 Totals over the corpus, such as how often each word or word group occurs, need
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quotaflow.llm.graph import staged
 from quotaflow.llm.words import slices, words_of
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 5 << 20
 _SCHEMA = "shard string, ids array<bigint>, marks array<boolean>, sizes array<int>, vocabulary binary, words binary"
 
 
@@ -34,8 +34,22 @@ class Shard:
     def __init__(self, row: dict):
         self.name, self.ids, self.marks = row["shard"], row["ids"], np.array(row["marks"], bool)
         self.bounds = np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])
-        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.words = np.frombuffer(row["words"], np.int32)
+        by_frequency = np.frombuffer(row["vocabulary"], np.uint64)
+        order = np.argsort(by_frequency)
+        self.vocabulary = by_frequency[order]
+        places = np.empty(len(order), np.int32)
+        places[order] = np.arange(len(order), dtype=np.int32)
+        self.words = places[_unpack(row["words"], int(self.bounds[-1]))]
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Small numbers compressed, first bytes first, which takes far less space than Spark's own compression of them."""
+    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
 def build_shards(texts: DataFrame, word_bytes: np.ndarray, id_column: str = "doc_id", column: str = "text", mark: str | None = None) -> DataFrame:
@@ -45,8 +59,11 @@ def build_shards(texts: DataFrame, word_bytes: np.ndarray, id_column: str = "doc
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(slices(batches, "text", SHARD_BYTES)):
             words = words_of(batch.column("text"), word_bytes)
-            vocabulary, places = np.unique(words.hashes, return_inverse=True)
-            values = [f"{task}-{number}", batch.column("id"), batch.column("mark"), np.diff(words.bounds), vocabulary.tobytes(), places.astype(np.int32).tobytes()]
+            vocabulary, places, counts = np.unique(words.hashes, return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            values = [f"{task}-{number}", batch.column("id"), batch.column("mark"), np.diff(words.bounds), vocabulary[order].tobytes(), _pack(rank[places])]
             types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(values, types, strict=True)], names=["shard", "ids", "marks", "sizes", "vocabulary", "words"])
 
