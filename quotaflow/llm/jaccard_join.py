@@ -52,8 +52,8 @@ class ShingleSets:
         place = np.arange(len(words)) - shard.bounds[text]
         hashes = np.zeros(len(words), np.uint64)
         for k in range(size):
-            following = np.where(place[: len(words) - k] + k < lengths[text[: len(words) - k]], words[k:], np.uint64(k))
-            hashes[: len(words) - k] += mix(following + np.uint64(k)) * np.uint64(2 * k + 1)
+            following = np.where(place + k < lengths[text], np.roll(words, -k), np.uint64(k))
+            hashes += mix(following + np.uint64(k)) * np.uint64(2 * k + 1)
         whole = (place + size <= lengths[text]) | (place == 0)
         hashes, text = mix(hashes[whole]), text[whole]
         order = np.argsort(hashes)
