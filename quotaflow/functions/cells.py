@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PATTERN = "yyyy-M-d"
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def text(c: Column) -> Column:
@@ -56,9 +57,9 @@ def bill_date(c: Column) -> Column:
 
 
 def parse_number(s: Column, strip_commas: bool) -> Column:
-    """Text as a double, null when it does not parse."""
+    """Text as a double, null unless it is a decimal number (a cast alone also reads '12d' and 'NaN')."""
     s = F.replace(s, F.lit(","), F.lit("")) if strip_commas else s
-    return s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
 
 
 def header_index(headers: Column, match) -> Column:

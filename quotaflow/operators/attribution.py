@@ -10,8 +10,8 @@ Plans resolve owners once on the mapping (the small side) instead of per sale,
 and the roll-ups aggregate sales per stockist and period *before* joining the
 owners, so the hot super-stockist contributes one partial sum per map task
 rather than a skewed join key.  The line-level attributions cannot aggregate
-first; they join hot stockists by broadcast when the mapping is too big to
-broadcast whole (``operators/joins.py``).
+first; there Spark broadcasts the mapping if it is small, and otherwise splits
+the hot stockist's partition, as nothing above the join needs it whole.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.money import dec, share_weight
-from quotaflow.operators.joins import join_splitting_hot_keys
 
 REP_SLOTS = ("be_emp_id_1", "be_emp_id_2", "be_emp_id_3")
 # Manager fallback order, lowest level first.
@@ -112,13 +111,13 @@ def attribute_sales(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     full amounts.
     """
     owners = owner_shares(mapping).select("stockist_code", "be_emp_id", "n")
-    return _split(join_splitting_hot_keys(_sales_side(sales), owners, "stockist_code", "left"))
+    return _split(_sales_side(sales).join(owners, "stockist_code", "left"))
 
 
 def attribute_sales_matched(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     """Only sale, mapping row and owner combinations; unmapped and ownerless sales drop out."""
     owners = resolve_owners(mapping).select("stockist_code", F.col("emp_id").alias("be_emp_id"), "n")
-    return _split(join_splitting_hot_keys(_sales_side(sales), owners, "stockist_code", "inner"))
+    return _split(_sales_side(sales).join(owners, "stockist_code"))
 
 
 def code_sums(sales: DataFrame, keys: tuple[str, ...], keep_unowned: bool = False) -> DataFrame:

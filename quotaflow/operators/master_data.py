@@ -77,10 +77,14 @@ def constraint_violations(
         g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") >= 2)
         return g.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key_text(cols).alias("key_value"), "row_count")
 
-    def nulls(df, table, rule, col, as_key=False):
-        g = df.where(F.col(col).isNull()).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 0)
-        return g.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                        F.lit("" if as_key else col).alias("key_value"), "row_count")
+    def primary_key(df, table, col):
+        g = df.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).where((F.col("row_count") >= 2) | F.col(col).isNull())
+        return g.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"), key_text([col]).alias("key_value"), "row_count")
+
+    def nulls(df, table, cols):
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        each = F.inline(F.array(*[F.struct(F.lit(c).alias("key_value"), F.col(c).alias("row_count")) for c in cols]))
+        return counts.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"), each).where(F.col("row_count") > 0)
 
     parts = []
     for df, table, col in (
@@ -88,8 +92,7 @@ def constraint_violations(
         (mapping, "stockist_mapping", "id"), (targets, "targets", "id"), (sales, "billing_lines", "id"),
         (statements, "stock_statements", "id"), (items, "stock_statement_items", "id"),
     ):
-        parts.append(repeats(df.where(F.col(col).isNotNull()), table, "primary_key", [col]))
-        parts.append(nulls(df, table, "primary_key", col, as_key=True))
+        parts.append(primary_key(df, table, col))
     ids = employees.select(F.col("emp_id").alias("_m")).distinct()
     orphans = employees.where(F.col("manager_emp_id").isNotNull()).join(
         ids, F.col("manager_emp_id") == F.col("_m"), "left_anti")
@@ -98,13 +101,11 @@ def constraint_violations(
             F.lit("employees").alias("table_name"), F.lit("foreign_key").alias("rule"),
             F.col("manager_emp_id").alias("key_value"), "row_count")
     )
-    for c in STATEMENT_KEY:
-        parts.append(nulls(statements, "stock_statements", "not_null", c))
-    for c in ITEM_KEY:
-        parts.append(nulls(items, "stock_statement_items", "not_null", c))
+    parts.append(nulls(statements, "stock_statements", STATEMENT_KEY))
+    parts.append(nulls(items, "stock_statement_items", ITEM_KEY))
     parts.append(repeats(statements, "stock_statements", "unique", list(STATEMENT_KEY)))
     parts.append(repeats(items, "stock_statement_items", "unique", list(ITEM_KEY)))
-    parts.append(repeats(mapping.where(F.col("stockist_code").isNotNull()), "stockist_mapping", "unique", ["stockist_code"]))
+    parts.append(repeats(mapping, "stockist_mapping", "unique", ["stockist_code"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

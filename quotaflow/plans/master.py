@@ -66,10 +66,9 @@ def _nn_sql(table: str, col: str) -> str:
     return f"SELECT '{table}', 'not_null', '{col}', count(*) FROM {table} WHERE {col} IS NULL HAVING count(*) > 0"
 
 
-def _uq_sql(table: str, cols: tuple[str, ...], skip_null: bool = False) -> str:
+def _uq_sql(table: str, cols: tuple[str, ...]) -> str:
     key = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols)
-    where = " AND ".join(f"{c} IS NOT NULL" for c in cols) if skip_null else "true"
-    return (f"SELECT '{table}', 'unique', {key}, count(*) FROM {table} WHERE {where} "
+    return (f"SELECT '{table}', 'unique', {key}, count(*) FROM {table} "
             f"GROUP BY {', '.join(cols)} HAVING count(*) >= 2")
 
 
@@ -83,7 +82,7 @@ GROUP BY manager_emp_id"""]
     + [_nn_sql("stock_statements", c) for c in master_data.STATEMENT_KEY]
     + [_nn_sql("stock_statement_items", c) for c in master_data.ITEM_KEY]
     + [_uq_sql("stock_statements", master_data.STATEMENT_KEY), _uq_sql("stock_statement_items", master_data.ITEM_KEY),
-       _uq_sql("stockist_mapping", ("stockist_code",), skip_null=True)]
+       _uq_sql("stockist_mapping", ("stockist_code",))]
 )
 
 

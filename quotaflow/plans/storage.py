@@ -101,7 +101,8 @@ def delete_upload_batch(spark: SparkSession, store: str, group: str | None = Non
         group = first.select(upload_minute("t")).first()[0]
     if group is None:
         return current
-    in_group = upload_minute("uploaded_at") == F.lit(group)
+    start = F.from_utc_timestamp(F.to_timestamp(F.lit(group), "yyyy-MM-dd HH:mm"), F.current_timezone())
+    in_group = F.col("uploaded_at").isNotNull() & (F.col("uploaded_at") >= start) & (F.col("uploaded_at") < start + F.expr("interval 1 minute"))
     touched = [tuple(r) for r in current.where(in_group).select(*st.SALES_PARTITIONS).distinct().collect()]
     if not touched:
         return current

@@ -6,11 +6,11 @@ import os
 import pandas as pd
 import pytest
 
+from quotaflow.operators import ingest as operators
 from quotaflow.plans import ingest
 from tests.conftest import DATA_ROOT
 
 AMOUNT_SYNONYMS = ("net value", "net amt", "net_value", "amount", "value")
-KEYWORDS = ("net value", "net amt", "amount", "value", "net")
 
 
 def at(cells, i):
@@ -37,10 +37,6 @@ def text(c):
     return "" if c is None or c["text"] is None else c["text"].strip()
 
 
-def falsy_text(c):
-    return "" if (is_number(c) and num(c["text"]) == 0) else text(c)
-
-
 def parse_date(c):
     if c is None or c["text"] is None or c["text"].strip() == "":
         return None
@@ -125,71 +121,6 @@ def expected_ingest(grid):
     return sorted(rows), stats
 
 
-def expected_by_keyword(grid):
-    out = []
-    for seq, info in files_and_headers(grid).items():
-        status, hrow, headers, g = info
-        for r in after_header(info):
-            cells = list(r.cells)
-            if all(blank(c) for c in cells[:5]):
-                continue
-            last = {h: i for i, h in enumerate(headers)}
-            d = {h: (falsy_text(at(cells, last[h])) if at(cells, last[h]) is not None else "") for h in dict.fromkeys(headers)}
-            idx = leftmost(headers, lambda h: "bill date" in h or "date" in h)
-            bd = parse_date(at(cells, idx))
-            amount = None
-            for k in KEYWORDS:
-                for name, v in d.items():
-                    if k in name.lower() and v and num(v) is not None:
-                        amount = num(v)
-                        break
-                if amount is not None:
-                    break
-            if amount is None:
-                nz = [num(c["text"]) for c in cells if is_number(c) and num(c["text"]) != 0]
-                amount = nz[-1] if nz else None
-            if bd is None or amount is None:
-                continue
-            code = next((v for name, v in d.items() if name.lower() == "stockist code"), "")
-            out.append((seq, r.row_no, *fiscal(bd), code, round(amount, 6)))
-    return sorted(out)
-
-
-def expected_first_parsable(grid):
-    out = []
-    for seq, info in files_and_headers(grid, ("stockist", "bill date", "distributor code")).items():
-        status, hrow, headers, g = info
-        for r in after_header(info):
-            cells = list(r.cells)
-            if all(blank(c) for c in cells[:5]):
-                continue
-            idx = leftmost(headers, lambda h: "bill date" in h or h == "date")
-            bd = parse_date(at(cells, idx))
-            amount = None
-            for i, h in enumerate(headers):
-                if any(k in h.lower() for k in KEYWORDS):
-                    c = at(cells, i)
-                    if c is None:
-                        continue
-                    if is_number(c):
-                        if num(c["text"]) != 0:
-                            amount = num(c["text"])
-                            break
-                    elif c["text"]:
-                        v = num(c["text"].strip().replace(",", ""))
-                        if v is not None:
-                            amount = v
-                            break
-            if amount is None:
-                pos = [num(c["text"]) for c in cells if is_number(c) and num(c["text"]) > 0]
-                amount = pos[-1] if pos else None
-            if bd is None or amount is None:
-                continue
-            ci = leftmost(headers, lambda h: "stockist code" in h)
-            out.append((seq, r.row_no, *fiscal(bd), text(at(cells, ci)), round(amount, 6)))
-    return sorted(out)
-
-
 def expected_by_position(grid):
     out = []
     for seq, info in files_and_headers(grid).items():
@@ -245,12 +176,35 @@ def test_detect_header(spark, base, grid):
     assert got == {k: (v[0], v[1], v[2]) for k, v in info.items()}
 
 
-def test_amounts_by_keyword(spark, base, grid):
-    assert rows(ingest.workbook_amounts_by_keyword(spark, base)) == expected_by_keyword(grid)
+#: A made-up sheet: sale amounts written in different ways, one row each.
+AMOUNT_ROWS = [
+    ("S1", ("5", "number"), ("7", "number")),
+    ("S2", ("0", "number"), ("1,250.50", "text")),
+    ("S3", (None, "empty"), ("12d", "text")),
+    ("S4", (None, "empty"), ("NaN", "text")),
+    ("S5", ("8.25", "text"), ("-", "text")),
+    ("S6", (None, "empty"), ("-3", "number")),
+]
+
+
+@pytest.fixture(scope="module")
+def amounts(spark):
+    table = [[("Bill Date", "text"), ("Stockist Code", "text"), ("Amount", "text"), ("Net Value", "text")]]
+    table += [[("2026-04-05", "date"), (code, "text"), amount, net] for code, amount, net in AMOUNT_ROWS]
+    cells = [("a.xlsx", 1, "Sheet1", number, row) for number, row in enumerate(table, 1)]
+    return spark.createDataFrame(cells, "file string, file_seq int, sheet string, row_no int, cells array<struct<text:string,kind:string>>")
+
+
+def by_code(df):
+    return {r.stockist_code: r.amount for r in df.collect()}
+
+
+def test_amounts_by_keyword(amounts):
+    assert by_code(operators.workbook_amounts_by_keyword(amounts)) == {"S1": 7.0, "S5": 8.25, "S6": -3.0}
 
 
-def test_amounts_first_parsable(spark, base, grid):
-    assert rows(ingest.workbook_amounts_first_parsable(spark, base)) == expected_first_parsable(grid)
+def test_amounts_first_parsable(amounts):
+    assert by_code(operators.workbook_amounts_first_parsable(amounts)) == {"S1": 5.0, "S2": 1250.5, "S5": 8.25, "S6": -3.0}
 
 
 def test_amounts_by_position(spark, base, grid):

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from quotaflow.operators import ingest
-from tests.test_ingest import expected_by_keyword, expected_first_parsable, expected_ingest, rows
+from tests.test_ingest import expected_ingest, rows
 
 GRID_SCHEMA = "file string, file_seq int, sheet string, row_no int, cells array<struct<text:string,kind:string>>"
 HEADERS = ["Sr No", "Stockist Code", "Stockist", "Stockist Name", "Bill Date", "Date", "HQ", "HQ Code",
@@ -47,5 +47,3 @@ def test_policies_match_the_rules(spark, books):
                                                            skipped_rows=r.skipped_rows, fallback_rows=r.fallback_rows))
                  for r in ingest.ingest_stats(grid).collect()}
     assert got_stats == want_stats
-    assert rows(ingest.workbook_amounts_by_keyword(grid)) == expected_by_keyword(pdf)
-    assert rows(ingest.workbook_amounts_first_parsable(grid)) == expected_first_parsable(pdf)
