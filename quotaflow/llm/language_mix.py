@@ -26,7 +26,7 @@ from quotaflow.llm.words import LETTERS_AND_DIGITS, slices, text_bytes
 
 GRAMS = 1 << 15
 _ROUNDS = 8
-_GROUP_BYTES = 2 << 20
+_GROUP_BYTES = 1 << 20
 _PENALTY = 3.0
 
 _FOLD = np.where(LETTERS_AND_DIGITS, np.arange(256), 0x20).astype(np.uint32)

@@ -31,7 +31,7 @@ SAMPLE_DOCUMENTS = 12_000
 _HIDDEN = 16
 _STEPS = 1200
 _BATCH = 256
-_GROUP_BYTES = 4 << 20
+_GROUP_BYTES = 1 << 20
 
 #: Kinds of bytes: one for each ASCII mark, then digits, small and capital letters, spaces, line ends, other controls, the rest.
 _KIND = np.zeros(256, np.int64)
