@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.llm.graph import connected_components, staged
-from quotaflow.llm.shards import Shard, build_shards, read_shards, total_counts, with_totals
+from quotaflow.llm.shards import ROUNDED_TOTALS, Shard, build_shards, read_shards, total_counts, with_totals
 from quotaflow.llm.words import BETWEEN_SPACES, mix
 
 SHINGLE_WORDS = 5
@@ -86,7 +86,7 @@ def shingle_sets(texts: DataFrame, id_column: str, column: str, size: int, perce
         return np.unique(ShingleSets(shard, size).hashes, return_counts=True)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in read_shards(batches):
+        for shard in read_shards(batches, ROUNDED_TOTALS):
             sets = ShingleSets(shard, size)
             _, places = np.unique(sets.hashes, return_inverse=True)
             frequency = shard.totals[places]

@@ -25,6 +25,7 @@ from quotaflow.llm.graph import staged
 from quotaflow.llm.words import slices, words_of
 
 SHARD_BYTES = 5 << 20
+EXACT_TOTALS, ROUNDED_TOTALS = np.int64, np.float32
 _SCHEMA = "shard string, ids array<bigint>, marks array<boolean>, sizes array<int>, vocabulary binary, words binary"
 
 
@@ -78,11 +79,13 @@ def total_counts(shards: DataFrame, keys: Callable[[Shard], tuple[np.ndarray, np
     Gives rows (shard, bucket, totals, known, common).  A shard's totals, joined in the order of their buckets, match its
     keys.  One row of each bucket also has ``known``, how many keys have a total above 0, and ``common``, the keys whose
     total reaches the parameter of that name.  The number of buckets follows ``spark.sql.shuffle.partitions``.  Unless
-    ``exact``, keys are told apart by about 40 bits, which takes half the space and now and then adds up two keys.
+    ``exact``, keys are told apart by about 40 bits, which now and then adds up two keys, and totals are rounded to
+    single-precision floats, which takes half the space.
     """
     buckets = 4 * int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
     kind = np.dtype(np.uint64 if exact else np.uint32)
+    total_kind = EXACT_TOTALS if exact else ROUNDED_TOTALS
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in read_shards(batches):
@@ -97,7 +100,7 @@ def total_counts(shards: DataFrame, keys: Callable[[Shard], tuple[np.ndarray, np
         distinct, places = np.unique(np.frombuffer(b"".join(blobs), kind), return_inverse=True)
         sums = np.bincount(places, np.frombuffer(b"".join(asked["counts"].to_pylist()), np.int32), len(distinct)).astype(np.int64)
         ends = np.cumsum([len(blob) // kind.itemsize for blob in blobs])
-        totals = [part.tobytes() for part in np.split(sums[places], ends[:-1])]
+        totals = [part.tobytes() for part in np.split(sums.astype(total_kind)[places], ends[:-1])]
         frequent = [{"key": key, "total": total} for key, total in zip(distinct[sums >= common].astype(np.int64).tolist(), sums[sums >= common].tolist(), strict=True)]
         rest = [None] * (len(blobs) - 1)
         columns = [asked["shard"], asked["bucket"], totals, [int((sums > 0).sum()), *rest], [frequent, *rest]]
@@ -114,11 +117,11 @@ def with_totals(shards: DataFrame, totals: DataFrame) -> DataFrame:
     return shards.join(totals.groupBy("shard").agg(ordered.alias("totals")), "shard")
 
 
-def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+def read_shards(batches: Iterator[pa.RecordBatch], total_kind: type = EXACT_TOTALS) -> Iterator[Shard]:
     for batch in batches:
         for at in range(batch.num_rows):
             (row,) = batch.slice(at, 1).to_pylist()
             shard = Shard(row)
             if "totals" in row:
-                shard.totals = np.frombuffer(b"".join(row["totals"]), np.int64)
+                shard.totals = np.frombuffer(b"".join(row["totals"]), total_kind)
             yield shard

@@ -43,9 +43,9 @@ def _numbered(text: Column) -> Column:
         letter = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
         return F.when(valid, F.concat(letter, F.regexp_replace(piece, "^[^;]*;", ""))).otherwise(F.concat(F.lit("&#"), piece))
 
-    pieces = F.split(text, "&#", -1)
-    decoded = F.concat(F.slice(pieces, 1, 1), F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), decode))
-    return F.when(text.contains("&#"), F.array_join(decoded, "")).otherwise(text)
+    # the text is named once here, so that its expression is worked out once
+    decoded = F.transform(F.split(text, "&#", -1), lambda piece, place: F.when(place == 0, piece).otherwise(decode(piece)))
+    return F.array_join(decoded, "")
 
 
 def _characters(text: Column) -> Column:
@@ -58,9 +58,13 @@ def _characters(text: Column) -> Column:
 def readable_text(html: Column) -> Column:
     """The text a reader sees, one line for each block."""
     text = F.regexp_replace(html, _HIDDEN, " ")
-    text = F.regexp_replace(F.translate(text, "\r\n\t", "   "), _BREAK, "\n")
-    text = _characters(F.regexp_replace(text, _TAG, ""))
-    return F.trim(F.regexp_replace(F.regexp_replace(text, " {2,}", " "), r"\s*\n\s*", "\n"), F.lit(" \n"))
+    for mark in "\r\n\t":
+        text = F.replace(text, F.lit(mark), F.lit(" "))
+    text = _characters(F.regexp_replace(F.regexp_replace(text, _BREAK, "\n"), _TAG, ""))
+    text = F.regexp_replace(text, " {2,}", " ")
+    for beside in (" \n", "\n "):
+        text = F.replace(text, F.lit(beside), F.lit("\n"))
+    return F.trim(F.regexp_replace(text, "\n{2,}", "\n"), F.lit(" \n"))
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
