@@ -100,12 +100,6 @@ def mapping_gap_with_blanks(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     return _gap_report(lines, mapped_codes(mapping), lambda code, mapped: ~mapped, hide_zero=True)
 
 
-def missing_lines(sales: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Billing lines whose trimmed code is non-empty and unmapped, with ``code``."""
-    lines = sales.withColumn("code", F.trim("stockist_code")).where(F.col("code") != F.lit(""))
-    return lines.join(mapped_codes(mapping), "code", "left_anti")
-
-
 def missing_stockists(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     """Billed stockists absent from the mapping: first-seen attributes and totals, largest first."""
     per_code = (
@@ -141,8 +135,10 @@ def missing_stockist_timeline(sales: DataFrame, mapping: DataFrame) -> DataFrame
     from quotaflow.functions.fiscal import period_label
 
     per = (
-        missing_lines(sales, mapping).groupBy("code", *PERIOD).agg(sum0("amount").alias("amount"))
+        sales.select(F.trim("stockist_code").alias("code"), *PERIOD, "amount").where(F.col("code") != F.lit(""))
+        .groupBy("code", *PERIOD).agg(sum0("amount").alias("amount"))
         .where(F.col("amount") > 0)
+        .join(mapped_codes(mapping), "code", "left_anti")
         .groupBy("code").agg(F.sort_array(F.collect_list(F.struct(*PERIOD))).alias("periods"))
     )
     months = F.transform("periods", lambda p: period_label(p["period_year"], p["period_month"]))
@@ -199,9 +195,7 @@ def active_stockists_without_rep(sales: DataFrame, mapping: DataFrame) -> DataFr
     """No-rep stockists with positive net sales over all periods, largest first."""
     swr = stockists_without_rep(mapping)
     net = (
-        sales.select(F.trim("stockist_code").alias("stockist_code"), "amount")
-        .join(swr.select("stockist_code"), "stockist_code", "left_semi")
-        .groupBy("stockist_code").agg(sum0("amount").alias("net_amount"))
+        sales.groupBy(F.trim("stockist_code").alias("stockist_code")).agg(sum0("amount").alias("net_amount"))
         .where(F.col("net_amount") > 0)
     )
     return (
@@ -218,15 +212,14 @@ def stockist_profile(sales: DataFrame, mapping: DataFrame) -> DataFrame:
         all_blank = is_blank(c) if all_blank is None else all_blank & is_blank(c)
     watch = mapping.where(all_blank).select(F.trim("stockist_code").alias("code")).distinct()
     per = (
-        sales.withColumn("code", F.trim("stockist_code"))
-        .join(watch, "code", "left_semi")
-        .groupBy("code").agg(
+        sales.groupBy(F.trim("stockist_code").alias("code")).agg(
             F.min_by(F.struct(*FIRST_SEEN), F.struct("uploaded_at", "id")).alias("first"),
             sum0("amount").alias("total_amount"),
             F.count(F.lit(1)).alias("lines"),
             F.min("bill_date").alias("first_bill_date"),
             F.max("bill_date").alias("last_bill_date"),
         )
+        .join(watch, "code", "left_semi")
     )
     return per.select(
         F.col("code").alias("stockist_code"), *[F.col(f"first.{c}").alias(c) for c in FIRST_SEEN],

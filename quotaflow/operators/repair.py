@@ -184,6 +184,20 @@ def mapping_drift(mapping: DataFrame, master: DataFrame) -> DataFrame:
     return j.where((F.col("mapping_reps") != F.col("master_reps")) | (F.col("mapping_asm") != F.col("master_asm")))
 
 
+def apply_mapping_updates(mapping: DataFrame, master: DataFrame) -> DataFrame:
+    """The mapping with every drifted row brought up to its stockist's current master row.
+
+    A drifted row keeps its id and stockist code as stored; all else comes
+    from the master, also where that is empty.  Other rows stay as they are.
+    """
+    taken = [(dst, src) for dst, src in MASTER_TO_MAPPING if dst != "stockist_code"]
+    current = current_master_rows(master).select("code", F.struct(*[F.col(src).alias(dst) for dst, src in taken]).alias("_new"))
+    drifted = mapping_drift(mapping, master).select(F.col("mapping_id").alias("id"), F.col("stockist_code").alias("code")).distinct()
+    updates = drifted.join(current, "code").select("id", "_new")
+    fresh = {dst: F.when(F.col("_new").isNotNull(), F.col(f"_new.{dst}")).otherwise(F.col(dst)) for dst, _ in taken}
+    return mapping.join(updates, "id", "left").select(*[fresh.get(c, F.col(c)).alias(c) for c in mapping.columns])
+
+
 def with_new_ids(table: DataFrame, new_rows: DataFrame, columns: tuple[str, ...], id_col: str = "id") -> DataFrame:
     """``new_rows`` with fresh ids, all above the table's largest id.
 

@@ -203,9 +203,8 @@ def duplicate_mapping_impact(sales: DataFrame, mapping: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("mapping_rows"), F.size(F.collect_set(F.struct(*content))).alias("variants"))
         .where(F.col("mapping_rows") >= 2)
     )
-    lines = sales.join(dup.select("stockist_code"), "stockist_code", "left_semi")
-    billed = lines.groupBy("stockist_code").agg(F.sum("amount").alias("billed"))
-    att = owner_totals(lines, mapping, (), keep_unowned=True, keep_code=True).groupBy("stockist_code").agg(F.sum("amount6").alias("att6"))
+    billed = sales.groupBy("stockist_code").agg(F.sum("amount").alias("billed"))
+    att = owner_totals(sales, mapping, (), keep_unowned=True, keep_code=True).groupBy("stockist_code").agg(F.sum("amount6").alias("att6"))
     return (
         dup.join(billed, "stockist_code", "left").join(att, "stockist_code", "left")
         .select(

@@ -88,6 +88,12 @@ def target_attainment(team_sales_df: DataFrame, team_targets_df: DataFrame, targ
     ).withColumn("attainment_pct", pct("sales_amount", "target_value"))
 
 
+def hq_sales_by_month(sales: DataFrame) -> DataFrame:
+    """Billed sales per territory (trimmed code; lines without one are left out) and stored fiscal period."""
+    lines = sales.select(F.trim("hq_code").alias("hq_code"), *PERIOD, "amount").where(F.col("hq_code") != F.lit(""))
+    return lines.groupBy("hq_code", *PERIOD).agg(dec(F.coalesce(F.sum("amount"), F.lit(0))).alias("amount"))
+
+
 def growth_over_last_year(team_sales_df: DataFrame, keys: tuple[str, ...] = ("emp_id",)) -> DataFrame:
     """Amounts against the same fiscal month one year earlier, per ``keys``.
 

@@ -235,3 +235,20 @@ SELECT a.emp_id, a.brand, a.period_year, a.period_month, a.amount, p.amount AS p
 FROM b a LEFT JOIN b p ON p.emp_id = a.emp_id AND p.brand IS NOT DISTINCT FROM a.brand
                        AND p.period_year = a.period_year - 1 AND p.period_month = a.period_month
 """
+
+
+def hq_growth_over_last_year(spark: SparkSession, base: str) -> DataFrame:
+    """Billed sales per territory against the same fiscal month a year earlier, whoever covers it."""
+    return rollups.growth_over_last_year(rollups.hq_sales_by_month(Tables(spark, base).billing_lines), ("hq_code",))
+
+
+HQ_GROWTH_OVER_LAST_YEAR_SQL = """
+WITH h AS (SELECT trim(hq_code) AS hq_code, period_year, period_month,
+                  CAST(coalesce(sum(amount), 0) AS DECIMAL(38,4)) AS amount
+           FROM billing_lines WHERE trim(hq_code) <> '' GROUP BY ALL)
+SELECT a.hq_code, a.period_year, a.period_month, a.amount, p.amount AS prior_amount,
+       CASE WHEN p.amount <> 0 THEN 100.0 * CAST(a.amount - p.amount AS DOUBLE) / CAST(p.amount AS DOUBLE) END
+         AS growth_pct
+FROM h a LEFT JOIN h p ON p.hq_code = a.hq_code AND p.period_year = a.period_year - 1
+                       AND p.period_month = a.period_month
+"""

@@ -178,6 +178,14 @@ def append_mappings(spark: SparkSession, base: str, store: str) -> DataFrame:
     return st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
 
 
+def apply_mapping_updates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the mapping table with its stale rows brought up to date with the mapping master, and return it as written."""
+    t = Tables(spark, base)
+    path = table_path(out_dir or run_dir(spark, "apply_mapping_updates"), "stockist_mapping")
+    st.write_table(repair.apply_mapping_updates(t.stockist_mapping.select(*MAPPING_COLUMNS), t.mapping_master), path)
+    return spark.read.parquet(path)
+
+
 def repair_stockist_mappings(spark: SparkSession, base: str, store: str, out_dir: str | None = None) -> DataFrame:
     """Propose mappings for unmapped stockists, append the resolvable ones and report the gap before and after.
 

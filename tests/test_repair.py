@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from quotaflow.plans import repair
+from quotaflow.operators.repair import apply_mapping_updates, mapping_drift
+from quotaflow.plans import repair, storage
+from quotaflow.sources.tables import Tables
 from tests.conftest import DATA_ROOT
 from tests.oracle import assert_same
 
@@ -21,3 +23,16 @@ CASES = [
 def test_matches_result_sql(spark, name, job, sql, scale):
     base = os.path.join(DATA_ROOT, scale)
     assert_same(job(spark, base), base, sql)
+
+
+def test_mapping_updates_leave_no_drift_and_touch_nothing_else(spark):
+    base = os.path.join(DATA_ROOT, "sf0.01")
+    t = Tables(spark, base)
+    before = t.stockist_mapping.select(*storage.MAPPING_COLUMNS)
+    after = storage.apply_mapping_updates(spark, base)
+    drifted = {row.mapping_id for row in mapping_drift(before, t.mapping_master).collect()}
+    changed = {row.id for row in after.exceptAll(before).collect()}
+    assert drifted and changed == drifted
+    assert after.count() == before.count()
+    assert mapping_drift(after, t.mapping_master).isEmpty()
+    assert apply_mapping_updates(after, t.mapping_master).exceptAll(after).isEmpty()

@@ -18,6 +18,7 @@ CASES = [
     ("duplicate_mapping_impact", reports.duplicate_mapping_impact, reports.DUPLICATE_MAPPING_IMPACT_SQL),
     ("brand_sales_growth_over_last_year", reports.brand_sales_growth_over_last_year,
      reports.BRAND_SALES_GROWTH_OVER_LAST_YEAR_SQL),
+    ("hq_growth_over_last_year", reports.hq_growth_over_last_year, reports.HQ_GROWTH_OVER_LAST_YEAR_SQL),
 ]
 
 
