@@ -5,7 +5,8 @@ laid out like the input tables.  Facts are partitioned by period so that a
 period reload or a batch delete rewrites only the partitions it touches:
 
 * appends use Spark's commit protocol: task files stay hidden under
-  ``_temporary`` until the job commits, so a stopped run publishes nothing;
+  ``_temporary`` until the job commits; a stop during the commit itself can
+  leave part of the files visible;
 * reloads use dynamic partition overwrite (only partitions present in the
   new rows are replaced);
 * a partition left without rows is overwritten with no rows through a

@@ -16,6 +16,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -123,7 +124,7 @@ def _parse_files(sheet: str | None):
                 try:
                     name, rows = read_workbook(bytes(content), sheet)
                     out.extend((path, int(seq), name, row_no, cells) for row_no, cells in rows)
-                except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, StopIteration, ValueError, AttributeError):
+                except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, StopIteration, ValueError, AttributeError, zlib.error):
                     out.append((path, int(seq), None, 0, None))
             yield pd.DataFrame(out, columns=["file", "file_seq", "sheet", "row_no", "cells"])
 
