@@ -62,3 +62,10 @@ def test_scan_and_ingest(spark):
     typed = ingest.ingest_sales_workbooks(grid).collect()
     assert [(r.stockist_code, r.bill_date, r.amount, r.period_year, r.period_month) for r in typed] == [
         ("S001", dt.date(2026, 4, 3), 1250.5, 2026, 1)]
+
+
+def test_a_missing_shared_string_is_reported(spark):
+    folder = tempfile.mkdtemp(prefix="quotaflow-xlsx-")
+    # deliberately corrupted for this test: the cell names a string that the workbook lacks
+    write_xlsx(os.path.join(folder, "a.xlsx"), [(1, [("A", ' t="s"', "<v>7</v>")])], ["only one"])
+    assert [(r.file_seq, r.sheet, r.cells) for r in scan_workbooks(spark, folder).collect()] == [(0, None, None)]
