@@ -73,42 +73,40 @@ def build_shards(texts: DataFrame, word_bytes: np.ndarray, id_column: str = "doc
     return staged(rows.mapInArrow(build, _SCHEMA), "text-shards")
 
 
-def total_counts(shards: DataFrame, keys: Callable[[Shard], tuple[np.ndarray, np.ndarray]], exact: bool = True, common: float = np.inf) -> DataFrame:
+def total_counts(shards: DataFrame, keys: Callable[[Shard], tuple[np.ndarray, np.ndarray]], exact: bool = True, values: type = np.int32) -> DataFrame:
     """For each shard, the totals over all shards of the sorted distinct keys that ``keys`` finds in it with their counts.
 
-    Gives rows (shard, bucket, totals, known, common).  A shard's totals, joined in the order of their buckets, match its
-    keys.  One row of each bucket also has ``known``, how many keys have a total above 0, and ``common``, the keys whose
-    total reaches the parameter of that name.  The number of buckets follows ``spark.sql.shuffle.partitions``.  Unless
-    ``exact``, keys are told apart by about 40 bits, which now and then adds up two keys, and totals are rounded to
-    single-precision floats, which takes half the space.
+    Gives rows (shard, bucket, totals, known).  A shard's totals, joined in the order of their buckets, match its keys.
+    One row of each bucket also has ``known``, how many keys have a total above 0.  The number of buckets follows
+    ``spark.sql.shuffle.partitions``.  Unless ``exact``, keys are told apart by about 40 bits, which now and then adds up
+    two keys, and totals are rounded to single-precision floats, which takes half the space.  ``values`` is the type of
+    what is added up; with np.float64, exact totals are doubles too.
     """
     buckets = 4 * int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
     kind = np.dtype(np.uint64 if exact else np.uint32)
-    total_kind = EXACT_TOTALS if exact else ROUNDED_TOTALS
+    total_kind = ROUNDED_TOTALS if not exact else np.float64 if values is np.float64 else EXACT_TOTALS
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in read_shards(batches):
             found, counts = keys(shard)
             cuts = np.append(np.searchsorted(found, edges), len(found))
-            parts = [(found[a:b].astype(kind).tobytes(), counts[a:b].astype(np.int32).tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            parts = [(found[a:b].astype(kind).tobytes(), counts[a:b].astype(values).tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             columns = [pa.array(np.arange(buckets), pa.int32()), pa.array([shard.name] * buckets), *(pa.array(x, pa.binary()) for x in zip(*parts, strict=True))]
             yield pa.RecordBatch.from_arrays(columns, names=["bucket", "shard", "keys", "counts"])
 
     def answer(asked: pa.Table) -> pa.Table:
         blobs = asked["keys"].to_pylist()
         distinct, places = np.unique(np.frombuffer(b"".join(blobs), kind), return_inverse=True)
-        sums = np.bincount(places, np.frombuffer(b"".join(asked["counts"].to_pylist()), np.int32), len(distinct)).astype(np.int64)
+        sums = np.bincount(places, np.frombuffer(b"".join(asked["counts"].to_pylist()), values), len(distinct))
         ends = np.cumsum([len(blob) // kind.itemsize for blob in blobs])
         totals = [part.tobytes() for part in np.split(sums.astype(total_kind)[places], ends[:-1])]
-        frequent = [{"key": key, "total": total} for key, total in zip(distinct[sums >= common].astype(np.int64).tolist(), sums[sums >= common].tolist(), strict=True)]
-        rest = [None] * (len(blobs) - 1)
-        columns = [asked["shard"], asked["bucket"], totals, [int((sums > 0).sum()), *rest], [frequent, *rest]]
-        types = [pa.string(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.struct([("key", pa.int64()), ("total", pa.int64())]))]
-        return pa.table([x if isinstance(x, pa.ChunkedArray) else pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=["shard", "bucket", "totals", "known", "common"])
+        columns = [asked["shard"], asked["bucket"], totals, [int((sums > 0).sum()), *[None] * (len(blobs) - 1)]]
+        types = [pa.string(), pa.int32(), pa.binary(), pa.int64()]
+        return pa.table([x if isinstance(x, pa.ChunkedArray) else pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=["shard", "bucket", "totals", "known"])
 
     requests = shards.mapInArrow(ask, "bucket int, shard string, keys binary, counts binary")
-    return requests.groupBy("bucket").applyInArrow(answer, "shard string, bucket int, totals binary, known bigint, common array<struct<key:bigint,total:bigint>>")
+    return requests.groupBy("bucket").applyInArrow(answer, "shard string, bucket int, totals binary, known bigint")
 
 
 def with_totals(shards: DataFrame, totals: DataFrame) -> DataFrame:

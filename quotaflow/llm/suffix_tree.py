@@ -1,17 +1,17 @@
 """A probabilistic suffix tree over words, and text probabilities under it.
 
-Symbols are the frequent words (at least ``FREQUENT`` of all tokens), the end of
-a text, and one symbol for all rarer words, whose own counts then tell them
-apart.  A context is the last one or two symbols.  It becomes a state of the
-tree if its next-symbol distribution differs enough from that of its own
-suffix: the divergence between the two, times how often the context occurs,
-must reach ``DIVERGENCE``.  A state's distribution is smoothed by its
-suffix's, and the root's by add-one.  Each token is scored by the longest
+A context is the last one to ``DEPTH`` words before a token; the end of a text
+counts as a word, and also stands before its first.  Every context that occurs at
+least ``LEAST`` times has a distribution of the next word: its counts, smoothed by
+the distribution of its own suffix, and at the root by add-one.  It becomes a
+state of the tree if the two differ enough: their divergence, times how often the
+context occurs, must reach ``DIVERGENCE``.  Each token is scored by the longest
 suffix of what comes before it that is a state.
 
-Frequent symbols and kept transitions are a fixed share of the corpus at least,
-so the tree has a bounded size whatever the corpus; the counts behind it cover
-every token.  All word counts stay distributed.
+All limits are fixed numbers, so the tree grows with the corpus.  It is never in
+one place: counts and divergences are added up in buckets of contexts and runs,
+and each shard of texts gets those of its own.  Runs are counted by length, since
+a run can only go on from a context that occurs often enough.
 
 Texts that are null or empty are just their end.  Without training texts every
 token has probability 1 divided by 1, so all scores are 0.
@@ -20,6 +20,7 @@ token has probability 1 divided by 1, so all scores are 0.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,175 +29,146 @@ from pyspark.sql import functions as F
 
 from quotaflow.llm.graph import staged
 from quotaflow.llm.shards import Shard, build_shards, read_shards, total_counts, with_totals
-from quotaflow.llm.words import BETWEEN_SPACES
+from quotaflow.llm.words import BETWEEN_SPACES, mix
 
-FREQUENT = 2e-4
-TRANSITION = 1e-6
+LEAST = 4
+DEPTH = 4
 DIVERGENCE = 20.0
 _SMOOTHING = 5.0
-_BITS = 14
 _END = np.uint64(0)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _SCORED = "id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-class Tokens:
-    """A shard's tokens with the end of each text: places among its keys, which are its words and the end."""
+class Runs:
+    """For each token of a shard, with the end of each text: the run of some length that ends there.
+
+    ``keys`` are the distinct runs, ``places`` each token's among them, and ``inside`` tells which tokens have one.
+    """
 
     def __init__(self, shard: Shard):
-        self.keys = np.concatenate([[_END], shard.vocabulary])
         lengths = np.diff(shard.bounds)
         self.bounds = shard.bounds + np.arange(len(shard.bounds))
-        self.places = np.zeros(self.bounds[-1], np.int64)
-        last = np.zeros(len(self.places), bool)
+        last = np.zeros(self.bounds[-1], bool)
         last[self.bounds[1:] - 1] = True
+        self.first = np.roll(last, 1)
+        self.learned = np.repeat(~shard.marks, lengths + 1)
+        self.keys = np.concatenate([[_END], shard.vocabulary])
+        self.places = np.zeros(len(last), np.int64)
         self.places[~last] = shard.words + 1
-        self.text = np.repeat(np.arange(len(lengths)), lengths + 1)
-        self.learned = ~shard.marks[self.text]
-
-
-def _contexts(symbols: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol before each token and the one before that; before a text's start stands the end symbol, 1."""
-    before = []
-    for distance in (1, 2):
-        moved = np.ones(len(symbols), np.int64)
-        moved[distance:] = np.where(text[distance:] == text[:-distance], symbols[:-distance], 1)
-        before.append(moved)
-    return before[0], before[1]
-
-
-def _code(*symbols: np.ndarray) -> np.ndarray:
-    """Symbols as one number, the latest last; a leading 1 bit tells lengths apart."""
-    code = np.int64(1)
-    for symbol in symbols:
-        code = code << _BITS | symbol
-    return code
-
-
-def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the wanted values stand in a sorted array, and whether they do."""
-    if not len(values):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-    return at, values[at] == wanted
-
-
-class SuffixTree:
-    """States, each with the share of its suffix in its distribution, and the rest of the distribution by transition."""
-
-    def __init__(self, symbol_counts: np.ndarray, codes: np.ndarray, counts: np.ndarray):
-        self.root = (symbol_counts + 1) / (symbol_counts + 1).sum()
-        self.states, self.spare = np.zeros(0, np.int64), np.zeros(0)
-        self.moves, self.shares = np.zeros(0, np.int64), np.zeros(0)
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order]
-        for length in (1, 2):
-            own = codes >> _BITS * (length + 1) == 1
-            if own.any():
-                self._grow(codes[own], counts[own], self._occurrences(codes, counts, symbol_counts, codes[own] >> _BITS))
-
-    @staticmethod
-    def _occurrences(codes: np.ndarray, counts: np.ndarray, symbol_counts: np.ndarray, state: np.ndarray) -> np.ndarray:
-        """How often each context occurs: as often as its symbols follow each other, since a token follows each of them."""
-        at, found = _find(codes, state)
-        nearest = symbol_counts[state & (1 << _BITS) - 1]
-        return np.where(found & (state >> _BITS > 1), counts[at], nearest)
-
-    def _grow(self, codes: np.ndarray, counts: np.ndarray, occurrences: np.ndarray) -> None:
-        """Add the contexts that pass the divergence test as states."""
-        state = codes >> _BITS
-        heads = np.flatnonzero(np.diff(state, prepend=-1))
-        per_state = np.diff(heads, append=len(state))
-        total = np.maximum(occurrences[heads], np.add.reduceat(counts, heads))
-        spare = (total - np.add.reduceat(counts, heads) + _SMOOTHING) / (total + _SMOOTHING)
-        share = counts / np.repeat(total + _SMOOTHING, per_state)
-        mask = (1 << _BITS) - 1
-        suffix = self.chance(codes & mask, state & mask, np.where(state >> 2 * _BITS == 1, state >> _BITS & mask, 0))
-        own = share + np.repeat(spare, per_state) * suffix
-        unseen = np.maximum(1 - np.add.reduceat(suffix, heads), 0)
-        divergence = np.add.reduceat(own * np.log(own / suffix), heads) + spare * np.log(spare) * unseen
-        kept = total * divergence >= DIVERGENCE
-        # longer contexts have larger codes, so both arrays stay sorted
-        self.states, self.spare = np.append(self.states, state[heads][kept]), np.append(self.spare, spare[kept])
-        moves = np.repeat(kept, per_state)
-        self.moves, self.shares = np.append(self.moves, codes[moves]), np.append(self.shares, share[moves])
-
-    def chance(self, symbol: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        """The chance of each symbol after the longest state that ends what stands before it."""
-        chance = self.root[symbol]
-        for context in (_code(near), _code(far, near)):
-            at, found = _find(self.states, context)
-            if found.any():
-                move, seen = _find(self.moves, context << _BITS | symbol)
-                chance = np.where(found, self.spare[at] * chance + np.where(seen, self.shares[move], 0), chance)
+        self.words = self.hashes = self.keys[self.places]
+        self.inside = np.ones(len(last), bool)
+        self.length = 1
+        self.unread = getattr(shard, "totals", None)
+
+    def counts(self) -> np.ndarray:
+        """How often each distinct run occurs in this shard's training texts."""
+        return np.bincount(self.places[self.inside & self.learned], minlength=len(self.keys))
+
+    def read_totals(self) -> np.ndarray:
+        """How often each token's run occurs in all training texts; 0 for tokens without one."""
+        totals, self.unread = np.split(self.unread, [len(self.keys)])
+        return np.where(self.inside, totals[self.places], 0) if len(totals) else np.zeros(len(self.places), np.int64)
+
+    def lengthen(self, totals: np.ndarray) -> np.ndarray:
+        """Go on to runs of one word more, where what comes before the token occurs often enough; gives how often it does."""
+        occurrences = np.roll(totals, 1)
+        self.inside = occurrences >= LEAST
+        if self.length > 1:
+            self.inside &= ~self.first  # only the end itself stands before a text
+        self.length += 1
+        self.hashes = mix(mix(np.roll(self.hashes, 1) + _STEP) + self.words)
+        self.keys, places = np.unique(self.hashes[self.inside], return_inverse=True)
+        self.places = np.zeros(len(self.inside), np.int64)
+        self.places[self.inside] = places
+        return occurrences
+
+
+def _run_counts(length: int):
+    """The runs of a length in a shard that has the totals of all shorter ones, with their counts."""
+
+    def count(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        runs = Runs(shard)
+        while runs.length < length:
+            runs.lengthen(runs.read_totals())
+        return runs.keys, runs.counts()
+
+    return count
+
+
+class Contexts:
+    """The contexts of a shard's tokens, shortest first, and the chance of each token after them."""
+
+    def __init__(self, shard: Shard, n_tokens: int, n_words: int):
+        self.runs = runs = Runs(shard)
+        self.totals = totals = runs.read_totals()
+        self.chances = [(totals + 1) / (n_tokens + n_words + 1)]
+        self.levels, keys, self.sums = [], [], []
+        for _ in range(DEPTH):
+            before, distinct = np.roll(runs.places, 1), runs.keys
+            occurrences = runs.lengthen(totals)
+            totals = runs.read_totals()
+            tokens = np.flatnonzero(runs.inside)
+            often, seen, suffix = occurrences[tokens], totals[tokens], self.chances[-1][tokens]
+            own = (seen + _SMOOTHING * suffix) / (often + _SMOOTHING)
+            self.chances.append(self.chances[-1].copy())
+            self.chances[-1][tokens] = own
+            used, context = np.unique(before[tokens], return_inverse=True)
+            keys.append(distinct[used])
+            self.levels.append((tokens, context, often))
+            # each word after a context adds its part of the divergence once, spread over its occurrences
+            spare = _SMOOTHING / (often + _SMOOTHING)
+            part = often * (own * np.log(own / suffix) - spare * np.log(spare) * suffix) / np.maximum(seen, 1)
+            self.sums.append(np.bincount(context, part * runs.learned[tokens], len(used)))
+        self.keys = np.concatenate(keys)
+        self.order = np.argsort(self.keys)
+
+    def divergences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct contexts, and what this shard's training texts add to the divergence of each."""
+        return self.keys[self.order], np.concatenate(self.sums)[self.order]
+
+    def chance(self) -> np.ndarray:
+        """The chance of each token after the longest context before it that is a state."""
+        divergence = np.empty(len(self.keys))
+        divergence[self.order] = self.runs.unread.view(np.float64)
+        chance, low = self.chances[0].copy(), 0
+        for (tokens, context, often), own, sums in zip(self.levels, self.chances[1:], self.sums, strict=True):
+            spare = _SMOOTHING / (often + _SMOOTHING)
+            state = divergence[low:][context] + often * spare * np.log(spare) >= DIVERGENCE
+            chance[tokens[state]] = own[tokens[state]]
+            low += len(sums)
         return chance
 
 
-def _symbols(frequent: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """0 for a rare word, 1 for the end, and 2 onwards for frequent words."""
-    at, found = _find(frequent, tokens.keys)
-    symbols = np.where(found, at + 2, 0)
-    symbols[0] = 1
-    return symbols[tokens.places]
-
-
-def _word_counts(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-    tokens = Tokens(shard)
-    return tokens.keys, np.bincount(tokens.places[tokens.learned], minlength=len(tokens.keys))
-
-
-def _sequence_counts(shards: DataFrame, frequent: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of two and three symbols that occur often enough, with their counts over all training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in read_shards(batches):
-            tokens = Tokens(shard)
-            symbols = _symbols(frequent, tokens)
-            near, far = _contexts(symbols, tokens.text)
-            runs = np.concatenate([_code(near, symbols)[tokens.learned], _code(far, near, symbols)[tokens.learned]])
-            codes, counts = np.unique(runs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["code", "n"])
-
-    sums = shards.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    rows = sums.where(F.col("n") >= least).toPandas()  # at most 2 / TRANSITION rows
-    return rows["code"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-
-
 def score_texts(texts: DataFrame, held_out: str, id_column: str = "doc_id", column: str = "text") -> DataFrame:
     """Learn from the texts that aren't held out, then score all of them.
 
     Gives (id, held_out, n_tokens, n_known, base_score, score, train_tokens).  ``score`` is the tree's log10 probability
     of the text; ``base_score`` is that of single words with add-one smoothing, with one class for unknown words.
     """
-    spark = texts.sparkSession
     shards = build_shards(texts, BETWEEN_SPACES, id_column, column, mark=held_out)
     learned = F.filter(F.arrays_zip("sizes", "marks"), lambda text: ~text["marks"])
     n_tokens = shards.select(F.aggregate(learned, F.lit(0).cast("bigint"), lambda total, text: total + text["sizes"] + 1).alias("n")).agg(F.sum("n")).first()[0] or 0
-    totals = staged(total_counts(shards, _word_counts, common=max(1, FREQUENT * n_tokens)), "word-totals")
-    n_words = totals.agg(F.sum("known")).first()[0] or 0
-    common = totals.where("common is not null").select(F.inline("common")).toPandas()  # at most 1 / FREQUENT rows
-    keys, key_counts = common["key"].to_numpy(np.int64).view(np.uint64), common["total"].to_numpy(np.int64)
-    end_count = int(key_counts[keys == _END].sum()) or shards.select(F.size(learned).alias("n")).agg(F.sum("n")).first()[0] or 0
-    order = np.argsort(keys[keys != _END])
-    frequent, counts = keys[keys != _END][order], key_counts[keys != _END][order]
-    rare_tokens = n_tokens - end_count - int(counts.sum())
-    rare_words = n_words - len(counts) - (end_count > 0)
-    tree = SuffixTree(np.concatenate([[rare_tokens, end_count], counts]), *_sequence_counts(shards, frequent, max(2, TRANSITION * n_tokens)))
-    model = spark.sparkContext.broadcast((tree, frequent))
+    found = [staged(total_counts(shards, _run_counts(1)), "run-totals")]
+    n_words = found[0].agg(F.sum("known")).first()[0] or 0
+
+    def informed() -> DataFrame:
+        """The shards with all totals so far, one kind after the other."""
+        return with_totals(shards, reduce(DataFrame.unionAll, [totals.withColumn("bucket", F.col("bucket") + (kind << 24)) for kind, totals in enumerate(found)]))
+
+    for length in range(2, DEPTH + 2):
+        found.append(staged(total_counts(informed(), _run_counts(length)), "run-totals"))
+    found.append(staged(total_counts(informed(), lambda shard: Contexts(shard, n_tokens, n_words).divergences(), values=np.float64), "divergences"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, frequent = model.value
         for shard in read_shards(batches):
-            tokens = Tokens(shard)
-            count = shard.totals[tokens.places]
-            symbols = _symbols(frequent, tokens)
-            chance = np.log10(tree.chance(symbols, *_contexts(symbols, tokens.text)))
-            chance += np.where(symbols == 0, np.log10((count + 1) / (rare_tokens + rare_words + 1)), 0)
-            base = np.log10((count + 1) / (n_tokens + n_words + 1))
-            heads = tokens.bounds[:-1]
-            sums = [np.add.reduceat(values, heads) for values in ((count > 0).astype(np.int64), base, chance)] if len(heads) else [[], [], []]
-            columns = [shard.ids, shard.marks, np.diff(tokens.bounds), *sums]
+            contexts = Contexts(shard, n_tokens, n_words)
+            bounds = contexts.runs.bounds
+            values = ((contexts.totals > 0).astype(np.int64), np.log10(contexts.chances[0]), np.log10(contexts.chance()))
+            sums = [np.add.reduceat(x, bounds[:-1]) for x in values] if len(bounds) > 1 else [[], [], []]
+            columns = [shard.ids, shard.marks, np.diff(bounds), *sums]
             types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=[field.split()[0] for field in _SCORED.split(", ")])
 
-    return with_totals(shards, totals).mapInArrow(score, _SCORED).withColumn("train_tokens", F.lit(n_tokens).cast("bigint"))
+    return informed().mapInArrow(score, _SCORED).withColumn("train_tokens", F.lit(n_tokens).cast("bigint"))

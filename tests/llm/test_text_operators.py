@@ -1,8 +1,11 @@
 """Training-text operators on small made-up rows, against plain-Python readings of their rules."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +140,40 @@ def test_suffix_tree_beats_single_words(spark):
     assert (scored[90].n_tokens, scored[91].n_tokens, scored[91].n_known) == (1, 3, 1)
 
 
+def test_suffix_tree_holds_rare_words_and_long_contexts(spark):
+    # the last word follows from the one three before it
+    rows = [(i, f"{a} alo iru {b}", False) for i in range(90) for a, b in (("enta", "osk"), ("balo", "biru"))] + [(100, "enta alo iru osk", True), (101, "enta alo iru biru", True)]
+    draw = random.Random(8)
+    rows += [(200 + i, " ".join(draw.choices(WORDS[:6], k=draw.randint(0, 30))), i % 5 == 0) for i in range(150)]
+    texts = {key: ["", *text.split(), ""] for key, text, _ in rows if key >= 100}
+    learned = [["", *text.split(), ""] for _, text, held_out in rows if not held_out]
+    runs = Counter(tuple(words[i:j]) for words in learned for j in range(1, len(words) + 1) for i in range(max(0, j - suffix_tree.DEPTH - 1), j))
+    runs[("",)] //= 2
+    symbols = [run[0] for run in runs if len(run) == 1]
+
+    def chance(context, word):
+        if not context:
+            return (runs[word,] + 1) / (sum(runs[x,] for x in symbols) + len(symbols) + 1)
+        return (runs[*context, word] + 5 * chance(context[1:], word)) / (runs[context] + 5)
+
+    @cache
+    def state(context):
+        words = [(chance(context, x), chance(context[1:], x)) for x in symbols]
+        rest = [1 - sum(x) for x in zip(*words, strict=True)]
+        return runs[context] >= suffix_tree.LEAST and runs[context] * sum(a * math.log(a / b) for a, b in [*words, rest]) >= suffix_tree.DIVERGENCE
+
+    def score(words):
+        total = 0
+        for i in range(1, len(words)):
+            contexts = [tuple(words[j:i]) for j in range(max(0, i - suffix_tree.DEPTH), i)]
+            total += math.log10(chance(next((x for x in contexts if state(x)), ()), words[i]))
+        return total
+
+    scored = {r.id: r.score for r in suffix_tree.score_texts(spark.createDataFrame(rows, TEXT + ", held_out boolean"), "held_out").collect() if r.id >= 100}
+    assert scored[100] > scored[101] + 0.5
+    assert scored == pytest.approx({key: score(texts[key]) for key in scored})
+
+
 def test_responses_give_linked_records(spark, tmp_path):
     html = "<html lang=en><title>A &amp; B</title><script>x</script><p>One<br>two &#233;</p><!-- no --></html>"
     pages = spark.createDataFrame([(1, "http://a.test/", html), (2, None, None)], "page_id bigint, url string, html string")
