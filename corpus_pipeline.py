@@ -28,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that repeat an earlier one; those of which nothing is left go."""
     cleaned = line_dedup.remove_repeated_lines(docs)
-    left = cleaned.where((F.col("n_cut") == 0) | (F.trim("text") != ""))
+    left = cleaned.where((F.col("n_cut") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.when(F.col("n_cut") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, jaccard_join, language_mix, line_dedup, quality, secret_scan, suffix_tree, web_archive
 from quotaflow.llm.words import BETWEEN_SPACES, LETTERS_AND_DIGITS, words_of
 
@@ -99,7 +100,18 @@ def test_repeated_lines_go(spark):
     line, other = "The quick brown fox jumps over it", "Another line that is long enough here"
     rows = [(1, f"{line}\nshort\n{other}"), (2, f"{line}\nshort"), (3, f"{line.replace('fox', 'fix')}\n{other[:-1]}\nA line that no other one is like"), (4, None), (5, "")]
     cleaned = {r.doc_id: (r.text, r.n_cut) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, TEXT)).collect()}
-    assert cleaned == {1: (rows[0][1], 0), 2: ("short", 1), 3: ("A line that no other one is like", 2), 4: (None, 0), 5: ("", 0)}
+    assert cleaned == {1: (rows[0][1], 0), 2: ("", 2), 3: ("A line that no other one is like", 2), 4: (None, 0), 5: ("", 0)}
+
+
+def test_short_lines_go_only_if_they_repeat_exactly(spark):
+    rows = [(1, "All rights reserved.\n\nOne"), (2, "Two\n\nAll rights reserved."), (3, "All rights reserve.\n\nOne")]
+    cleaned = {r.doc_id: (r.text, r.n_cut) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, TEXT)).collect()}
+    assert cleaned == {1: (rows[0][1], 0), 2: ("Two\n", 1), 3: ("All rights reserve.\n", 1)}
+
+
+def test_copies_leave_no_short_or_blank_lines(spark):
+    docs = spark.createDataFrame([(1, "Short\n\nlines", 12), (2, "Short\n\nlines", 12)], TEXT + ", n_chars bigint")
+    assert [r.doc_id for r in corpus_pipeline.cut_repeated_lines(spark, docs, "").collect()] == [1]
 
 
 def test_secrets_are_found_by_form_and_by_entropy(spark):
