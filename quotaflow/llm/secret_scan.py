@@ -2,10 +2,10 @@
 
 Known forms are ``assign`` (a value given to a name such as password or
 token), ``access`` (access key ids) and ``hex`` (long runs of lower-case hex
-digits).  Beyond these, a window slides over every long unbroken string that
-holds a digit; where the Shannon entropy of the window reaches the limit of the
-string's character class, the string hides a random value, unless it matches an
-allowed form (identifiers, placeholders).  The window's counts are updated by
+digits).  Beyond these, a window slides over every long unbroken string; where
+the Shannon entropy of the window reaches the limit of the string's character
+class, the string hides a random value, unless it matches an allowed form
+(identifiers, placeholders).  The window's counts are updated by
 the character that enters and the one that leaves.
 
 Spans count characters from 0, end exclusive.  Null and empty texts have none.
@@ -24,8 +24,8 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 
 WINDOW = 20
-#: Bits a character that a window must reach, by the characters a string is made of.
-ENTROPY_LIMITS = {r"^[0-9]+$": 3.2, r"^[0-9a-fA-F]+$": 3.3, r"^[0-9A-Z]+$": 3.8, r"": 3.9}
+#: Bits a character that a window must reach, by the characters a string is made of; 99 % of random windows do.
+ENTROPY_LIMITS = {r"^[0-9]+$": 2.5, r"^[0-9a-fA-F]+$": 2.9, r"^[0-9A-Z]+$": 3.4, r"^[0-9a-z]+$": 3.4, r"^[a-zA-Z]+$": 3.55, r"": 3.6}
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example|placeholder|changeme|dummy")
 
 KINDS = ("assign", "access", "hex", "entropy")
@@ -79,7 +79,7 @@ def _random_part(candidate: Column, window: int) -> Column:
 
 def _entropy_spans(text: Column, allowed: tuple[str, ...], window: int) -> Column:
     def suspect(value: Column) -> Column:
-        held = value.rlike("[0-9]")
+        held = value.isNotNull()
         for pattern in allowed:
             held &= ~value.rlike(pattern)
         return held

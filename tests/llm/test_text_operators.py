@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import string
 from collections import Counter
 from functools import cache
 
@@ -126,6 +127,15 @@ def test_secrets_are_found_by_form_and_by_entropy(spark):
     assert [r.secrets for r in empty] == [[], []]
 
 
+@pytest.mark.parametrize("symbols", [string.digits, "0123456789ABCDEF", string.digits + string.ascii_uppercase, string.digits + string.ascii_lowercase, string.digits + string.ascii_letters, string.ascii_letters])
+def test_random_strings_of_each_class_are_found(spark, symbols):
+    # random strings made up for this test
+    draw = random.Random(9)
+    rows = [(i, "".join(draw.choices(symbols, k=20))) for i in range(5000)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, TEXT)).where(F.exists("secrets", lambda span: span["kind"] == secret_scan.KINDS.index("entropy")))
+    assert found.count() >= 4925
+
+
 def test_mixed_languages_get_shares(spark):
     one, two = "abad cadab bacca dabac".split(), "ozul uzolo luzzo zolu".split()
     rows = [(i, " ".join(random.Random(i).choices(words, k=60)), name) for i in range(40) for words, name in ((one, "aa"), (two, "oo"))]
