@@ -35,15 +35,17 @@ _FOLD[0x30:0x3A] = 0x20
 
 
 def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, trigram and count of every distinct trigram of letters in each text."""
+    """Text, trigram and count of every distinct trigram around a letter; a space stands before and after each text."""
     data, ends = text_bytes(texts)
-    folded = _FOLD[data]
-    key = (folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:]) if len(data) > 2 else np.zeros(0, np.uint32)
+    text = np.repeat(np.arange(len(texts)), np.diff(ends))
+    folded = np.full(len(data) + len(texts) + 1, 0x20, np.uint32)
+    folded[np.arange(len(data)) + text + 1] = _FOLD[data]
+    (at,) = np.nonzero(folded != 0x20)
+    key = folded[at - 1] << 16 | folded[at] << 8 | folded[at + 1]
     gram = (key * np.uint32(0x9E3779B1) >> np.uint32(17)).astype(np.int64)
-    text = np.repeat(np.arange(len(texts)), np.diff(ends))[: len(gram)]
-    inside = (np.arange(len(gram)) + 2 < ends[text + 1]) & (folded[1:-1] != 0x20 if len(data) > 2 else True)
+    text = text[_FOLD[data] != 0x20]
     # 32 bits sort faster, where they can hold text and trigram
-    keys = (text[inside] * GRAMS + gram[inside]).astype(np.uint32 if len(texts) < (1 << 32) // GRAMS else np.int64)
+    keys = (text * GRAMS + gram).astype(np.uint32 if len(texts) < (1 << 32) // GRAMS else np.int64)
     pairs, counts = np.unique(keys, return_counts=True)
     return (pairs // GRAMS).astype(np.int64), pairs % GRAMS, counts
 

@@ -140,8 +140,9 @@ def test_mixed_languages_get_shares(spark):
     one, two = "abad cadab bacca dabac".split(), "ozul uzolo luzzo zolu".split()
     rows = [(i, " ".join(random.Random(i).choices(words, k=60)), name) for i in range(40) for words, name in ((one, "aa"), (two, "oo"))]
     model = language_mix.fit_languages(spark.createDataFrame(rows, TEXT + ", lang string"))
-    texts = [(1, " ".join(one * 9)), (2, " ".join(one * 20 + two * 10)), (3, "12 ."), (4, None)]
+    texts = [(1, " ".join(one * 9)), (2, " ".join(one * 20 + two * 10)), (3, "12 ."), (4, None), (5, "C."), (6, "o")]
     found = {r.doc_id: [(x.language, round(x.share, 1)) for x in r.languages] for r in language_mix.infer_languages(spark.createDataFrame(texts, TEXT), model).collect()}
+    assert [share for _, share in found[5] + found[6]] == [1.0, 1.0]
     assert found[1] == [("aa", 1.0)] and found[3] == found[4] == []
     assert [name for name, _ in found[2]] == ["aa", "oo"] and 0.5 < found[2][0][1] < 0.8
 
