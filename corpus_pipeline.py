@@ -40,10 +40,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of benchmark items."""
+    """Documents without passages of benchmark items; a passage shorter than a whole window, as of a one-word item, is no evidence."""
     rows = _with_row(docs)
     index = decontamination.store_index(decontamination.build_index(rows, id_column="_row"))
     passages = decontamination.find_passages(index, read_table(spark, tables_dir, "benchmark"))
+    passages = passages.where(F.col("end") - F.col("start") >= decontamination.WINDOW_WORDS)
     return rows.join(passages.select(F.col("id").alias("_row")), "_row", "left_anti").drop("_row")
 
 

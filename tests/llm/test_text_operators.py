@@ -71,6 +71,13 @@ def test_passages_of_items_are_found(spark):
     assert counts == [(1, 16, 14, [7]), (2, 15, 10, [7]), (3, 50, 0, []), (4, 0, 0, []), (4, 0, 0, []), (5, 1, 1, [8])]
 
 
+def test_one_word_items_remove_no_documents(spark, tmp_path):
+    item = sentence(3, 14)
+    spark.createDataFrame([(1, item), (2, "Paris")], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, f"Start {item} end"), (2, "They went to Paris by train")], TEXT)
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [2]
+
+
 def test_similar_documents_link_through_others(spark):
     base = sentence(5, 300).split()
     chain = [" ".join(["new"] * k + base[k:]) for k in (0, 30, 60)]
