@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, jaccard_join, language_mix, line_dedup, quality, secret_scan, suffix_tree, web_archive
+from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, jaccard_join, language_mix, line_dedup, quality, quality_rules, secret_scan, suffix_tree, web_archive
+from quotaflow.llm.graph import staged
 from quotaflow.sources.tables import table_path
 
 #: Documents that score lower count as bad.
@@ -114,3 +115,13 @@ def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line, and how many were cut."""
     return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules measure in each document, the rules it breaks, and whether it is kept."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    documents = staged(quality_rules.measured(documents).drop("text"), "text-measures")
+    judged = quality_rules.judge(documents, quality_rules.learn_limits(documents))
+    measures = [F.col("measures")[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    base_failed = F.arrays_overlap("faults", F.lit(list(quality_rules.FIXED_RULES)))
+    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), (F.size("faults") == 0).alias("kept"), "faults")

@@ -1,6 +1,6 @@
 """Words of many texts at once, as 64-bit hashes in numpy arrays.
 
-Words are maximal runs of bytes of a chosen class; A to Z count as a to z.
+Words are maximal runs of bytes of a chosen class; A to Z count as a to z unless letter case matters.
 Every byte class used here treats all bytes from 0x80 on alike, so working on
 UTF-8 bytes gives the same words as working on characters.  Texts are never
 turned into Python strings, and memory beyond the batch itself stays at a few
@@ -21,11 +21,13 @@ import pyarrow.compute as pc
 
 STEP_BYTES = 1 << 20
 
-#: Byte classes: words between white space, and words of letters and digits.
+#: Byte classes: words between white space, words of letters and digits, and lines that aren't empty.
 BETWEEN_SPACES = np.ones(256, bool)
 BETWEEN_SPACES[[0x20, *range(0x09, 0x0E)]] = False
 LETTERS_AND_DIGITS = np.zeros(256, bool)
 LETTERS_AND_DIGITS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+BETWEEN_LINE_FEEDS = np.ones(256, bool)
+BETWEEN_LINE_FEEDS[0x0A] = False
 
 
 class Words(NamedTuple):
@@ -50,10 +52,10 @@ def _weights(size: int) -> np.ndarray:
 
 
 @cache
-def _byte_values(word_bytes: bytes) -> np.ndarray:
+def _byte_values(word_bytes: bytes, fold_case: bool) -> np.ndarray:
     is_word = np.frombuffer(word_bytes, bool)
     folded = np.arange(256, dtype=np.uint64)
-    folded[0x41:0x5B] += np.uint64(0x20)
+    folded[0x41:0x5B] += np.uint64(0x20 * fold_case)
     return np.where(is_word, mix(folded + np.uint64(1000)), np.uint64(0))
 
 
@@ -65,7 +67,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Words:
+def words_of(texts: pa.Array, word_bytes: np.ndarray, fold_case: bool = True) -> Words:
     """The hashed words of each text, in order."""
     data, ends = text_bytes(texts)
     first = word_bytes[data]
@@ -75,7 +77,7 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     first[heads] = word_bytes[data[heads]]
     starts = np.flatnonzero(first)
     hashes = np.empty(len(starts), np.uint64)
-    values = _byte_values(word_bytes.tobytes())
+    values = _byte_values(word_bytes.tobytes(), fold_case)
     low = 0
     while low < len(starts):
         high = max(low + 1, int(np.searchsorted(starts, starts[low] + STEP_BYTES)))
