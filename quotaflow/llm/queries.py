@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, jaccard_join, language_mix, line_dedup, quality, quality_rules, secret_scan, suffix_tree, web_archive
+from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, jaccard_join, language_mix, line_dedup, periodic_runs, quality, quality_rules, secret_scan, suffix_tree, web_archive
 from quotaflow.llm.graph import staged
 from quotaflow.sources.tables import table_path
 
@@ -125,3 +125,19 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     measures = [F.col("measures")[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     base_failed = F.arrays_overlap("faults", F.lit(list(quality_rules.FIXED_RULES)))
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), (F.size("faults") == 0).alias("kept"), "faults")
+
+
+def describe_repeats(documents: DataFrame) -> DataFrame:
+    """For each document, its longest periodic run of words, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text")).select("doc_id", "repeats.*")
+    ranked = F.transform("runs", lambda run: F.struct(run["length"].alias("length"), -run["start"], -run["period"], run["start"].alias("start"), run["period"].alias("period")))
+    found = found.withColumn("longest", F.array_max(ranked))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *(run[name].cast("string") for name in ("start", "length", "period"))), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *(F.col("longest")[name].alias(name) for name in ("start", "length", "period")),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
