@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, jaccard_join, language_mix, line_dedup, periodic_runs, quality, quality_rules, secret_scan, suffix_tree, web_archive
+from quotaflow.llm import byte_bpe, decontamination, embedding_dedup, hard_negatives, jaccard_join, language_mix, line_dedup, periodic_runs, quality, quality_rules, secret_scan, suffix_tree, web_archive
 from quotaflow.llm.graph import staged
 from quotaflow.sources.tables import table_path
 
@@ -141,3 +141,9 @@ def describe_repeats(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def mine_embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its positives."""
+    found = hard_negatives.mine_hard_negatives(embeddings, anchor=F.col("vec_id") % 100 == 0)
+    return found.select(*(F.col(name).alias(f"{name}_id") for name in ("anchor", "positive")), "rank", F.col("negative").alias("negative_id"), "positive_score", "negative_score")
