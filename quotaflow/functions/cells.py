@@ -1,7 +1,8 @@
 """Expressions over workbook cells.
 
 A workbook row is an array of ``struct<text string, kind string>`` cells,
-where kind is number, text, date, bool or empty (empty cells have null text).
+where kind is number, text, date, bool, empty (empty cells have null text) or
+unreadable (a cell that made no sense; its raw text).
 Keeping the kind matters: the amount fallbacks accept only true numeric cells.
 """
 

@@ -17,6 +17,7 @@ from quotaflow.operators import attribution, audits, hierarchy, ingest, repair,
 from quotaflow.session import run_dir
 from quotaflow.sources import files, store as st
 from quotaflow.sources.tables import Tables, table_path
+from quotaflow.sources.versions import VersionedTable
 
 SALES_COLUMNS = (
     "id", "period_year", "period_month", "bill_date", "distributor_code", "stockist_code", "stockist_name", "hq_code",
@@ -31,7 +32,6 @@ MAPPING_COLUMNS = ("id", *repair.MAPPING_COLUMNS)
 CLOSE_PERIOD = (2026, 1)
 UPLOAD_STAMP = dt.datetime(2027, 1, 10, 10, 0, 0, tzinfo=dt.timezone.utc)
 UPLOADER = "EM00000002"
-DELETE_ANCHOR_PERIOD = (2025, 1)
 
 
 def sales_batch(workbooks: DataFrame, period: tuple[int, int], uploaded_at: dt.datetime, uploaded_by: str) -> DataFrame:
@@ -51,12 +51,16 @@ def sales_batch(workbooks: DataFrame, period: tuple[int, int], uploaded_at: dt.d
     return rows.select(*[typed[c].alias(c) for c in SALES_COLUMNS if c != "id"])
 
 
-def _sales_path(store: str) -> str:
-    return table_path(store, "billing_lines")
+def _sales(spark: SparkSession, store: str) -> VersionedTable:
+    return VersionedTable(spark, table_path(store, "billing_lines"), st.SALES_PARTITIONS)
 
 
 def _stored_sales(spark: SparkSession, store: str) -> DataFrame:
-    return st.read_stored(spark, store, "billing_lines", SALES_COLUMNS)
+    return _sales(spark, store).read().select(*SALES_COLUMNS)
+
+
+def _mapping(spark: SparkSession, store: str) -> VersionedTable:
+    return VersionedTable(spark, table_path(store, "stockist_mapping"))
 
 
 def append_sales_batch(
@@ -66,9 +70,7 @@ def append_sales_batch(
     """Append one ingested upload to the stored sales lines; a repeated load is added again."""
     current = _stored_sales(spark, store)
     batch = sales_batch(Tables(spark, workbooks_base).sheet_rows, period, uploaded_at, uploaded_by)
-    with st.Staging(spark) as stage:
-        staged = stage(repair.with_new_ids(current, batch, SALES_COLUMNS[1:]), "sales_batch")
-        st.append_rows(staged, _sales_path(store), st.SALES_PARTITIONS)
+    _sales(spark, store).append(repair.with_new_ids(current, batch, SALES_COLUMNS[1:]))
     return _stored_sales(spark, store)
 
 
@@ -79,37 +81,36 @@ def replace_sales_period(
     """Replace one fiscal period of stored sales with a new upload; other periods' files stay untouched."""
     current = _stored_sales(spark, store)
     batch = sales_batch(Tables(spark, workbooks_base).sheet_rows, period, uploaded_at, uploaded_by)
-    with st.Staging(spark) as stage:
-        staged = stage(repair.with_new_ids(current, batch, SALES_COLUMNS[1:]), "sales_period")
-        st.replace_partitions(spark, staged, _sales_path(store), st.SALES_PARTITIONS, [period])
+    _sales(spark, store).replace(repair.with_new_ids(current, batch, SALES_COLUMNS[1:]), [period])
     return _stored_sales(spark, store)
 
 
-def delete_upload_batch(spark: SparkSession, store: str, group: str | None = None) -> DataFrame:
-    """Remove every stored line stamped within one upload minute, across periods and uploaders.
+def earliest_upload(sales: DataFrame, period: tuple[int, int]) -> str | None:
+    """The upload minute in which the first stored lines of a period came."""
+    first = sales.where((F.col("period_year") == F.lit(period[0])) & (F.col("period_month") == F.lit(period[1])))
+    return first.agg(upload_minute(F.min("uploaded_at"))).first()[0]
+
 
-    Without ``group``, the minute of the earliest upload of fiscal April 2025.
-    Only the periods holding lines of that minute are rewritten; a period
-    left empty is dropped from disk.
+def delete_upload_batch(spark: SparkSession, store: str, group: str, period: tuple[int, int] | None = None) -> DataFrame:
+    """Remove the stored lines stamped within one upload minute, such as '2026-05-01 10:00' (UTC).
+
+    Without ``period`` these go from all periods, and of all uploaders.  The
+    list of uploads has one entry for each minute and period; pass its period
+    to remove that entry alone.  A repeated call removes nothing more.
+    Only the periods holding such lines are rewritten; one left empty is
+    dropped from disk.
     """
     current = _stored_sales(spark, store)
-    if group is None:
-        first = current.where(
-            (F.col("period_year") == F.lit(DELETE_ANCHOR_PERIOD[0]))
-            & (F.col("period_month") == F.lit(DELETE_ANCHOR_PERIOD[1]))
-        ).agg(F.min("uploaded_at").alias("t"))
-        group = first.select(upload_minute("t")).first()[0]
-    if group is None:
-        return current
     start = F.from_utc_timestamp(F.to_timestamp(F.lit(group), "yyyy-MM-dd HH:mm"), F.current_timezone())
     in_group = F.col("uploaded_at").isNotNull() & (F.col("uploaded_at") >= start) & (F.col("uploaded_at") < start + F.expr("interval 1 minute"))
+    if period:
+        in_group &= (F.col("period_year") == F.lit(period[0])) & (F.col("period_month") == F.lit(period[1]))
     touched = [tuple(r) for r in current.where(in_group).select(*st.SALES_PARTITIONS).distinct().collect()]
     if not touched:
         return current
     touched_df = spark.createDataFrame(touched, "period_year int, period_month int")
-    with st.Staging(spark) as stage:
-        kept = stage(current.join(touched_df, list(st.SALES_PARTITIONS), "left_semi").where(~in_group), "kept_sales")
-        st.replace_partitions(spark, kept, _sales_path(store), st.SALES_PARTITIONS, touched)
+    kept = current.join(touched_df, list(st.SALES_PARTITIONS), "left_semi").where(~in_group)
+    _sales(spark, store).replace(kept, touched)
     return _stored_sales(spark, store)
 
 
@@ -123,15 +124,15 @@ def close_period(
     repeats the steps without double counting.
     """
     replace_sales_period(spark, workbooks_base, store, period, uploaded_at, uploaded_by)
-    t = Tables(spark, store)
+    mapping = _mapping(spark, store).read()
     in_period = (F.col("period_year") == F.lit(period[0])) & (F.col("period_month") == F.lit(period[1]))
     sales = _stored_sales(spark, store).where(in_period)
-    closure = hierarchy.hierarchy_closure(t.employees)
+    closure = hierarchy.hierarchy_closure(st.read_stored(spark, store, "employees"))
     team_path = table_path(store, "team_sales")
     with st.Staging(spark) as stage:
-        attributed = stage(attribution.attribute_sales(sales, t.stockist_mapping), "attributed")
+        attributed = stage(attribution.attribute_sales(sales, mapping), "attributed")
         st.replace_partitions(spark, attributed, table_path(store, "sales_attributed"), st.SALES_PARTITIONS, [period])
-        team = stage(rollups.team_sales_by_month(sales, t.stockist_mapping, closure), "team_sales")
+        team = stage(rollups.team_sales_by_month(sales, mapping, closure), "team_sales")
         st.replace_partitions(spark, team, team_path, st.SALES_PARTITIONS, [period])
         schema = team.schema
     if not st.table_exists(spark, team_path):
@@ -142,8 +143,8 @@ def close_period(
 def refresh_targets(spark: SparkSession, sheet_base: str, store: str, fiscal_year: int = 2026) -> DataFrame:
     """Replace one fiscal year of stored targets with a rebuilt allocation; other years keep their files."""
     t = Tables(spark, sheet_base)
-    path = table_path(store, "targets")
-    current = st.read_stored(spark, store, "targets", TARGET_COLUMNS)
+    stored = VersionedTable(spark, table_path(store, "targets"), st.TARGET_PARTITIONS)
+    current = stored.read().select(*TARGET_COLUMNS)
     rebuilt = targets.allocate_targets(t.target_sheet, t.employees, fiscal_year).select(
         *[c for c in targets.ALLOCATION_COLUMNS]
     )
@@ -156,11 +157,8 @@ def refresh_targets(spark: SparkSession, sheet_base: str, store: str, fiscal_yea
         F.round("unit_target_per_be", 15).cast("decimal(29,15)").alias("unit_target_per_be"),
     )
     year_parts = [(fiscal_year if m <= 9 else fiscal_year + 1, m) for m in range(1, 13)]
-    stored_parts = {tuple(r) for r in current.select(*st.TARGET_PARTITIONS).distinct().collect()}
-    with st.Staging(spark) as stage:
-        staged = stage(repair.with_new_ids(current, typed, TARGET_COLUMNS[1:]), "targets_year")
-        st.replace_partitions(spark, staged, path, st.TARGET_PARTITIONS, [p for p in year_parts if p in stored_parts])
-    return st.read_stored(spark, store, "targets", TARGET_COLUMNS)
+    stored.replace(repair.with_new_ids(current, typed, TARGET_COLUMNS[1:]), year_parts)
+    return stored.read().select(*TARGET_COLUMNS)
 
 
 def _proposals(t: Tables) -> DataFrame:
@@ -170,12 +168,10 @@ def _proposals(t: Tables) -> DataFrame:
 def append_mappings(spark: SparkSession, base: str, store: str) -> DataFrame:
     """Append the resolved mapping proposals to the stored mapping, without any duplicate check."""
     t = Tables(spark, base)
-    current = st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
+    stored = _mapping(spark, store)
     new = _proposals(t).where(F.col("resolution") != F.lit("unresolved")).select(*repair.MAPPING_COLUMNS)
-    with st.Staging(spark) as stage:
-        staged = stage(repair.with_new_ids(current, new, repair.MAPPING_COLUMNS), "new_mappings")
-        st.append_rows(staged, table_path(store, "stockist_mapping"))
-    return st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
+    stored.append(repair.with_new_ids(stored.read(), new, repair.MAPPING_COLUMNS))
+    return stored.read().select(*MAPPING_COLUMNS)
 
 
 def apply_mapping_updates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -197,17 +193,16 @@ def repair_stockist_mappings(spark: SparkSession, base: str, store: str, out_dir
     with st.Staging(spark) as stage:
         proposals = stage(_proposals(t), "proposals")
         files.write_json_report(proposals, f"{out_dir}/proposals")
-        before = st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
+        stored = _mapping(spark, store)
+        before = stored.read()
         gap_before = stage(
             audits.mapping_gap(t.billing_lines, before).select(
                 "period_year", "period_month", "total_amount", F.col("gap_amount").alias("gap_before")),
             "gap_before",
         )
         new = proposals.where(F.col("resolution") != F.lit("unresolved")).select(*repair.MAPPING_COLUMNS)
-        staged = stage(repair.with_new_ids(before, new, repair.MAPPING_COLUMNS), "new_mappings")
-        st.append_rows(staged, table_path(store, "stockist_mapping"))
-        after = st.read_stored(spark, store, "stockist_mapping", MAPPING_COLUMNS)
-        gap_after = audits.mapping_gap(t.billing_lines, after).select(
+        stored.append(repair.with_new_ids(before, new, repair.MAPPING_COLUMNS))
+        gap_after = audits.mapping_gap(t.billing_lines, stored.read()).select(
             F.col("period_year").alias("_y"), F.col("period_month").alias("_m"), F.col("gap_amount").alias("gap_after"))
         report = gap_before.join(
             gap_after,

@@ -4,9 +4,9 @@ A store is a folder holding one dataset per table, ``<store>/<table>.parquet``,
 laid out like the input tables.  Facts are partitioned by period so that a
 period reload or a batch delete rewrites only the partitions it touches:
 
-* appends use Spark's commit protocol: task files stay hidden under
-  ``_temporary`` until the job commits; a stop during the commit itself can
-  leave part of the files visible;
+* tables that users change (sales lines, targets, mappings) go through
+  ``versions.VersionedTable``, which publishes each change as a whole;
+* reports that can be made again are written directly;
 * reloads use dynamic partition overwrite (only partitions present in the
   new rows are replaced);
 * a partition left without rows is overwritten with no rows through a
@@ -43,11 +43,6 @@ def write_table(df: DataFrame, path: str, partition_cols: tuple[str, ...] = (),
     writer.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()) -> None:
-    """Add rows as new files; existing files are never touched."""
-    write_table(df, path, partition_cols, mode="append")
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
     """Replace exactly the partitions that ``df`` has rows for."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
@@ -94,6 +89,11 @@ class Staging:
         self.made.clear()
 
 
+def _literal(value: int | str | None) -> str:
+    """A partition value in SQL; texts are ids without quotes."""
+    return "NULL" if value is None else f"'{value}'" if isinstance(value, str) else str(int(value))
+
+
 def clear_partitions(
     spark: SparkSession, path: str, schema: StructType, partition_cols: tuple[str, ...], partitions: list[tuple]
 ) -> None:
@@ -108,10 +108,10 @@ def clear_partitions(
         f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{path}'"
     )
     try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
         for values in partitions:
-            spec = ", ".join(f"{c} = {int(v)}" for c, v in zip(partition_cols, values))
+            spec = ", ".join(f"{c} = {_literal(v)}" for c, v in zip(partition_cols, values))
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,13 +1,20 @@
 """Scanning spreadsheet workbooks (.xlsx) into the cell grid.
 
 ``scan_workbooks`` lists the files with Spark's ``binaryFile`` source and
-parses each one on an executor (``mapInPandas``): a workbook is a zip of XML
-parts and is not splittable, so one file is one unit of work, and no content
-passes through the driver.  Each sheet row becomes
-``(file, file_seq, sheet, row_no, cells)`` with every cell's cached text and
-kind (number, text, date, bool or empty); gaps between cells are filled with
-empty cells.  A file that cannot be read yields one row with null sheet and
-null cells, so later steps can report it.
+parses each one on an executor: a workbook is a zip of XML parts and is not
+splittable, so one file is one unit of work, and no content passes through
+the driver.  Rows leave the parser in small batches, so a worker holds one
+compressed file and its shared strings, whatever the number of rows.
+
+Each sheet row with content becomes ``(file, file_seq, sheet, row_no, cells)``.
+The cells reach from the first column to the last one with content, each with
+its text and kind (number, text, date, bool or empty); gaps are empty cells.
+
+A file that cannot be read, in whole or in part, yields a single row with row
+number 0, null sheet and null cells: files are read through once before any row
+leaves, so that no part of a damaged upload is taken for all of it.  A single
+cell that makes no sense, such as an impossible date, keeps its raw text and has
+the kind ``unreadable``.  ``unreadable_parts`` lists both.
 """
 
 from __future__ import annotations
@@ -17,13 +24,17 @@ import io
 import re
 import zipfile
 import zlib
+from collections.abc import Callable, Iterator
+from itertools import accumulate, islice
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from quotaflow.sources.store import stage
+
+ROWS_AT_ONCE = 1000
 GRID_SCHEMA = "file string, file_seq int, sheet string, row_no int, cells array<struct<text:string,kind:string>>"
 
 NS = {
@@ -44,11 +55,32 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
+def _elements(book: zipfile.ZipFile, part: str, inside: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The ``tag`` elements of a part as they are read; each is dropped from its parent ``inside`` afterwards."""
+    parent = None
+    with book.open(part) as stream:
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start" and element.tag == _tag(inside):
+                parent = element
+            elif event == "end" and element.tag == _tag(tag):
+                yield element
+                if parent is not None:
+                    parent.clear()
+
+
+def _tag(name: str) -> str:
+    return f"{{{NS['m']}}}{name}"
+
+
+def _text(item: ElementTree.Element) -> str:
+    """The text of a string item or its formatted pieces, without reading aids."""
+    return "".join(piece.text or "" for piece in [*item.findall("m:t", NS), *item.findall("m:r/m:t", NS)])
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
         return []
-    root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in root.findall("m:si", NS)]
+    return [_text(item) for item in _elements(book, "xl/sharedStrings.xml", "sst", "si")]
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
@@ -78,11 +110,18 @@ def _sheet_part(zf: zipfile.ZipFile, sheet: str | None) -> tuple[str, str]:
     return chosen.get("name"), target if target.startswith("xl/") else f"xl/{target}"
 
 
-def _cell(c, strings: list[str], date_styles: set[int]) -> tuple[str | None, str]:
+def _date_text(serial: str) -> str:
+    """A stored day number, with the time of day as its fraction, to the second."""
+    stamp = EXCEL_EPOCH + dt.timedelta(seconds=round(float(serial) * 86400))
+    return stamp.date().isoformat() if stamp.time() == dt.time() else stamp.isoformat(sep=" ")
+
+
+def _cell(c: ElementTree.Element, strings: list[str], date_styles: set[int]) -> tuple[str | None, str]:
     kind = c.get("t", "n")
     v = c.find("m:v", NS)
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t")), "text"
+        item = c.find("m:is", NS)
+        return ("" if item is None else _text(item)), "text"
     if v is None or v.text is None:
         return None, "empty"
     if kind == "s":
@@ -91,49 +130,83 @@ def _cell(c, strings: list[str], date_styles: set[int]) -> tuple[str | None, str
         return ("TRUE" if v.text == "1" else "FALSE"), "bool"
     if kind in ("str", "e"):
         return v.text, "text"
-    if int(c.get("s", "0")) in date_styles:
-        stamp = EXCEL_EPOCH + dt.timedelta(days=float(v.text))
-        text = stamp.date().isoformat() if stamp.time() == dt.time() else stamp.isoformat(sep=" ")
-        return text, "date"
+    try:
+        if int(c.get("s", "0")) in date_styles:
+            return _date_text(v.text), "date"
+        float(v.text)
+    except (ValueError, OverflowError):
+        return v.text, "unreadable"
     return v.text, "number"
 
 
-def read_workbook(content: bytes, sheet: str | None = None) -> tuple[str, list[tuple[int, list[dict]]]]:
-    """(sheet name, [(row_no, cells)]) of one workbook's active or named sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings, dates = _shared_strings(zf), _date_styles(zf)
-        name, part = _sheet_part(zf, sheet)
-        root = ElementTree.fromstring(zf.read(part))
-    rows = []
-    for row in root.findall("m:sheetData/m:row", NS):
+def sheet_rows(book: zipfile.ZipFile, part: str, strings: list[str], date_styles: set[int]) -> Iterator[tuple[int, list[dict]]]:
+    """(row_no, cells) of each row with content; a row without a number follows the one before."""
+    row_no = 0
+    for row in _elements(book, part, "sheetData", "row"):
+        row_no = int(row.get("r", row_no + 1))
         cells: list[dict] = []
+        length = 0
         for c in row.findall("m:c", NS):
-            idx = _col_index(c.get("r")) if c.get("r") else len(cells)
-            cells.extend({"text": None, "kind": "empty"} for _ in range(idx - len(cells)))
-            text, kind = _cell(c, strings, dates)
-            cells.append({"text": text, "kind": kind})
-        rows.append((int(row.get("r")), cells))
-    return name, rows
-
-
-def _parse_files(sheet: str | None):
-    def parse(batches):
-        for pdf in batches:
-            out = []
-            for path, seq, content in zip(pdf["path"], pdf["file_seq"], pdf["content"]):
-                try:
-                    name, rows = read_workbook(bytes(content), sheet)
-                    out.extend((path, int(seq), name, row_no, cells) for row_no, cells in rows)
-                except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, StopIteration, ValueError, AttributeError, zlib.error):
-                    out.append((path, int(seq), None, 0, None))
-            yield pd.DataFrame(out, columns=["file", "file_seq", "sheet", "row_no", "cells"])
+            index = _col_index(c.get("r")) if c.get("r") else len(cells)
+            cells.extend({"text": None, "kind": "empty"} for _ in range(index - len(cells)))
+            text, kind = _cell(c, strings, date_styles)
+            cells.append({"text": text, "kind": kind} if text else {"text": None, "kind": "empty"})
+            length = len(cells) if text else length
+        if length:
+            yield row_no, cells[:length]
+
+
+def _scan(path: str, content: bytes, sheet: str | None) -> Iterator[tuple]:
+    """The rows (file, sheet, row_no, cells) of a workbook's active or named sheet, or one row that reports the file."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as book:
+            strings, dates = _shared_strings(book), _date_styles(book)
+            name, part = _sheet_part(book, sheet)
+            for _ in sheet_rows(book, part, strings, dates):
+                pass
+            for row_no, cells in sheet_rows(book, part, strings, dates):
+                yield path, name, row_no, cells
+    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, StopIteration, ValueError, TypeError, AttributeError, NotImplementedError, RuntimeError, EOFError, zlib.error):
+        yield path, None, 0, None
+
+
+def _parse_files(sheet: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for files in batches:
+            for path, seq, content in zip(files["path"], files["file_seq"], files["content"], strict=True):
+                rows = _scan(path, bytes(content), sheet)
+                while some := list(islice(rows, ROWS_AT_ONCE)):
+                    batch = pd.DataFrame(some, columns=["file", "sheet", "row_no", "cells"])
+                    batch.insert(1, "file_seq", int(seq))
+                    yield batch
 
     return parse
 
 
+def _numbered(paths: DataFrame) -> DataFrame:
+    """Paths numbered from 0 in their order.
+
+    The paths are sorted in ranges, and each range counts from the sizes of
+    those before it: only these sizes are ever in one place.
+    """
+    number = F.monotonically_increasing_id()
+    ranges = paths.repartitionByRange("path").sortWithinPartitions("path").select("path", F.shiftright(number, 33).alias("range"), number.bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
+    ranges = stage(ranges, "workbook_paths")
+    sizes = dict(sorted(tuple(row) for row in ranges.groupBy("range").count().collect()))
+    starts = list(zip(sizes, accumulate(sizes.values(), initial=0)))
+    starts = paths.sparkSession.createDataFrame(starts, "range long, start long")
+    return ranges.join(starts, "range").select("path", (F.col("start") + F.col("place")).cast("int").alias("file_seq"))
+
+
 def scan_workbooks(spark: SparkSession, paths: str | list[str], sheet: str | None = None, glob: str = "*.xlsx") -> DataFrame:
     """The cell grid of every workbook under ``paths``; ``file_seq`` numbers files in path order."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(paths)
-    seq = files.select("path").withColumn("file_seq", (F.row_number().over(Window.orderBy("path")) - 1).cast("int"))
-    with_seq = files.select("path", "content").join(seq, "path")
-    return with_seq.select("path", "file_seq", "content").mapInPandas(_parse_files(sheet), GRID_SCHEMA)
+    numbered = files.select("path", "content").join(_numbered(files.select("path")), "path")
+    return numbered.select("path", "file_seq", "content").mapInPandas(_parse_files(sheet), GRID_SCHEMA)
+
+
+def unreadable_parts(grid: DataFrame) -> DataFrame:
+    """What a scan could not read: (file, file_seq, row_no, column, text), with null column and text for a whole file."""
+    whole = grid.where("cells is null").select("file", "file_seq", "row_no", F.lit(None).cast("int").alias("column"), F.lit(None).cast("string").alias("text"))
+    cells = grid.select("file", "file_seq", "row_no", F.posexplode("cells").alias("at", "cell")).where("cell.kind = 'unreadable'")
+    return whole.unionByName(cells.select("file", "file_seq", "row_no", (F.col("at") + 1).alias("column"), "cell.text"))

@@ -111,5 +111,14 @@ def test_delete_upload_minute(spark):
     store = tempfile.mkdtemp(prefix="quotaflow-store-")
     path = table_path(store, "billing_lines")
     st.write_table(spark.createDataFrame(rows, SALES_SCHEMA), path, st.SALES_PARTITIONS)
-    assert storage.delete_upload_batch(spark, store).select("id").collect() == [(3,)]
+    assert storage.delete_upload_batch(spark, store, "2025-05-01 10:00").select("id").collect() == [(3,)]
     assert sorted(os.listdir(os.path.join(path, "period_year=2025"))) == ["period_month=1"]
+    assert storage.delete_upload_batch(spark, store, "2025-05-01 10:00").select("id").collect() == [(3,)]
+
+
+def test_delete_upload_minute_of_one_period(spark):
+    stamp = dt.datetime(2025, 5, 1, 10, 0, 5)
+    rows = [(i, 2025, i, None, "D1", "C1", "S", "H1", "N", None, None, None, None, None, None, Decimal(1), Decimal(10), stamp, "EM1") for i in (1, 2)]
+    store = tempfile.mkdtemp(prefix="quotaflow-store-")
+    st.write_table(spark.createDataFrame(rows, SALES_SCHEMA), table_path(store, "billing_lines"), st.SALES_PARTITIONS)
+    assert storage.delete_upload_batch(spark, store, "2025-05-01 10:00", (2025, 1)).select("id").collect() == [(2,)]

@@ -5,7 +5,10 @@ import os
 import tempfile
 import zipfile
 
+import pandas as pd
+
 from quotaflow.operators import ingest
+from quotaflow.sources import workbooks
 from quotaflow.sources.workbooks import scan_workbooks
 
 M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -69,3 +72,47 @@ def test_a_missing_shared_string_is_reported(spark):
     # deliberately corrupted for this test: the cell names a string that the workbook lacks
     write_xlsx(os.path.join(folder, "a.xlsx"), [(1, [("A", ' t="s"', "<v>7</v>")])], ["only one"])
     assert [(r.file_seq, r.sheet, r.cells) for r in scan_workbooks(spark, folder).collect()] == [(0, None, None)]
+
+
+def scanned(spark, folder):
+    return {(os.path.basename(r.file), r.row_no): None if r.cells is None else [tuple(c) for c in r.cells] for r in scan_workbooks(spark, folder).collect()}
+
+
+def test_a_cell_that_makes_no_sense_is_reported_and_the_rest_kept(spark):
+    folder = tempfile.mkdtemp(prefix="quotaflow-xlsx-")
+    # deliberately corrupted for this test: day numbers beyond any calendar, a number that is none
+    rows = [(2, [("A", ' s="1"', "<v>1e300</v>"), ("B", "", "<v>5</v>")]), (3, [("A", ' s="1"', "<v>nan</v>"), ("B", "", "<v>5,0</v>")]), (4, [("A", ' s="1"', "<v>46115.4375</v>"), ("C", "", "")])]
+    write_xlsx(os.path.join(folder, "a.xlsx"), rows, [])
+    assert scanned(spark, folder) == {
+        ("a.xlsx", 2): [("1e300", "unreadable"), ("5", "number")],
+        ("a.xlsx", 3): [("nan", "unreadable"), ("5,0", "unreadable")],
+        ("a.xlsx", 4): [("2026-04-03 10:30:00", "date")],
+    }
+    faults = workbooks.unreadable_parts(scan_workbooks(spark, folder)).collect()
+    assert sorted((r.row_no, r.column, r.text) for r in faults) == [(2, 1, "1e300"), (3, 1, "nan"), (3, 2, "5,0")]
+
+
+def test_a_file_damaged_behind_its_first_rows_gives_none_of_them(spark):
+    folder = tempfile.mkdtemp(prefix="quotaflow-xlsx-")
+    # deliberately corrupted for this test: the last row is cut off within a tag
+    write_xlsx(os.path.join(folder, "a.xlsx"), [(i, [("A", "", f"<v>{i}</v>")]) for i in range(1, 3000)] + [(3000, [("A", "", "<v")])], [])
+    write_xlsx(os.path.join(folder, "b.xlsx"), [(1, [("A", "", "<v>1</v>")])], [])
+    assert scanned(spark, folder) == {("a.xlsx", 0): None, ("b.xlsx", 1): [("1", "number")]}
+    assert [(r.file_seq, r.row_no, r.column) for r in workbooks.unreadable_parts(scan_workbooks(spark, folder)).collect()] == [(0, 0, None)]
+
+
+def test_rows_leave_in_small_batches():
+    path = os.path.join(tempfile.mkdtemp(prefix="quotaflow-xlsx-"), "a.xlsx")
+    write_xlsx(path, [(i, [("B", "", f"<v>{i}</v>")]) for i in range(1, 2501)], [])
+    with open(path, "rb") as file:
+        files = pd.DataFrame({"path": [path], "file_seq": [7], "content": [file.read()]})
+    batches = list(workbooks._parse_files(None)(iter([files])))
+    assert [len(batch) for batch in batches] == [1000, 1000, 500]
+    assert pd.concat(batches)["row_no"].tolist() == list(range(1, 2501))
+
+
+def test_files_are_numbered_in_path_order(spark):
+    paths = [f"/in/{i * 7919 % 500:03d}.xlsx" for i in range(500)]
+    numbered = workbooks._numbered(spark.createDataFrame([(path,) for path in paths], "path string").repartition(5)).collect()
+    assert [r.path for r in sorted(numbered, key=lambda r: r.file_seq)] == sorted(paths)
+    assert sorted(r.file_seq for r in numbered) == list(range(500))
