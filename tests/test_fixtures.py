@@ -181,6 +181,31 @@ def test_target_rollups_and_checks(spark):
     assert team["A1"] == pytest.approx(14) and team["R1"] == pytest.approx(23) and team["V1"] == pytest.approx(23)
     uniq = target_reports.unique_hq_target_total(stored, 2026, 1).first()
     assert float(uniq.total_lakhs) == pytest.approx(53)
+    by_code = target_reports.unique_hq_target_total(stored, 2026, 1, ("hq_code",)).first()
+    assert (by_code.hq_names, float(by_code.total_lakhs)) == (3, pytest.approx(12 + 9 + 2))
+    true_total = target_reports.unique_hq_target_total(stored, 2026, 1, ("hq_code", "product_code")).first()
+    assert (true_total.hq_names, float(true_total.total_lakhs)) == (4, pytest.approx(6 + 12 + 9 + 2))
     assert [r.emp_id for r in target_reports.orphan_targets(stored, emps, 2026, 1).collect()] == ["Z9"]
     members = hierarchy.downline(emps, "V1")
     assert [r.emp_id for r in target_reports.targets_outside_downline(stored, members, 2026, 1).collect()] == ["Z9"]
+
+
+def test_derived_hierarchy(spark):
+    """Each source, and each way in which two of them can disagree."""
+    sheet = spark.createDataFrame([
+        ("B1", "B2", None, "A2"), ("B1", None, None, "A1"), ("B1", " ", "", "A1"),  # A1 on more rows
+        (None, "B2", "VACANT", "A1"),  # a tie with A2: the smaller id
+        (" B3 ", " vacant ", None, " A2 "),  # spaces
+        ("A1", None, None, "R9"),  # the sheet, against two mapping rows
+        ("B4", None, None, "B4"), ("B5", None, None, ""), ("B5", None, None, None),  # nobody else named
+    ], "emp_id_1 string, emp_id_2 string, emp_id_3 string, manager_emp_id string")
+    mapping = spark.createDataFrame([
+        ("A1", "R1", "Z1"), ("A1", "R1", "Z1"), ("A2", "R1", "Z2"), ("A2", " R2", None), ("A2", "R2 ", ""), ("", "R2", "R2"), (None, None, "Z1"),
+    ], "asm_emp_id string, rsm_emp_id string, zm_emp_id string")
+    staff = spark.createDataFrame([(i,) for i in ("TOP", "B1", "B4", "B5", "A1", "R2", "Z1", "Z1 ", "NEW")], "emp_id string")
+    edges = {r.emp_id: (r.manager_emp_id, r.source, r.rows) for r in hierarchy.derive_hierarchy(sheet, mapping, staff, "TOP").collect()}
+    assert edges == {
+        "B1": ("A1", "target_sheet", 2), "B2": ("A1", "target_sheet", 1), "B3": ("A2", "target_sheet", 1), "A1": ("R9", "target_sheet", 1),
+        "A2": ("R2", "stockist_mapping", 2), "R1": ("Z1", "stockist_mapping", 2),
+        **{i: ("TOP", "top", 0) for i in ("B4", "B5", "R2", "Z1", "NEW")},
+    }
