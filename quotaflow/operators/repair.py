@@ -107,8 +107,7 @@ def hq_assignment_patterns(missing: DataFrame, master: DataFrame, k: int = 5) ->
         .groupBy("hq_code", *PATTERN_COLUMNS).agg(F.count(F.lit(1)).alias("rows_with_pattern"))
     )
     order = [F.col(c).asc_nulls_first() for c in PATTERN_COLUMNS]
-    keyed = pats.withColumn("_pattern", F.xxhash64(*PATTERN_COLUMNS))
-    return top_k(keyed, ("hq_code",), order, k, "_pattern").select(
+    return top_k(pats, ("hq_code",), order, k).select(
         "hq_code", F.col("rank_no").cast("int"), *PATTERN_COLUMNS, "rows_with_pattern"
     )
 

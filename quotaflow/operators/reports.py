@@ -15,8 +15,6 @@ from quotaflow.functions.money import SHARE_DENOMINATOR, dec, from_sixths
 from quotaflow.operators.attribution import owner_totals
 from quotaflow.operators.rollups import PERIOD, rollup_owner_totals
 
-TOP_K_SALT_BUCKETS = 64
-
 
 def club_products(sales: DataFrame, clubbing: DataFrame) -> DataFrame:
     """Each billing line with the canonical brand and code of its raw product code (exact match)."""
@@ -45,10 +43,17 @@ def brand_team_sales(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame,
     )
 
 
-def primary_sales(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, closure: DataFrame) -> DataFrame:
-    """Units and value billed in each employee's scope per period, stockist and canonical product."""
+def primary_sales(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, closure: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Units and value billed in each employee's scope per period, stockist and canonical product.
+
+    With ``wanted``, only for the periods, stockists and products it names; the
+    others are left out before totals are handed up to every manager.
+    """
     clubbed = club_products(sales, clubbing).withColumn("product_code", F.col("canonical_product_code"))
     totals = owner_totals(clubbed, mapping, (*PERIOD, "product_code"), keep_code=True)
+    if wanted is not None:
+        keys = ["stockist_code", *PERIOD, "product_code"]
+        totals = totals.join(wanted.select(*keys).distinct(), keys, "left_semi")
     t = rollup_owner_totals(totals, closure, ("stockist_code", *PERIOD, "product_code"), ("amount6", "quantity6"))
     return t.select(
         F.col("emp_id").alias("scope_emp_id"), *PERIOD, "stockist_code", "product_code",
@@ -56,19 +61,14 @@ def primary_sales(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, clo
     )
 
 
-def top_k(df: DataFrame, group: tuple[str, ...], order: list, k: int, salt_col: str, buckets: int = TOP_K_SALT_BUCKETS) -> DataFrame:
-    """Exact top-k rows per group, in two rounds.
+def top_k(df: DataFrame, group: tuple[str, ...], order: list, k: int) -> DataFrame:
+    """The exact top k rows of each group, with their ``rank_no``.
 
-    First the top k within (group, hash(salt_col) mod buckets), then the top k
-    of those candidates per group.  A group with millions of rows (the head
-    of the forest) is then ranked by many tasks instead of one, and the final
-    round sees at most ``k * buckets`` rows per group.
+    Spark ranks within each task first and shuffles at most k rows a group from
+    each, so a group with millions of rows (the head of the forest) is no burden.
     """
-    salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(buckets)).alias("_salt")
-    w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
-    cand = df.select("*", salt).withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(*group).orderBy(*order)
-    return cand.withColumn("rank_no", F.row_number().over(w2)).where(F.col("rank_no") <= k)
+    window = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn("rank_no", F.row_number().over(window)).where(F.col("rank_no") <= k)
 
 
 def top_stockists_per_manager(sales: DataFrame, mapping: DataFrame, closure: DataFrame, k: int = 5) -> DataFrame:
@@ -78,7 +78,7 @@ def top_stockists_per_manager(sales: DataFrame, mapping: DataFrame, closure: Dat
     amounts = t.where(F.col("stockist_code").isNotNull()).select(
         "emp_id", "period_year", "stockist_code", from_sixths("amount6").alias("amount")
     )
-    ranked = top_k(amounts, ("emp_id", "period_year"), [F.col("amount").desc(), F.col("stockist_code")], k, "stockist_code")
+    ranked = top_k(amounts, ("emp_id", "period_year"), [F.col("amount").desc(), F.col("stockist_code")], k)
     return ranked.select("emp_id", "period_year", F.col("rank_no").cast("int"), "stockist_code", "amount")
 
 

@@ -141,7 +141,7 @@ def stock_statement_items_report(spark: SparkSession, base: str, out_dir: str |
     """Item-level stock and sales statement per scope, period, stockist and product, written partitioned by period."""
     t = Tables(spark, base)
     closure = hierarchy.hierarchy_closure(t.employees)
-    primary = reports.primary_sales(t.billing_lines, t.stockist_mapping, t.product_clubbing, closure)
+    primary = reports.primary_sales(t.billing_lines, t.stockist_mapping, t.product_clubbing, closure, wanted=t.stock_statement_items)
     statement = stock.stock_statement_items_report(t.stock_statement_items, primary)
     path = f"{out_dir or run_dir(spark, 'stock_statement_items_report')}/stock_statement_items_report"
     statement.sortWithinPartitions(*master_data.ITEM_KEY).write.mode("overwrite").partitionBy(
