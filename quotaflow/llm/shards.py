@@ -116,10 +116,12 @@ def with_totals(shards: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def read_shards(batches: Iterator[pa.RecordBatch], total_kind: type = EXACT_TOTALS) -> Iterator[Shard]:
+    """The shards of some rows, with their totals, and with what an operator keeps in a column ``seen``, if they have these."""
     for batch in batches:
         for at in range(batch.num_rows):
             (row,) = batch.slice(at, 1).to_pylist()
             shard = Shard(row)
+            shard.seen = row.get("seen")
             if "totals" in row:
                 shard.totals = np.frombuffer(b"".join(row["totals"]), total_kind)
             yield shard

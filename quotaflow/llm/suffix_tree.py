@@ -11,7 +11,9 @@ suffix of what comes before it that is a state.
 All limits are fixed numbers, so the tree grows with the corpus.  It is never in
 one place: counts and divergences are added up in buckets of contexts and runs,
 and each shard of texts gets those of its own.  Runs are counted by length, since
-a run can only go on from a context that occurs often enough.
+a run can only go on from a context that occurs often enough.  What a shard has
+learned about each of its tokens is kept for every length, so no length is counted
+twice, and a worker looks at one length at a time.
 
 Texts that are null or empty are just their end.  Without training texts every
 token has probability 1 divided by 1, so all scores are 0.
@@ -19,8 +21,9 @@ token has probability 1 divided by 1, so all scores are 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +41,22 @@ _SMOOTHING = 5.0
 _END = np.uint64(0)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+_KEPT = "shard string, length int, counts binary"
 _SCORED = "id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-class Runs:
-    """For each token of a shard, with the end of each text: the run of some length that ends there.
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts of tokens, as doubles; first bytes first, since most of them are small."""
+    return pa.compress(np.ascontiguousarray(counts, np.float64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
-    ``keys`` are the distinct runs, ``places`` each token's among them, and ``inside`` tells which tokens have one.
-    """
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.float64).ravel()
+
+
+class Tokens:
+    """The tokens of a shard: the words of each text, then its end."""
 
     def __init__(self, shard: Shard):
         lengths = np.diff(shard.bounds)
@@ -54,91 +65,135 @@ class Runs:
         last[self.bounds[1:] - 1] = True
         self.first = np.roll(last, 1)
         self.learned = np.repeat(~shard.marks, lengths + 1)
-        self.keys = np.concatenate([[_END], shard.vocabulary])
-        self.places = np.zeros(len(last), np.int64)
-        self.places[~last] = shard.words + 1
-        self.words = self.hashes = self.keys[self.places]
-        self.inside = np.ones(len(last), bool)
-        self.length = 1
-        self.unread = getattr(shard, "totals", None)
-
-    def counts(self) -> np.ndarray:
-        """How often each distinct run occurs in this shard's training texts."""
-        return np.bincount(self.places[self.inside & self.learned], minlength=len(self.keys))
-
-    def read_totals(self) -> np.ndarray:
-        """How often each token's run occurs in all training texts; 0 for tokens without one."""
-        totals, self.unread = np.split(self.unread, [len(self.keys)])
-        return np.where(self.inside, totals[self.places], 0) if len(totals) else np.zeros(len(self.places), np.int64)
-
-    def lengthen(self, totals: np.ndarray) -> np.ndarray:
-        """Go on to runs of one word more, where what comes before the token occurs often enough; gives how often it does."""
-        occurrences = np.roll(totals, 1)
-        self.inside = occurrences >= LEAST
-        if self.length > 1:
-            self.inside &= ~self.first  # only the end itself stands before a text
-        self.length += 1
-        self.hashes = mix(mix(np.roll(self.hashes, 1) + _STEP) + self.words)
-        self.keys, places = np.unique(self.hashes[self.inside], return_inverse=True)
-        self.places = np.zeros(len(self.inside), np.int64)
-        self.places[self.inside] = places
-        return occurrences
-
-
-def _run_counts(length: int):
-    """The runs of a length in a shard that has the totals of all shorter ones, with their counts."""
+        self.words = np.full(len(last), _END)
+        self.words[~last] = shard.vocabulary[shard.words]
+        self.packed = shard.seen or []
+
+    def seen(self, length: int) -> np.ndarray:
+        """How often the run of this length that ends at each token occurs in all training texts; 0 where there is none."""
+        return _unpack(self.packed[length - 1], len(self.words))
+
+    def longer(self, runs: np.ndarray) -> np.ndarray:
+        """The runs of one word more."""
+        return mix(mix(np.roll(runs, 1) + _STEP) + self.words)
+
+    def going_on(self, seen: np.ndarray, length: int) -> np.ndarray:
+        """The tokens with a run of one word more than ``length``, as what stands before them occurs often enough."""
+        inside = np.roll(seen, 1) >= LEAST
+        if length > 1:
+            inside &= ~self.first  # only the end itself stands before a text
+        return np.flatnonzero(inside)
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens with a run of this length, and these runs; the last counts kept must be those of the length before."""
+        if length == 1:
+            return np.arange(len(self.words)), self.words
+        runs = self.words
+        for _ in range(length - 1):
+            runs = self.longer(runs)
+        tokens = self.going_on(_unpack(self.packed[-1], len(self.words)), length - 1)
+        return tokens, runs[tokens]
+
+
+def _run_counts(length: int) -> Callable[[Shard], tuple[np.ndarray, np.ndarray]]:
+    """The distinct runs of a length in a shard, and how often its training texts have them."""
 
     def count(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        runs = Runs(shard)
-        while runs.length < length:
-            runs.lengthen(runs.read_totals())
-        return runs.keys, runs.counts()
+        texts = Tokens(shard)
+        tokens, runs = texts.runs(length)
+        distinct, learned = np.unique(runs), np.sort(runs[texts.learned[tokens]])
+        return distinct, np.diff(np.searchsorted(learned, distinct), append=len(learned))
 
     return count
 
 
-class Contexts:
-    """The contexts of a shard's tokens, shortest first, and the chance of each token after them."""
-
-    def __init__(self, shard: Shard, n_tokens: int, n_words: int):
-        self.runs = runs = Runs(shard)
-        self.totals = totals = runs.read_totals()
-        self.chances = [(totals + 1) / (n_tokens + n_words + 1)]
-        self.levels, keys, self.sums = [], [], []
-        for _ in range(DEPTH):
-            before, distinct = np.roll(runs.places, 1), runs.keys
-            occurrences = runs.lengthen(totals)
-            totals = runs.read_totals()
-            tokens = np.flatnonzero(runs.inside)
-            often, seen, suffix = occurrences[tokens], totals[tokens], self.chances[-1][tokens]
-            own = (seen + _SMOOTHING * suffix) / (often + _SMOOTHING)
-            self.chances.append(self.chances[-1].copy())
-            self.chances[-1][tokens] = own
-            used, context = np.unique(before[tokens], return_inverse=True)
-            keys.append(distinct[used])
-            self.levels.append((tokens, context, often))
-            # each word after a context adds its part of the divergence once, spread over its occurrences
-            spare = _SMOOTHING / (often + _SMOOTHING)
-            part = often * (own * np.log(own / suffix) - spare * np.log(spare) * suffix) / np.maximum(seen, 1)
-            self.sums.append(np.bincount(context, part * runs.learned[tokens], len(used)))
-        self.keys = np.concatenate(keys)
-        self.order = np.argsort(self.keys)
-
-    def divergences(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct contexts, and what this shard's training texts add to the divergence of each."""
-        return self.keys[self.order], np.concatenate(self.sums)[self.order]
-
-    def chance(self) -> np.ndarray:
-        """The chance of each token after the longest context before it that is a state."""
-        divergence = np.empty(len(self.keys))
-        divergence[self.order] = self.runs.unread.view(np.float64)
-        chance, low = self.chances[0].copy(), 0
-        for (tokens, context, often), own, sums in zip(self.levels, self.chances[1:], self.sums, strict=True):
-            spare = _SMOOTHING / (often + _SMOOTHING)
-            state = divergence[low:][context] + often * spare * np.log(spare) >= DIVERGENCE
-            chance[tokens[state]] = own[tokens[state]]
-            low += len(sums)
-        return chance
+def _keep_counts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For shards with the totals of their runs of a length: each token's total."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in read_shards(batches):
+            texts = Tokens(shard)
+            tokens, runs = texts.runs(length)
+            seen = np.zeros(len(texts.words))
+            seen[tokens] = shard.totals[np.unique(runs, return_inverse=True)[1]]
+            yield pa.RecordBatch.from_arrays([pa.array([shard.name]), pa.array([length], pa.int32()), pa.array([_pack(seen)], pa.binary())], names=["shard", "length", "counts"])
+
+    return keep
+
+
+class Level(NamedTuple):
+    """The tokens with a context of some length, and the distinct contexts.
+
+    For each token: its context's place, how often that occurs, how often the token follows it, and the chance of the
+    token after the context and after the context's own suffix.
+    """
+
+    tokens: np.ndarray
+    contexts: np.ndarray
+    places: np.ndarray
+    often: np.ndarray
+    follows: np.ndarray
+    own: np.ndarray
+    suffix: np.ndarray
+
+
+def _levels(texts: Tokens, chance: np.ndarray) -> Iterator[Level]:
+    """The contexts by length, from the chance of each token without any, which is brought up to date on the way.
+
+    The length comes first in the name of a context, so that names are sorted over all levels.
+    """
+    runs, seen = texts.words, texts.seen(1)
+    for length in range(1, DEPTH + 1):
+        tokens = texts.going_on(seen, length)
+        often = np.roll(seen, 1)[tokens]
+        seen = texts.seen(length + 1)
+        follows, suffix = seen[tokens], chance[tokens]
+        own = (follows + _SMOOTHING * suffix) / (often + _SMOOTHING)
+        chance[tokens] = own
+        names = np.roll(runs, 1)[tokens] // np.uint64(DEPTH) + np.uint64((length - 1) * ((1 << 64) // DEPTH))
+        contexts, places = np.unique(names, return_inverse=True)
+        yield Level(tokens, contexts, places, often, follows, own, suffix)
+        runs = texts.longer(runs)
+
+
+def _divergences(n_tokens: int, n_words: int) -> Callable[[Shard], tuple[np.ndarray, np.ndarray]]:
+    """The distinct contexts of a shard, and what its training texts add to the divergence of each."""
+
+    def add(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        texts = Tokens(shard)
+        contexts, sums = [], []
+        for level in _levels(texts, (texts.seen(1) + 1) / (n_tokens + n_words + 1)):
+            # each word after a context adds its part once, spread over its occurrences
+            spare = _SMOOTHING / (level.often + _SMOOTHING)
+            part = level.often * (level.own * np.log(level.own / level.suffix) - spare * np.log(spare) * level.suffix) / np.maximum(level.follows, 1)
+            contexts.append(level.contexts)
+            sums.append(np.bincount(level.places, part * texts.learned[level.tokens], len(level.contexts)))
+        return np.concatenate(contexts), np.concatenate(sums)
+
+    return add
+
+
+def _score(n_tokens: int, n_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For shards with all counts and the divergences of their contexts: each text's scores."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in read_shards(batches, np.float64):
+            texts = Tokens(shard)
+            known = texts.seen(1)
+            base = (known + 1) / (n_tokens + n_words + 1)
+            chance, low = base.copy(), 0
+            for level in _levels(texts, base.copy()):
+                spare = _SMOOTHING / (level.often + _SMOOTHING)
+                state = shard.totals[low:][level.places] + level.often * spare * np.log(spare) >= DIVERGENCE
+                chance[level.tokens[state]] = level.own[state]
+                low += len(level.contexts)
+            values = ((known > 0).astype(np.int64), np.log10(base), np.log10(chance))
+            sums = [np.add.reduceat(x, texts.bounds[:-1]) for x in values] if len(texts.bounds) > 1 else [[], [], []]
+            columns = [shard.ids, shard.marks, np.diff(texts.bounds), *sums]
+            types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=[field.split()[0] for field in _SCORED.split(", ")])
+
+    return score
 
 
 def score_texts(texts: DataFrame, held_out: str, id_column: str = "doc_id", column: str = "text") -> DataFrame:
@@ -150,25 +205,19 @@ def score_texts(texts: DataFrame, held_out: str, id_column: str = "doc_id", colu
     shards = build_shards(texts, BETWEEN_SPACES, id_column, column, mark=held_out)
     learned = F.filter(F.arrays_zip("sizes", "marks"), lambda text: ~text["marks"])
     n_tokens = shards.select(F.aggregate(learned, F.lit(0).cast("bigint"), lambda total, text: total + text["sizes"] + 1).alias("n")).agg(F.sum("n")).first()[0] or 0
-    found = [staged(total_counts(shards, _run_counts(1)), "run-totals")]
-    n_words = found[0].agg(F.sum("known")).first()[0] or 0
+    totals = staged(total_counts(shards, _run_counts(1)), "word-totals")
+    n_words = totals.agg(F.sum("known")).first()[0] or 0
+    kept = [staged(with_totals(shards, totals).mapInArrow(_keep_counts(1), _KEPT), "token-counts")]
 
-    def informed() -> DataFrame:
-        """The shards with all totals so far, one kind after the other."""
-        return with_totals(shards, reduce(DataFrame.unionAll, [totals.withColumn("bucket", F.col("bucket") + (kind << 24)) for kind, totals in enumerate(found)]))
+    def informed(kept: list[DataFrame]) -> DataFrame:
+        """The shards with counts of their tokens, shortest runs first."""
+        counts = F.transform(F.array_sort(F.collect_list(F.struct("length", "counts"))), lambda part: part["counts"])
+        return shards.join(reduce(DataFrame.unionAll, kept).groupBy("shard").agg(counts.alias("seen")), "shard")
 
     for length in range(2, DEPTH + 2):
-        found.append(staged(total_counts(informed(), _run_counts(length)), "run-totals"))
-    found.append(staged(total_counts(informed(), lambda shard: Contexts(shard, n_tokens, n_words).divergences(), values=np.float64), "divergences"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in read_shards(batches):
-            contexts = Contexts(shard, n_tokens, n_words)
-            bounds = contexts.runs.bounds
-            values = ((contexts.totals > 0).astype(np.int64), np.log10(contexts.chances[0]), np.log10(contexts.chance()))
-            sums = [np.add.reduceat(x, bounds[:-1]) for x in values] if len(bounds) > 1 else [[], [], []]
-            columns = [shard.ids, shard.marks, np.diff(bounds), *sums]
-            types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=[field.split()[0] for field in _SCORED.split(", ")])
-
-    return informed().mapInArrow(score, _SCORED).withColumn("train_tokens", F.lit(n_tokens).cast("bigint"))
+        before = informed(kept[-1:])
+        counted = with_totals(before, total_counts(before, _run_counts(length)))
+        kept.append(staged(counted.mapInArrow(_keep_counts(length), _KEPT), "token-counts"))
+    everything = informed(kept)
+    divergences = total_counts(everything, _divergences(n_tokens, n_words), values=np.float64)
+    return with_totals(everything, divergences).mapInArrow(_score(n_tokens, n_words), _SCORED).withColumn("train_tokens", F.lit(n_tokens).cast("bigint"))

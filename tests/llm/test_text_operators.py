@@ -199,7 +199,10 @@ def test_suffix_tree_holds_rare_words_and_long_contexts(spark):
             total += math.log10(chance(next((x for x in contexts if state(x)), ()), words[i]))
         return total
 
-    scored = {r.id: r.score for r in suffix_tree.score_texts(spark.createDataFrame(rows, TEXT + ", held_out boolean"), "held_out").collect() if r.id >= 100}
+    found = {r.id: r for r in suffix_tree.score_texts(spark.createDataFrame(rows, TEXT + ", held_out boolean"), "held_out").collect() if r.id >= 100}
+    assert {key: r.base_score for key, r in found.items()} == pytest.approx({key: sum(math.log10(chance((), word)) for word in texts[key][1:]) for key in found})
+    assert all((r.n_tokens, r.n_known) == (len(texts[key]) - 1, sum(runs[word,] > 0 for word in texts[key][1:])) for key, r in found.items())
+    scored = {key: r.score for key, r in found.items()}
     assert scored[100] > scored[101] + 0.5
     assert scored == pytest.approx({key: score(texts[key]) for key in scored})
 
