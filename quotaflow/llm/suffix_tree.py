@@ -214,10 +214,15 @@ def score_texts(texts: DataFrame, held_out: str, id_column: str = "doc_id", colu
         counts = F.transform(F.array_sort(F.collect_list(F.struct("length", "counts"))), lambda part: part["counts"])
         return shards.join(reduce(DataFrame.unionAll, kept).groupBy("shard").agg(counts.alias("seen")), "shard")
 
-    for length in range(2, DEPTH + 2):
+    def count_runs(length: int) -> DataFrame:
         before = informed(kept[-1:])
         counted = with_totals(before, total_counts(before, _run_counts(length)))
-        kept.append(staged(counted.mapInArrow(_keep_counts(length), _KEPT), "token-counts"))
+        return staged(counted.mapInArrow(_keep_counts(length), _KEPT), "token-counts")
+
+    for length in range(2, DEPTH + 2):
+        kept.append(count_runs(length))
+        # what was shuffled for a written table is of no more use; Spark removes it once the JVM has collected its handle
+        texts.sparkSession.sparkContext._jvm.System.gc()
     everything = informed(kept)
     divergences = total_counts(everything, _divergences(n_tokens, n_words), values=np.float64)
     return with_totals(everything, divergences).mapInArrow(_score(n_tokens, n_words), _SCORED).withColumn("train_tokens", F.lit(n_tokens).cast("bigint"))
