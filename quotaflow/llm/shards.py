@@ -80,12 +80,12 @@ def total_counts(shards: DataFrame, keys: Callable[[Shard], tuple[np.ndarray, np
     One row of each bucket also has ``known``, how many keys have a total above 0.  The number of buckets follows
     ``spark.sql.shuffle.partitions``.  Unless ``exact``, keys are told apart by about 40 bits, which now and then adds up
     two keys, and totals are rounded to single-precision floats, which takes half the space.  ``values`` is the type of
-    what is added up; with np.float64, exact totals are doubles too.
+    what is added up; if that is a kind of float, exact totals are of the same kind.
     """
     buckets = 4 * int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
     kind = np.dtype(np.uint64 if exact else np.uint32)
-    total_kind = ROUNDED_TOTALS if not exact else np.float64 if values is np.float64 else EXACT_TOTALS
+    total_kind = ROUNDED_TOTALS if not exact else values if issubclass(values, np.floating) else EXACT_TOTALS
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in read_shards(batches):

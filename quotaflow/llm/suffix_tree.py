@@ -21,6 +21,7 @@ token has probability 1 divided by 1, so all scores are 0.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -38,6 +39,7 @@ LEAST = 4
 DEPTH = 4
 DIVERGENCE = 20.0
 _SMOOTHING = 5.0
+_ROUNDS = 2
 _END = np.uint64(0)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,13 +67,18 @@ class Tokens:
         last[self.bounds[1:] - 1] = True
         self.first = np.roll(last, 1)
         self.learned = np.repeat(~shard.marks, lengths + 1)
-        self.words = np.full(len(last), _END)
-        self.words[~last] = shard.vocabulary[shard.words]
+        self.places = np.zeros(len(last), np.int32)
+        self.places[~last] = shard.words + 1
+        self.distinct = np.append(_END, shard.vocabulary)
+        self.words = self.distinct[self.places]
         self.packed = shard.seen or []
 
     def seen(self, length: int) -> np.ndarray:
         """How often the run of this length that ends at each token occurs in all training texts; 0 where there is none."""
-        return _unpack(self.packed[length - 1], len(self.words))
+        return self._counts(self.packed[length - 1], length)
+
+    def _counts(self, packed: bytes, length: int) -> np.ndarray:
+        return _unpack(packed, len(self.distinct))[self.places] if length == 1 else _unpack(packed, len(self.words))
 
     def longer(self, runs: np.ndarray) -> np.ndarray:
         """The runs of one word more."""
@@ -91,7 +98,7 @@ class Tokens:
         runs = self.words
         for _ in range(length - 1):
             runs = self.longer(runs)
-        tokens = self.going_on(_unpack(self.packed[-1], len(self.words)), length - 1)
+        tokens = self.going_on(self._counts(self.packed[-1], length - 1), length - 1)
         return tokens, runs[tokens]
 
 
@@ -108,14 +115,16 @@ def _run_counts(length: int) -> Callable[[Shard], tuple[np.ndarray, np.ndarray]]
 
 
 def _keep_counts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For shards with the totals of their runs of a length: each token's total."""
+    """For shards with the totals of their runs of a length: each token's total, or for single words that of each distinct one."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in read_shards(batches):
-            texts = Tokens(shard)
-            tokens, runs = texts.runs(length)
-            seen = np.zeros(len(texts.words))
-            seen[tokens] = shard.totals[np.unique(runs, return_inverse=True)[1]]
+            seen = shard.totals
+            if length > 1:
+                texts = Tokens(shard)
+                tokens, runs = texts.runs(length)
+                seen = np.zeros(len(texts.words))
+                seen[tokens] = shard.totals[np.unique(runs, return_inverse=True)[1]]
             yield pa.RecordBatch.from_arrays([pa.array([shard.name]), pa.array([length], pa.int32()), pa.array([_pack(seen)], pa.binary())], names=["shard", "length", "counts"])
 
     return keep
@@ -177,7 +186,7 @@ def _score(n_tokens: int, n_words: int) -> Callable[[Iterator[pa.RecordBatch]],
     """For shards with all counts and the divergences of their contexts: each text's scores."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in read_shards(batches, np.float64):
+        for shard in read_shards(batches, np.float32):
             texts = Tokens(shard)
             known = texts.seen(1)
             base = (known + 1) / (n_tokens + n_words + 1)
@@ -214,15 +223,34 @@ def score_texts(texts: DataFrame, held_out: str, id_column: str = "doc_id", colu
         counts = F.transform(F.array_sort(F.collect_list(F.struct("length", "counts"))), lambda part: part["counts"])
         return shards.join(reduce(DataFrame.unionAll, kept).groupBy("shard").agg(counts.alias("seen")), "shard")
 
-    def count_runs(length: int) -> DataFrame:
-        before = informed(kept[-1:])
-        counted = with_totals(before, total_counts(before, _run_counts(length)))
-        return staged(counted.mapInArrow(_keep_counts(length), _KEPT), "token-counts")
-
     for length in range(2, DEPTH + 2):
-        kept.append(count_runs(length))
-        # what was shuffled for a written table is of no more use; Spark removes it once the JVM has collected its handle
-        texts.sparkSession.sparkContext._jvm.System.gc()
+        before = informed(kept[-1:])
+        counted = with_totals(before, _totals_in_rounds(before, _run_counts(length)))
+        kept.append(staged(counted.mapInArrow(_keep_counts(length), _KEPT), "token-counts"))
+        del before, counted
+        _free_shuffled(texts)
     everything = informed(kept)
-    divergences = total_counts(everything, _divergences(n_tokens, n_words), values=np.float64)
+    divergences = _totals_in_rounds(everything, _divergences(n_tokens, n_words), values=np.float32)
     return with_totals(everything, divergences).mapInArrow(_score(n_tokens, n_words), _SCORED).withColumn("train_tokens", F.lit(n_tokens).cast("bigint"))
+
+
+def _totals_in_rounds(shards: DataFrame, keys: Callable[[Shard], tuple[np.ndarray, np.ndarray]], values: type = np.int32) -> DataFrame:
+    """The totals of all keys, a range of keys at a time, so that only part of them lies on the disks at once."""
+    found = []
+    for number in range(_ROUNDS):
+        low, high = (np.uint64(min((end << 64) // _ROUNDS, (1 << 64) - 1)) for end in (number, number + 1))
+
+        def within(shard: Shard, low: np.uint64 = low, high: np.uint64 = high) -> tuple[np.ndarray, np.ndarray]:
+            distinct, counts = keys(shard)
+            first, last = np.searchsorted(distinct, low), np.searchsorted(distinct, high) if number + 1 < _ROUNDS else len(distinct)
+            return distinct[first:last], counts[first:last]
+
+        found.append(staged(total_counts(shards, within, values=values), "run-totals"))
+        _free_shuffled(shards)
+    return reduce(DataFrame.unionAll, found)
+
+
+def _free_shuffled(table: DataFrame) -> None:
+    """Let Spark remove what was shuffled for tables that are written by now, which it does once their plans are collected."""
+    gc.collect()
+    table.sparkSession.sparkContext._jvm.System.gc()

@@ -170,6 +170,12 @@ def test_suffix_tree_beats_single_words(spark):
     assert (scored[90].n_tokens, scored[91].n_tokens, scored[91].n_known) == (1, 3, 1)
 
 
+def test_suffix_tree_keeps_texts_without_any_frequent_word(spark):
+    rows = spark.createDataFrame([(i, f"once{i} twice{i // 2}", i == 3) for i in range(4)], TEXT + ", held_out boolean").repartition(4)
+    scored = {r.id: r for r in suffix_tree.score_texts(rows, "held_out").collect()}
+    assert sorted(scored) == [0, 1, 2, 3] and scored[3].n_known == 2
+
+
 def test_suffix_tree_holds_rare_words_and_long_contexts(spark):
     # the last word follows from the one three before it
     rows = [(i, f"{a} alo iru {b}", False) for i in range(90) for a, b in (("enta", "osk"), ("balo", "biru"))] + [(100, "enta alo iru osk", True), (101, "enta alo iru biru", True)]
