@@ -39,7 +39,6 @@ LEAST = 4
 DEPTH = 4
 DIVERGENCE = 20.0
 _SMOOTHING = 5.0
-_ROUNDS = 2
 _END = np.uint64(0)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -217,6 +216,7 @@ def score_texts(texts: DataFrame, held_out: str, id_column: str = "doc_id", colu
     totals = staged(total_counts(shards, _run_counts(1)), "word-totals")
     n_words = totals.agg(F.sum("known")).first()[0] or 0
     kept = [staged(with_totals(shards, totals).mapInArrow(_keep_counts(1), _KEPT), "token-counts")]
+    _free_shuffled(texts)
 
     def informed(kept: list[DataFrame]) -> DataFrame:
         """The shards with counts of their tokens, shortest runs first."""
@@ -230,19 +230,19 @@ def score_texts(texts: DataFrame, held_out: str, id_column: str = "doc_id", colu
         del before, counted
         _free_shuffled(texts)
     everything = informed(kept)
-    divergences = _totals_in_rounds(everything, _divergences(n_tokens, n_words), values=np.float32)
+    divergences = _totals_in_rounds(everything, _divergences(n_tokens, n_words), rounds=2, values=np.float32)
     return with_totals(everything, divergences).mapInArrow(_score(n_tokens, n_words), _SCORED).withColumn("train_tokens", F.lit(n_tokens).cast("bigint"))
 
 
-def _totals_in_rounds(shards: DataFrame, keys: Callable[[Shard], tuple[np.ndarray, np.ndarray]], values: type = np.int32) -> DataFrame:
-    """The totals of all keys, a range of keys at a time, so that only part of them lies on the disks at once."""
+def _totals_in_rounds(shards: DataFrame, keys: Callable[[Shard], tuple[np.ndarray, np.ndarray]], rounds: int = 1, values: type = np.int32) -> DataFrame:
+    """The totals of all keys, a range of keys in each round, so that only part of them lies on the disks at once."""
     found = []
-    for number in range(_ROUNDS):
-        low, high = (np.uint64(min((end << 64) // _ROUNDS, (1 << 64) - 1)) for end in (number, number + 1))
+    for number in range(rounds):
+        low, high = (np.uint64(min((end << 64) // rounds, (1 << 64) - 1)) for end in (number, number + 1))
 
         def within(shard: Shard, low: np.uint64 = low, high: np.uint64 = high) -> tuple[np.ndarray, np.ndarray]:
             distinct, counts = keys(shard)
-            first, last = np.searchsorted(distinct, low), np.searchsorted(distinct, high) if number + 1 < _ROUNDS else len(distinct)
+            first, last = np.searchsorted(distinct, low), np.searchsorted(distinct, high) if high < np.uint64((1 << 64) - 1) else len(distinct)
             return distinct[first:last], counts[first:last]
 
         found.append(staged(total_counts(shards, within, values=values), "run-totals"))
