@@ -22,6 +22,7 @@ token has probability 1 divided by 1, so all scores are 0.
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -253,4 +254,6 @@ def _totals_in_rounds(shards: DataFrame, keys: Callable[[Shard], tuple[np.ndarra
 def _free_shuffled(table: DataFrame) -> None:
     """Let Spark remove what was shuffled for tables that are written by now, which it does once their plans are collected."""
     gc.collect()
-    table.sparkSession.sparkContext._jvm.System.gc()
+    for _ in range(2):  # some handles are only let go by the first collection
+        table.sparkSession.sparkContext._jvm.System.gc()
+        time.sleep(0.3)
