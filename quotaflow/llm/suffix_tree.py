@@ -231,7 +231,7 @@ def score_texts(texts: DataFrame, held_out: str, id_column: str = "doc_id", colu
         del before, counted
         _free_shuffled(texts)
     everything = informed(kept)
-    divergences = _totals_in_rounds(everything, _divergences(n_tokens, n_words), rounds=2, values=np.float32)
+    divergences = _totals_in_rounds(everything, _divergences(n_tokens, n_words), rounds=4, values=np.float32)
     return with_totals(everything, divergences).mapInArrow(_score(n_tokens, n_words), _SCORED).withColumn("train_tokens", F.lit(n_tokens).cast("bigint"))
 
 
