@@ -12,13 +12,15 @@ comparison ends when no pair is left.
 The result is exact.  Its work still grows with the square of the number of
 different vectors within reach of each other; memory does not.
 
-Vectors that are null, zero, of another length than the first axes' fit, or
-hold null or non-finite components link with nothing.
+Vectors only link with vectors of as many components, so each length has axes
+and tiles of its own.  Vectors that are null, empty, zero, or hold null or
+non-finite components link with nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,10 @@ from quotaflow.llm.graph import connected_components, staged
 
 THRESHOLD = 0.9
 TILE = 4096
+#: Longer vectors make smaller tiles.
+TILE_BYTES = 32 << 20
+#: Vectors of more components keep the axes they have, as the fit takes the square of their number.
+FITTED_AXES = 2048
 _STRIP = 512
 _AXES = 16
 
@@ -37,7 +43,7 @@ _AXES = 16
 def _unit_vectors(vectors: DataFrame, id_column: str, column: str) -> DataFrame:
     """Usable vectors at length 1, as packed doubles."""
     values = F.col(column).cast("array<double>")
-    usable = F.size(column).between(1, 1 << 20) & ~F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(values, lambda x: x != 0)
+    usable = (F.size(column) > 0) & ~F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(values, lambda x: x != 0)
 
     def pack(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in columns:
@@ -86,25 +92,31 @@ def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tupl
 
 def link_vectors(vectors: DataFrame, id_column: str = "vec_id", column: str = "embedding", threshold: float = THRESHOLD) -> DataFrame:
     """Each vector's number of links and the smallest id it reaches through links, as (id, n_links, component)."""
-    spark = vectors.sparkSession
     units = staged(_unit_vectors(vectors, id_column, column), "unit-vectors")
-    first = units.groupBy(F.octet_length("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
     everyone = vectors.select(F.col(id_column).alias("id"))
-    if first is None:
+    # a vector alone with its length has nothing to link with
+    lengths = units.groupBy(F.octet_length("unit").alias("size")).count().where("count > 1").orderBy("size").collect()
+    if not lengths:
         return everyone.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component"))
-    size = first["size"] // 8
-    units = units.where(F.octet_length("unit") == size * 8)
-    axes = spark.sparkContext.broadcast(_principal_axes(units, size))
+    linked = [_link_units(units.where(F.octet_length("unit") == row["size"]), row["size"] // 8, threshold) for row in lengths]
+    linked = reduce(DataFrame.unionAll, linked).groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))
+    return everyone.join(linked, "id", "left").select("id", F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"), F.coalesce("component", "id").alias("component"))
+
+
+def _link_units(units: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links and components of unit vectors of one length, as (id, n_links, component)."""
+    axes = units.sparkSession.sparkContext.broadcast(_principal_axes(units, size) if size <= FITTED_AXES else None)
 
     def turn(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for rows in columns:
-            turned = np.frombuffer(b"".join(rows)).reshape(-1, size) @ axes.value
+            turned = np.frombuffer(b"".join(rows)).reshape(-1, size)
+            turned = turned if axes.value is None else turned @ axes.value
             yield pd.DataFrame({"lead": turned[:, 0], "turned": [row.tobytes() for row in turned]})
 
     different = units.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     turned = different.withColumn("turned", F.pandas_udf(turn, "lead double, turned binary")("unit"))
     turned = staged(turned.select("unit", "id", "copies", "turned.*"), "turned-vectors")
-    tiles = max(1, round(turned.count() / TILE))
+    tiles = max(1, round(turned.count() / max(1, min(TILE, TILE_BYTES // (8 * size)))))
     edges = np.array(turned.approxQuantile("lead", [i / tiles for i in range(1, tiles)], 0.1 / tiles) if tiles > 1 else [])
     # the farthest tile below that a vector of each tile can be close to
     apart = np.sqrt(2 - 2 * threshold) + 1e-9
@@ -135,8 +147,7 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", column: str = "e
     components = connected_components(found.where("linked is not null").select(F.col("id").alias("a"), F.col("linked").alias("b")))
     classes = turned.select("unit", "id", "copies").join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("unit", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
-    linked = units.join(classes, "unit").groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))
-    return everyone.join(linked, "id", "left").select("id", F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    return units.join(classes, "unit").select("id", "n_links", "component")
 
 
 def _links(meeting: dict, size: int, threshold: float) -> pa.RecordBatch:

@@ -104,6 +104,14 @@ def test_vectors_link_as_by_brute_force(spark):
     assert found == {i: (int(close[k].sum()) - 1, ids[int(reach[k].argmax())]) for k, i in enumerate(ids)} | {i: (0, i) for i in (901, 902, 903, 904)}
 
 
+def test_vectors_of_each_length_link_among_themselves(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "FITTED_AXES", 3)
+    draw = np.random.default_rng(8)
+    rows = [(100 * size + i, (np.arange(1, size + 1) + draw.normal(scale=0.01, size=size)).tolist()) for size, n in ((2, 4), (5, 3), (9, 1)) for i in range(n)]
+    found = {r.id: (r.n_links, r.component) for r in embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+    assert found == {200 + i: (3, 200) for i in range(4)} | {500 + i: (2, 500) for i in range(3)} | {900: (0, 900)}
+
+
 def test_repeated_lines_go(spark):
     line, other = "The quick brown fox jumps over it", "Another line that is long enough here"
     rows = [(1, f"{line}\nshort\n{other}"), (2, f"{line}\nshort"), (3, f"{line.replace('fox', 'fix')}\n{other[:-1]}\nA line that no other one is like"), (4, None), (5, "")]
@@ -134,6 +142,24 @@ def test_secrets_are_found_by_form_and_by_entropy(spark):
     assert [r.secrets for r in empty] == [[], []]
 
 
+def test_entropy_windows_equal_counting_each_anew(spark):
+    # strings made up for this test: a random part between repeated characters
+    draw = random.Random(10)
+    values = ["a" * draw.randint(0, 30) + "".join(draw.choices(string.ascii_lowercase[:draw.randint(8, 26)] + "59", k=draw.randint(20, 60))) + "b" * draw.randint(0, 30) for _ in range(200)]
+    size, limit = secret_scan.WINDOW, secret_scan.ENTROPY_LIMITS["^[0-9a-z]+$"]
+
+    def entropy(part):
+        return -sum(n / size * math.log2(n / size) for n in Counter(part).values())
+
+    expected = {}
+    for i, value in enumerate(values):
+        high = [start for start in range(len(value) - size + 1) if entropy(value[start : start + size]) >= limit]
+        expected[i] = [(high[0], high[-1] + size)] if high else []
+    rows = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(values)), TEXT)).collect()
+    found = {r.doc_id: [(s.start, s.end) for s in r.secrets if secret_scan.KINDS[s.kind] == "entropy"] for r in rows}
+    assert found == expected and 0 < sum(map(len, found.values())) < 200
+
+
 @pytest.mark.parametrize("symbols", [string.digits, "0123456789ABCDEF", string.digits + string.ascii_uppercase, string.digits + string.ascii_lowercase, string.digits + string.ascii_letters, string.ascii_letters])
 def test_random_strings_of_each_class_are_found(spark, symbols):
     # random strings made up for this test
