@@ -5,8 +5,8 @@ token), ``access`` (access key ids) and ``hex`` (long runs of lower-case hex
 digits).  Beyond these, a window slides over every long unbroken string; where
 the Shannon entropy of the window reaches the limit of the string's character
 class, the string hides a random value, unless it matches an allowed form
-(identifiers, placeholders).  The window's counts are updated by
-the character that enters and the one that leaves.
+(identifiers, placeholders).  The window keeps a count for each character of the
+string, which changes only for the one that enters and the one that leaves.
 
 Spans count characters from 0, end exclusive.  Null and empty texts have none.
 Everything is a column expression, so a scan needs no shuffle and no Python.
@@ -55,26 +55,28 @@ def _weight(count: Column) -> Column:
 
 def _random_part(candidate: Column, window: int) -> Column:
     """From the first to the last window of high entropy, as places in the candidate's characters; null if there is none."""
-    chars = candidate["chars"]
+    codes, symbols = candidate["codes"], F.size(candidate["symbols"])
 
-    def count(first: Column, length: Column, char: Column) -> Column:
-        return F.size(F.filter(F.slice(chars, first, length), lambda other: other == char)).cast("double")
-
-    def reach(total: Column, last: Column, low: Column, high: Column) -> Column:
+    def reach(counts: Column, total: Column, last: Column, low: Column, high: Column) -> Column:
         enough = F.log2(F.lit(float(window))) - total / window >= candidate["limit"]
-        return F.struct(total.alias("total"), F.when(low.isNull() & enough, last - window).otherwise(low).alias("low"), F.when(enough, last).otherwise(high).alias("high"))
+        return F.struct(
+            counts.alias("counts"), total.alias("total"), F.when(low.isNull() & enough, last - window).otherwise(low).alias("low"), F.when(enough, last).otherwise(high).alias("high")
+        )
 
     def slide(state: Column, last: Column) -> Column:
-        leaving = count(last - window, F.lit(window), F.element_at(chars, last - window))
-        entering = count(last - window + 1, F.lit(window - 1), F.element_at(chars, last))
-        total = state["total"] - _weight(leaving) + _weight(leaving - 1) - _weight(entering) + _weight(entering + 1)
-        return reach(total, last, state["low"], state["high"])
-
-    head = F.slice(chars, 1, window)
-    total = F.aggregate(F.array_distinct(head), F.lit(0.0), lambda sum_, char: sum_ + _weight(count(F.lit(1), F.lit(window), char)))
+        leaving, entering = F.element_at(codes, last - window), F.element_at(codes, last)
+        left, entered = F.element_at(state["counts"], leaving), F.element_at(state["counts"], entering)
+        total = state["total"] - _weight(left) + _weight(left - 1) - _weight(entered) + _weight(entered + 1)
+        counts = F.transform(state["counts"], lambda n, place: n + F.when(place + 1 == entering, 1.0).otherwise(0.0) - F.when(place + 1 == leaving, 1.0).otherwise(0.0))
+        same = leaving == entering
+        return reach(F.when(same, state["counts"]).otherwise(counts), F.when(same, state["total"]).otherwise(total), last, state["low"], state["high"])
+
+    head = F.slice(codes, 1, window)
+    counts = F.transform(F.sequence(F.lit(1), symbols), lambda code: F.size(F.filter(head, lambda other: other == code)).cast("double"))
+    total = F.aggregate(counts, F.lit(0.0), lambda sum_, n: sum_ + _weight(n))
     none = F.lit(None).cast("int")
-    later = F.when(F.size(chars) > window, F.sequence(F.lit(window + 1), F.size(chars))).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(later, reach(total, F.lit(window), none, none), slide)
+    later = F.when(F.size(codes) > window, F.sequence(F.lit(window + 1), F.size(codes))).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(later, reach(counts, total, F.lit(window), none, none), slide)
 
 
 def _entropy_spans(text: Column, allowed: tuple[str, ...], window: int) -> Column:
@@ -91,6 +93,8 @@ def _entropy_spans(text: Column, allowed: tuple[str, ...], window: int) -> Colum
         _matches(text, CANDIDATE, "entropy", suspect),
         lambda span: F.struct(span["start"].alias("start"), span["value"].alias("value"), F.split(span["value"], "").alias("chars"), limit(span["value"]).alias("limit")),
     )
+    candidates = F.transform(candidates, lambda c: c.withField("symbols", F.array_distinct(c["chars"])))
+    candidates = F.transform(candidates, lambda c: c.withField("codes", F.transform(c["chars"], lambda char: F.array_position(c["symbols"], char).cast("int"))))
     parts = F.transform(candidates, lambda c: F.struct(c["start"].alias("start"), c["value"].alias("value"), _random_part(c, window).alias("part")))
     random = F.filter(parts, lambda c: c["part"]["low"].isNotNull())
     return F.transform(
