@@ -1,10 +1,12 @@
 """Training-text operators on small made-up rows, against plain-Python readings of their rules."""
 
+import gzip
+import json
 import math
-import os
 import random
 import re
 import string
+import time
 from collections import Counter
 from functools import cache
 
@@ -249,7 +251,38 @@ def test_responses_give_linked_records(spark, tmp_path):
     assert found[first, "conversion"].block == "One\ntwo é" and "title: A & B\r\n" in found[first, "metadata"].block
     assert len(found) == 4
     web_archive.write_archives(records, str(tmp_path / "warc"))
-    assert sum(name.endswith(".gz") for name in os.listdir(tmp_path / "warc")) > 0
+    read = {r.fields["warc-record-id"]: r for r in web_archive.read_archives(spark, str(tmp_path / "warc")).collect()}
+    assert {key: r.block for key, r in read.items()} == {r.record_id: r.block for r in found.values()}
+    for r in found.values():
+        fields = read[r.record_id].fields
+        assert (fields["warc-refers-to"], fields["warc-source-digest"], json.loads(fields["warc-source-headers"])) == (r.refers_to, r.source_digest, r.source_headers)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_archived_responses_are_read(spark, tmp_path, pack):
+    # an archive made up for this test, each record in a gzip member of its own
+    html = "<title>Été</title><p>One</p>\r\n\r\n<p>Two</p>"
+
+    def record(kind, name, block):
+        return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\nWARC-Target-URI: http://a.test/{name}\r\nContent-Length: {len(block.encode())}\r\n\r\n{block}\r\n\r\n".encode()
+
+    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nSet-Cookie: a=1\r\nset-cookie: b=2: c\r\n\r\n"
+    records = [record("warcinfo", "i", "software: none\r\n"), record("response", "a", http + html), record("request", "q", "GET / HTTP/1.1\r\n\r\n"), record("response", "b", http)]
+    (tmp_path / ("a.warc" if pack is bytes else "a.warc.gz")).write_bytes(b"".join(map(pack, records)))
+    responses = web_archive.responses_from_archives(web_archive.read_archives(spark, str(tmp_path)))
+    found = {r.record_id: (r.target_uri, r.headers, r.payload) for r in responses.collect()}
+    headers = {"content-type": "text/html", "set-cookie": "a=1, b=2: c"}
+    assert found == {"<a>": ("http://a.test/a", headers, html), "<b>": ("http://a.test/b", headers, "")}
+    texts = {r.refers_to: r.block for r in web_archive.derive_records(responses).where("type = 'conversion'").collect()}
+    assert texts == {"<a>": "One\nTwo", "<b>": ""}
+
+
+@pytest.mark.parametrize("piece", ["<script>a ", "<!-- a ", "<title>a ", "<title a ", "<p a ", "<b a ", "<html a "])
+def test_unclosed_tags_run_to_the_end_of_the_page(spark, piece):
+    pages = spark.createDataFrame([(1, "http://a.test/", "<p>Seen</p>" + piece * (1_000_000 // len(piece)))], "page_id bigint, url string, html string")
+    started = time.monotonic()
+    (row,) = web_archive.derive_records(web_archive.responses_from_pages(pages, "2020-01-01T00:00:00Z")).where("type = 'conversion'").collect()
+    assert row.block == "Seen" and time.monotonic() - started < 20
 
 
 def test_empty_tables(spark):
