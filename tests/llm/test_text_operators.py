@@ -121,6 +121,41 @@ def test_repeated_lines_go(spark):
     assert cleaned == {1: (rows[0][1], 0), 2: ("", 2), 3: ("A line that no other one is like", 2), 4: (None, 0), 5: ("", 0)}
 
 
+def test_lines_within_one_edit_form_classes_as_by_brute_force(spark):
+    draw = random.Random(11)
+
+    def edited(line):
+        place = draw.randrange(len(line))
+        return line[:place] + draw.choice(["", "x", "x" + line[place], "é"]) + line[place + 1 :]
+
+    lines = ["".join(draw.choices("ab c", k=draw.randint(26, 70))).strip().rjust(24, "a") for _ in range(30)]
+    for _ in range(170):
+        lines.append(edited(draw.choice(lines)))
+    lines = [line for line in dict.fromkeys(lines) if len(line) >= line_dedup.SHORTEST]
+
+    def near(a, b):
+        if len(a) > len(b):
+            a, b = b, a
+        start = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
+        return len(b) - len(a) < 2 and a[start + (len(a) == len(b)) :] == b[start + 1 :]
+
+    classes = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j in range(i):
+            if near(a, lines[j]) and classes[i] != classes[j]:
+                high, low = max(classes[i], classes[j]), min(classes[i], classes[j])
+                classes = [low if c == high else c for c in classes]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), TEXT)).collect()
+    assert {r.doc_id for r in found if r.n_cut == 0} == set(classes) and 20 < len(set(classes)) < len(lines) - 50
+
+
+def test_many_lines_that_differ_in_one_number(spark):
+    text = "\n".join(f"Visitor number {i:05d} of this made-up page, welcome" for i in range(20_000))
+    rows = spark.createDataFrame([(1, text, "kept", 7)], TEXT + ", _kept string, row int")
+    (row,) = line_dedup.remove_repeated_lines(rows).collect()
+    assert (row.text, row.n_cut, row._kept, row.row) == (text.split("\n")[0], 19_999, "kept", 7)
+
+
 def test_short_lines_go_only_if_they_repeat_exactly(spark):
     rows = [(1, "All rights reserved.\n\nOne"), (2, "Two\n\nAll rights reserved."), (3, "All rights reserve.\n\nOne")]
     cleaned = {r.doc_id: (r.text, r.n_cut) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, TEXT)).collect()}
