@@ -126,7 +126,7 @@ bound AS (SELECT file_seq, header_row,
           FROM hdr WHERE status = 'ok'),
 parsed AS (
   SELECT g.file_seq, g.row_no, g.file,
-         coalesce(list_bool_and(list_transform(g.cells[1:5], lambda x: {_BLANK})), false) AS blank,
+         coalesce(list_bool_and(list_transform(g.cells[1:5], lambda x: {_BLANK})), g.cells IS NOT NULL) AS blank,
          {_BILL_DATE.format(c='g.cells[b.i_date]')} AS bill_date,
          coalesce(trim(g.cells[b.i_code].text), '') AS stockist_code,
          coalesce(trim(g.cells[b.i_name].text), '') AS stockist_name,

@@ -18,7 +18,7 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = os.path.join(base, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path + '/*.parquet' if os.path.isdir(path) else path}')")
     return con
 
 

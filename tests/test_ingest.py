@@ -1,198 +1,91 @@
-"""Workbook ingest against a plain-Python reading of the same rules, row by row."""
+"""Workbook ingest on made-up sheets, with the rows each policy should read from them written out."""
 
 import datetime as dt
 import os
 
-import pandas as pd
 import pytest
 
 from quotaflow.operators import ingest as operators
 from quotaflow.plans import ingest
 from tests.conftest import DATA_ROOT
 
-AMOUNT_SYNONYMS = ("net value", "net amt", "net_value", "amount", "value")
-
-
-def at(cells, i):
-    """Cell at a position, None past the end of a short row (it reads as empty)."""
-    return cells[i] if i is not None and i < len(cells) else None
-
-
-def num(text):
-    try:
-        return float(text)
-    except (TypeError, ValueError):
-        return None
-
-
-def is_number(c):
-    return c is not None and c["kind"] == "number" and num(c["text"]) is not None
-
-
-def blank(c):
-    return c["kind"] == "empty" or c["text"] is None or c["text"] == "" or (is_number(c) and num(c["text"]) == 0)
-
-
-def text(c):
-    return "" if c is None or c["text"] is None else c["text"].strip()
-
-
-def parse_date(c):
-    if c is None or c["text"] is None or c["text"].strip() == "":
-        return None
-    try:
-        return dt.datetime.strptime(c["text"].strip()[:10], "%Y-%m-%d").date()
-    except ValueError:
-        return None
-
-
-def fiscal(d):
-    return (d.year if d.month >= 4 else d.year - 1, d.month - 3 if d.month >= 4 else d.month + 9)
-
-
-def leftmost(headers, pred):
-    for i, h in enumerate(headers):
-        if pred(h.lower()):
-            return i
-    return None
-
-
-def files_and_headers(grid, keywords=("stockist", "bill date", "billno")):
-    out = {}
-    for seq, g in grid.groupby("file_seq"):
-        g = g.sort_values("row_no")
-        if g.cells.isna().all():
-            out[seq] = ("unreadable", None, None, g)
-            continue
-        hdr = None
-        for r in g.itertuples():
-            if r.cells is not None and 1 <= r.row_no <= 10 and any(any(k in text(c).lower() for k in keywords) for c in r.cells):
-                hdr = (r.row_no, [text(c) for c in r.cells])
-                break
-        out[seq] = ("ok", hdr[0], hdr[1], g) if hdr else ("no_header", None, None, g)
-    return out
-
-
-def after_header(info, with_null_rows=False):
-    status, hrow, headers, g = info
-    if status != "ok":
-        return []
-    return [r for r in g.itertuples() if r.row_no > hrow and (with_null_rows or r.cells is not None)]
-
-
-def expected_ingest(grid):
-    rows, stats = [], {}
-    for seq, info in files_and_headers(grid).items():
-        status, hrow, headers, g = info
-        counts = dict(processed_rows=0, blank_rows=0, skipped_rows=0, fallback_rows=0)
-        for r in after_header(info, with_null_rows=True):
-            if r.cells is None:
-                counts["skipped_rows"] += 1
-                continue
-            cells = list(r.cells)
-            if all(blank(c) for c in cells[:5]):
-                counts["blank_rows"] += 1
-                continue
-            idx = {
-                "bill_date": leftmost(headers, lambda h: "bill date" in h or "date" in h),
-                "stockist_code": leftmost(headers, lambda h: "stockist code" in h),
-                "stockist_name": leftmost(headers, lambda h: "stockist name" in h),
-                "hq_code": leftmost(headers, lambda h: "hq code" in h),
-                "hq_name": leftmost(headers, lambda h: "hq name" in h or h == "hq"),
-                "distributor_code": leftmost(headers, lambda h: "distributor code" in h),
-                "amount": leftmost(headers, lambda h: any(s in h for s in AMOUNT_SYNONYMS)),
-            }
-            bd = parse_date(at(cells, idx["bill_date"]))
-            amount = num(text(at(cells, idx["amount"])).replace(",", ""))
-            fb = False
-            if amount is None:
-                nz = [num(c["text"]) for c in cells if is_number(c) and num(c["text"]) != 0]
-                if nz:
-                    amount, fb = nz[-1], True
-            if bd is None or amount is None:
-                counts["skipped_rows"] += 1
-                continue
-            counts["processed_rows"] += 1
-            counts["fallback_rows"] += fb
-            f = {k: text(at(cells, i)) for k, i in idx.items()}
-            rows.append((seq, r.row_no, r.file, bd, *fiscal(bd), f["stockist_code"], f["stockist_name"], f["hq_code"],
-                         f["hq_name"], f["distributor_code"], round(amount, 6), fb))
-        stats[seq] = (status, hrow, counts)
-    return sorted(rows), stats
-
-
-def expected_by_position(grid):
-    out = []
-    for seq, info in files_and_headers(grid).items():
-        status, hrow, headers, g = info
-        ci = leftmost(headers, lambda h: "stockist code" in h) if headers else None
-        di = leftmost(headers, lambda h: "bill date" in h) if headers else None
-        for r in after_header(info):
-            cells = list(r.cells)
-            if all(blank(c) for c in cells[:5]) or len(cells) < 50 or ci is None:
-                continue
-            bd = parse_date(cells[di]) if di is not None else None
-            c = cells[49]
-            if c["kind"] == "empty" or c["text"] is None or c["text"] == "":
-                amount = 0.0
-            else:
-                amount = num(c["text"].strip())
-            if bd is None or amount is None:
-                continue
-            out.append((seq, r.row_no, *fiscal(bd), text(cells[ci]), round(amount, 6)))
-    return sorted(out)
-
-
-def rows(df):
-    return sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect())
+GRID = "file string, file_seq int, sheet string, row_no int, cells array<struct<text:string,kind:string>>"
+
+
+def cell(value):
+    """Dates, numbers and nothing keep their kind; everything else is text."""
+    if value is None:
+        return (None, "empty")
+    return (str(value), {dt.date: "date", int: "number", float: "number"}.get(type(value), "text"))
+
+
+def sheet(number, *lines):
+    return [(f"{number}.xlsx", number, "Sheet1", place, None if line is None else [cell(value) for value in line]) for place, line in enumerate(lines, 1)]
+
+
+APRIL, MARCH = dt.date(2026, 4, 9), dt.date(2027, 3, 31)
+SHEETS = [
+    # a title above the header, and a tax column after the amount
+    *sheet(
+        1,
+        ["Sales of the made-up company"],
+        ["Bill Date ", "Stockist Code", "Stockist Name", "HQ", "HQ Code", "Distributor Code", "Net Value", "Tax"],
+        [APRIL, " S1 ", "Asha Stores", "North", "H1", "D1", "1,250.50", 9],
+        [MARCH, "S2", "Bela Stores", "South", "H2", "D2", "n/a", 7.5],
+        [None, "", 0, None, None, "D3", 5, 5],
+        ["soon", "S4", "Chand Stores", "North", "H1", "D1", 5, 5],
+        ["2026-4-30 10:00", "S5", "Dev Stores"],
+        None,
+        [APRIL, "S6", "Esha Stores", "North", "H1", "D1", 0, 0],
+        ["2026-4-30", "S7", "Fazil Stores", "North", "H1", None, -20, 1],
+    ),
+    # no header among the first ten rows
+    *sheet(2, *[["nothing", "here"]] * 10, ["Bill Date", "Stockist Code", "Amount"], [APRIL, "S8", 4]),
+    # a damaged file
+    *sheet(3, None),
+    # two amount columns: the left one counts
+    *sheet(4, ["Amount", "Date", "Gross Value", "Stockist Code"], [3, APRIL, 4, "S9"]),
+]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def base(request):
-    return os.path.join(DATA_ROOT, request.param)
+@pytest.fixture(scope="module")
+def sheets(spark):
+    return spark.createDataFrame(SHEETS, GRID)
 
 
-@pytest.fixture(scope="module")
-def grid(base):
-    return pd.read_parquet(os.path.join(base, "sheet_rows.parquet"))
+def rows(df):
+    return sorted(tuple(row) for row in df.collect())
 
 
-def test_ingest_sales_workbooks(spark, base, grid):
-    want, _ = expected_ingest(grid)
-    assert rows(ingest.ingest_sales_workbooks(spark, base)) == want
+def test_ingested_rows(sheets):
+    assert rows(operators.ingest_sales_workbooks(sheets)) == [
+        (1, 3, "1.xlsx", APRIL, 2026, 1, "S1", "Asha Stores", "H1", "North", "D1", 1250.5, False),
+        (1, 4, "1.xlsx", MARCH, 2026, 12, "S2", "Bela Stores", "H2", "South", "D2", 7.5, True),
+        (1, 9, "1.xlsx", APRIL, 2026, 1, "S6", "Esha Stores", "H1", "North", "D1", 0.0, False),
+        (1, 10, "1.xlsx", dt.date(2026, 4, 30), 2026, 1, "S7", "Fazil Stores", "H1", "North", "", -20.0, False),
+        (4, 2, "4.xlsx", APRIL, 2026, 1, "S9", "", "", "", "", 3.0, False),
+    ]
 
 
-def test_ingest_stats(spark, base, grid):
-    _, stats = expected_ingest(grid)
-    got = {r.file_seq: (r.status, r.header_row, dict(processed_rows=r.processed_rows, blank_rows=r.blank_rows,
-                                                       skipped_rows=r.skipped_rows, fallback_rows=r.fallback_rows))
-           for r in ingest.ingest_stats(spark, base).collect()}
-    assert got == stats
+def test_counted_rows(sheets):
+    columns = ("file_seq", "status", "header_row", "processed_rows", "blank_rows", "skipped_rows", "fallback_rows")
+    found = {row.file_seq: tuple(row[name] for name in columns[1:]) for row in operators.ingest_stats(sheets).select(*columns).collect()}
+    assert found == {1: ("ok", 2, 4, 1, 3, 1), 2: ("no_header", None, 0, 0, 0, 0), 3: ("unreadable", None, 0, 0, 0, 0), 4: ("ok", 1, 1, 0, 0, 0)}
 
 
-def test_detect_header(spark, base, grid):
-    info = files_and_headers(grid)
-    got = {r.file_seq: (r.status, r.header_row, r.headers) for r in ingest.detect_header(spark, base).collect()}
-    assert got == {k: (v[0], v[1], v[2]) for k, v in info.items()}
+def test_found_headers(sheets):
+    found = {row.file_seq: row.headers for row in operators.detect_header(sheets).collect()}
+    assert found.pop(1)[:4] == ["Bill Date", "Stockist Code", "Stockist Name", "HQ"]
+    assert found == {2: None, 3: None, 4: ["Amount", "Date", "Gross Value", "Stockist Code"]}
 
 
-#: A made-up sheet: sale amounts written in different ways, one row each.
-AMOUNT_ROWS = [
-    ("S1", ("5", "number"), ("7", "number")),
-    ("S2", ("0", "number"), ("1,250.50", "text")),
-    ("S3", (None, "empty"), ("12d", "text")),
-    ("S4", (None, "empty"), ("NaN", "text")),
-    ("S5", ("8.25", "text"), ("-", "text")),
-    ("S6", (None, "empty"), ("-3", "number")),
-]
+#: Sale amounts written in different ways: code, Amount, Net Value.
+AMOUNT_ROWS = [("S1", 5, 7), ("S2", 0, "1,250.50"), ("S3", None, "12d"), ("S4", None, "NaN"), ("S5", "8.25", "-"), ("S6", None, -3)]
 
 
 @pytest.fixture(scope="module")
 def amounts(spark):
-    table = [[("Bill Date", "text"), ("Stockist Code", "text"), ("Amount", "text"), ("Net Value", "text")]]
-    table += [[("2026-04-05", "date"), (code, "text"), amount, net] for code, amount, net in AMOUNT_ROWS]
-    cells = [("a.xlsx", 1, "Sheet1", number, row) for number, row in enumerate(table, 1)]
-    return spark.createDataFrame(cells, "file string, file_seq int, sheet string, row_no int, cells array<struct<text:string,kind:string>>")
+    return spark.createDataFrame(sheet(1, ["Bill Date", "Stockist Code", "Amount", "Net Value"], *([APRIL, *row] for row in AMOUNT_ROWS)), GRID)
 
 
 def by_code(df):
@@ -207,11 +100,19 @@ def test_amounts_first_parsable(amounts):
     assert by_code(operators.workbook_amounts_first_parsable(amounts)) == {"S1": 5.0, "S2": 1250.5, "S5": 8.25, "S6": -3.0}
 
 
-def test_amounts_by_position(spark, base, grid):
-    assert rows(ingest.workbook_amounts_by_position(spark, base)) == expected_by_position(grid)
+def test_amounts_by_position(spark):
+    def wide(code, *amount):
+        return [APRIL, code, *["x"] * 47, *amount]
+
+    lines = [wide("Stockist Code"), wide("S1", 12.5), wide("S2", None, 8), wide("S3"), wide("S4", " 7 "), wide("S5", "1,000")]
+    lines[0][0] = "Bill Date"
+    found = operators.workbook_amounts_by_position(spark.createDataFrame(sheet(1, *lines), GRID))
+    assert rows(found) == [(1, 2, 2026, 1, "S1", 12.5), (1, 3, 2026, 1, "S2", 0.0), (1, 5, 2026, 1, "S4", 7.0)]
 
 
-def test_workbook_totals_reconcile(spark, base):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_workbook_totals_reconcile(spark, scale):
+    base = os.path.join(DATA_ROOT, scale)
     gap = {(r.period_year, r.period_month): r for r in ingest.workbook_mapping_gap(spark, base).collect()}
     vs = {(r.period_year, r.period_month): r for r in ingest.workbook_vs_stored_totals(spark, base).collect()}
     total = gap.pop((None, None))

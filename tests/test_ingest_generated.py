@@ -1,13 +1,14 @@
-"""Workbook ingest on generated, made-up grids against the plain-Python reading of the rules."""
+"""Workbook ingest on generated, made-up grids against the SQL that states its result."""
 
-import pandas as pd
-from hypothesis import HealthCheck, given, settings
+import tempfile
+
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from quotaflow.operators import ingest
-from tests.test_ingest import expected_ingest, rows
+from quotaflow.plans import ingest
+from tests.oracle import assert_same
+from tests.test_ingest import GRID
 
-GRID_SCHEMA = "file string, file_seq int, sheet string, row_no int, cells array<struct<text:string,kind:string>>"
 HEADERS = ["Sr No", "Stockist Code", "Stockist", "Stockist Name", "Bill Date", "Date", "HQ", "HQ Code",
            "Distributor Code", "Scheme", "Gross Value", "Net Value", "Net Amt", "Amount", "Tax", "BillNo"]
 TEXTS = ["", " ", "1,200", "-", "12.5", "abc", "S001", "2026-4-3", "03/04/2026", "2026-02-30", "2026-04-03 10:00",
@@ -35,15 +36,10 @@ def grid_rows(books):
     return out
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(books=st.lists(workbook, min_size=1, max_size=3))
-def test_policies_match_the_rules(spark, books):
-    data = grid_rows(books)
-    grid = spark.createDataFrame(data, GRID_SCHEMA)
-    pdf = pd.DataFrame(data, columns=["file", "file_seq", "sheet", "row_no", "cells"])
-    want_rows, want_stats = expected_ingest(pdf)
-    assert rows(ingest.ingest_sales_workbooks(grid)) == want_rows
-    got_stats = {r.file_seq: (r.status, r.header_row, dict(processed_rows=r.processed_rows, blank_rows=r.blank_rows,
-                                                           skipped_rows=r.skipped_rows, fallback_rows=r.fallback_rows))
-                 for r in ingest.ingest_stats(grid).collect()}
-    assert got_stats == want_stats
+@settings(max_examples=2, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@given(books=st.lists(workbook, min_size=12, max_size=15))
+def test_generated_sheets_match_result_sql(spark, books):
+    base = tempfile.mkdtemp(prefix="generated-sheets-")
+    spark.createDataFrame(grid_rows(books), GRID).coalesce(1).write.parquet(f"{base}/sheet_rows.parquet")
+    assert_same(ingest.ingest_stats(spark, base), base, ingest.INGEST_STATS_SQL)
+    assert_same(ingest.ingest_sales_workbooks(spark, base), base, ingest.INGEST_SALES_WORKBOOKS_SQL)
