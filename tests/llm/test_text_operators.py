@@ -114,6 +114,23 @@ def test_vectors_of_each_length_link_among_themselves(spark, monkeypatch):
     assert found == {200 + i: (3, 200) for i in range(4)} | {500 + i: (2, 500) for i in range(3)} | {900: (0, 900)}
 
 
+def test_vectors_are_not_exchanged_again_for_each_tile_they_meet(spark, monkeypatch):
+    plans, write = {}, embedding_dedup.staged
+
+    def staged(table, job, **options):
+        plans[job] = table._jdf.queryExecution().executedPlan().toString()
+        return write(table, job, **options)
+
+    monkeypatch.setattr(embedding_dedup, "staged", staged)
+    monkeypatch.setattr(embedding_dedup, "TILE", 5)
+    angles = np.arange(60) * 0.2
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]
+    found = {r.id: r.n_links for r in embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+    close = np.cos(angles[:, None] - angles[None]) >= 0.9
+    assert found == dict(enumerate((close.sum(1) - 1).tolist()))
+    assert "Exchange" not in plans["vector-links"]
+
+
 def test_repeated_lines_go(spark):
     line, other = "The quick brown fox jumps over it", "Another line that is long enough here"
     rows = [(1, f"{line}\nshort\n{other}"), (2, f"{line}\nshort"), (3, f"{line.replace('fox', 'fix')}\n{other[:-1]}\nA line that no other one is like"), (4, None), (5, "")]
