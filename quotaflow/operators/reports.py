@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotaflow.functions.money import SHARE_DENOMINATOR, dec, from_sixths
-from quotaflow.operators.attribution import owner_totals
-from quotaflow.operators.rollups import PERIOD, rollup_owner_totals
+from quotaflow.operators.attribution import code_sums, owner_totals
+from quotaflow.operators.rollups import PERIOD, rollup_code_sums, rollup_owner_totals
 
 
 def club_products(sales: DataFrame, clubbing: DataFrame) -> DataFrame:
@@ -50,11 +50,11 @@ def primary_sales(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, clo
     others are left out before totals are handed up to every manager.
     """
     clubbed = club_products(sales, clubbing).withColumn("product_code", F.col("canonical_product_code"))
-    totals = owner_totals(clubbed, mapping, (*PERIOD, "product_code"), keep_code=True)
+    totals = code_sums(clubbed, (*PERIOD, "product_code"))
     if wanted is not None:
         keys = ["stockist_code", *PERIOD, "product_code"]
         totals = totals.join(wanted.select(*keys).distinct(), keys, "left_semi")
-    t = rollup_owner_totals(totals, closure, ("stockist_code", *PERIOD, "product_code"), ("amount6", "quantity6"))
+    t = rollup_code_sums(totals, mapping, closure)
     return t.select(
         F.col("emp_id").alias("scope_emp_id"), *PERIOD, "stockist_code", "product_code",
         from_sixths("quantity6").alias("primary_units"), from_sixths("amount6").alias("primary_value"),
@@ -73,8 +73,7 @@ def top_k(df: DataFrame, group: tuple[str, ...], order: list, k: int) -> DataFra
 
 def top_stockists_per_manager(sales: DataFrame, mapping: DataFrame, closure: DataFrame, k: int = 5) -> DataFrame:
     """Each employee's k largest stockists by team attributed sales per fiscal year."""
-    totals = owner_totals(sales, mapping, ("period_year",), keep_code=True)
-    t = rollup_owner_totals(totals, closure, ("stockist_code", "period_year"), ("amount6",))
+    t = rollup_code_sums(code_sums(sales, ("period_year",)), mapping, closure, ("amount",))
     amounts = t.where(F.col("stockist_code").isNotNull()).select(
         "emp_id", "period_year", "stockist_code", from_sixths("amount6").alias("amount")
     )
@@ -109,8 +108,7 @@ def approx_active_stockists(sales: DataFrame, mapping: DataFrame, closure: DataF
 
 def active_stockists(sales: DataFrame, mapping: DataFrame, closure: DataFrame) -> DataFrame:
     """Exact count per employee and period of stockists whose team amount is positive."""
-    totals = owner_totals(sales, mapping, PERIOD, keep_code=True)
-    t = rollup_owner_totals(totals, closure, ("stockist_code", *PERIOD), ("amount6",))
+    t = rollup_code_sums(code_sums(sales, PERIOD), mapping, closure, ("amount",))
     return (
         t.where(F.col("stockist_code").isNotNull() & (F.col("amount6") > 0))
         .groupBy("emp_id", *PERIOD).agg(F.count(F.lit(1)).alias("active_stockists"))

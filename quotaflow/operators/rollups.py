@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.fiscal import fiscal_year_of_calendar
 from quotaflow.functions.money import LAKH, dec, from_sixths, pct
-from quotaflow.operators.attribution import owner_totals
+from quotaflow.operators.attribution import owner_shares, owner_totals
 
 PERIOD = ("period_year", "period_month")
 
@@ -37,6 +37,19 @@ def team_sales(sales: DataFrame, mapping: DataFrame, closure: DataFrame, keys: t
     return rollup_owner_totals(totals, closure, keys, ("amount6", "quantity6"))
 
 
+def rollup_code_sums(per_code: DataFrame, mapping: DataFrame, closure: DataFrame, values: tuple[str, ...] = ("amount", "quantity")) -> DataFrame:
+    """Sums per stockist code and keys, handed up to every employee whose team owns a share: ``emp_id`` and each value in sixths.
+
+    The shares of a stockist that a team owns are added up first, on the
+    mapping.  So each sum meets each employee once, and the rows, which are
+    many times the sums, need no further grouping.
+    """
+    anc = closure.select(F.col("ancestor_id").alias("emp_id"), F.col("emp_id").alias("be_emp_id"))
+    shares = owner_shares(mapping).join(anc, "be_emp_id").groupBy("stockist_code", "emp_id").agg(F.sum("weight").alias("_weight"))
+    keys = [c for c in per_code.columns if c not in ("amount", "quantity", "lines")]
+    return per_code.join(shares, "stockist_code").select("emp_id", *keys, *[(F.col(c) * F.col("_weight")).alias(f"{c}6") for c in values])
+
+
 def from_team_sixths(t: DataFrame) -> DataFrame:
     """Team sums kept in sixths, as rounded amount and quantity."""
     return t.select(
