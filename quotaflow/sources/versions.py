@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quotaflow.sources.store import clear_partitions, table_exists
+from quotaflow.sources.store import clear_partitions, table_exists, write_table
 
 _LOAD = "load"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -88,9 +88,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, load: str) -> list[list]:
         """Write the rows as a load and give its partitions."""
-        writer = rows.write.partitionBy(*self.partition_cols) if self.partition_cols else rows.write
         folder = f"{self.loads}/{_LOAD}={load}"
-        writer.parquet(folder)
+        write_table(rows, folder, self.partition_cols)
         if not self.partition_cols:
             return [[]]
         return [list(row) for row in self.spark.read.schema(rows.schema).parquet(folder).select(*self.partition_cols).distinct().collect()]

@@ -32,6 +32,24 @@ def plan(table):
     return table._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_tasks_keep_a_file_open_for_each_partition_instead_of_sorting(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def settings(batches):
+        for rows in batches:
+            yield pd.DataFrame({"part": rows["id"], "open": int(TaskContext.get().getLocalProperty(name) or 0)})
+
+    before = spark.conf.get(name, None)
+    path = f"{run_dir(spark, 'open-files')}/table.parquet"
+    rows = spark.range(3).mapInPandas(settings, "part int, open int")
+    st.write_table(rows, path, ("part",))
+    VersionedTable(spark, path, ("part",)).append(rows)
+    st.overwrite_partitions(rows, f"{path}.copy", ("part",))
+    assert {r.open for r in VersionedTable(spark, path, ("part",)).read().collect()} == {st.OPEN_FILES}
+    assert {r.open for r in spark.read.parquet(f"{path}.copy").collect()} == {st.OPEN_FILES}
+    assert spark.conf.get(name, None) == before
+
+
 def test_stockist_sums_are_handed_up_without_another_grouping(spark):
     mapping = [(1, "S1", "E3", "E4", None, None, None, None, None), (2, "S1", "E3", None, None, None, None, None, None)]
     clubbing = spark.createDataFrame([], "raw_product_code string, canonical_brand string, canonical_product_code string")
