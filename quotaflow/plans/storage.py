@@ -8,6 +8,8 @@ the changed table as stored afterwards.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,8 +110,8 @@ def delete_upload_batch(spark: SparkSession, store: str, group: str, period: tup
     touched = [tuple(r) for r in current.where(in_group).select(*st.SALES_PARTITIONS).distinct().collect()]
     if not touched:
         return current
-    touched_df = spark.createDataFrame(touched, "period_year int, period_month int")
-    kept = current.join(touched_df, list(st.SALES_PARTITIONS), "left_semi").where(~in_group)
+    in_touched = reduce(or_, (F.col("period_year").eqNullSafe(F.lit(year)) & F.col("period_month").eqNullSafe(F.lit(month)) for year, month in touched))
+    kept = current.where(in_touched & ~in_group)
     _sales(spark, store).replace(kept, touched)
     return _stored_sales(spark, store)
 

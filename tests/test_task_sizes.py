@@ -50,6 +50,22 @@ def test_tasks_keep_a_file_open_for_each_partition_instead_of_sorting(spark):
     assert spark.conf.get(name, None) == before
 
 
+def test_deleting_an_upload_does_not_gather_periods(spark, monkeypatch):
+    store = run_dir(spark, "delete-upload")
+    rows = [sale(1), sale(2, minute=1), sale(3, month=2), sale(4, month=3, minute=1)]
+    st.write_table(spark.createDataFrame(rows, SALES_SCHEMA), table_path(store, "billing_lines"), st.SALES_PARTITIONS)
+    plans, replace = [], VersionedTable.replace
+
+    def watched(table, kept, partitions):
+        plans.append(plan(kept))
+        replace(table, kept, partitions)
+
+    monkeypatch.setattr(VersionedTable, "replace", watched)
+    group = spark.createDataFrame(rows[:1], SALES_SCHEMA).select(storage.upload_minute("uploaded_at")).first()[0]
+    assert {r.id for r in storage.delete_upload_batch(spark, store, group).collect()} == {2, 4}
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_stockist_sums_are_handed_up_without_another_grouping(spark):
     mapping = [(1, "S1", "E3", "E4", None, None, None, None, None), (2, "S1", "E3", None, None, None, None, None, None)]
     clubbing = spark.createDataFrame([], "raw_product_code string, canonical_brand string, canonical_product_code string")
