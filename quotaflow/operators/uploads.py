@@ -39,13 +39,15 @@ def duplicate_upload_detection(sales: DataFrame) -> DataFrame:
     map-side, so even a line copied millions of times reaches the shuffle as
     one row per task.  Per content, the earliest minute is the original and
     every line in a later minute is a repeat; a content has one row per
-    minute it appears in, so the window over it is small.
+    minute it appears in, so the window over it is small.  A content travels
+    as its SHA-256, with the period and amount that the result needs.
     """
-    content = [c for c in sales.columns if c not in UNCOUNTED]
-    per_minute = sales.groupBy(*content, upload_minute("uploaded_at").alias("_grp")).agg(
-        F.count(F.lit(1)).alias("_n")
+    content = F.to_json(F.array(*[F.col(c).cast("string") for c in sales.columns if c not in UNCOUNTED]))
+    lines = sales.select(
+        F.unhex(F.sha2(content, 256)).alias("_content"), *PERIOD, "amount", upload_minute("uploaded_at").alias("_grp")
     )
-    first = F.min("_grp").over(Window.partitionBy(*content))
+    per_minute = lines.groupBy("_content", *PERIOD, "amount", "_grp").agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min("_grp").over(Window.partitionBy("_content"))
     flagged = per_minute.withColumn("_repeat", F.col("_grp") > first)
     per = flagged.groupBy(F.col("_grp").alias("upload_group_id"), *PERIOD).agg(
         F.sum("_n").alias("lines"),

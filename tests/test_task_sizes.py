@@ -76,3 +76,11 @@ def test_stockist_sums_are_handed_up_without_another_grouping(spark):
     )
     assert {(r.scope_emp_id, r.stockist_code, int(r.primary_value)) for r in found.collect()} == {("E1", "S1", 36), ("E3", "S1", 27), ("E4", "S1", 9)}
     assert plan(found).index("Join") < plan(found).index("Aggregate")
+
+
+def test_repeated_uploads_are_found_without_passing_on_whole_lines(spark):
+    rows = [sale(1), sale(2), sale(3, minute=1), sale(4, minute=1, code=None), sale(5, minute=2, code=None), sale(6, minute=2, code="null")]
+    found = uploads.duplicate_upload_detection(spark.createDataFrame(rows, SALES_SCHEMA))
+    assert sorted((r.lines, r.repeat_lines, int(r.repeat_amount)) for r in found.collect()) == [(2, 1, 6), (2, 1, 6)]
+    grouped = [line for line in plan(found).splitlines() if "Aggregate" in line]
+    assert grouped and not any("stockist_name" in line for line in grouped)
