@@ -73,12 +73,15 @@ def detect_header(grid: DataFrame, keywords: tuple[str, ...] = HEADER_KEYWORDS,
 
 
 def _rows_after_header(grid: DataFrame, headers: DataFrame, bindings: dict[str, Column] | None = None) -> DataFrame:
-    """Rows after each file's header row, with ``bindings`` (column positions) computed once per file."""
+    """Rows after each file's header row, with ``bindings`` (column positions) computed once per file.
+
+    The headers, one row for each file, go to the sheet rows, so that these are neither passed on nor sorted.
+    """
     bound = [expr.alias(name) for name, expr in (bindings or {}).items()]
     ok = headers.where(F.col("status") == F.lit("ok")).select("file_seq", "header_row", "headers", *bound)
     rows = grid.select("file_seq", "row_no", "file", "cells")
     return (
-        rows.join(ok, "file_seq")
+        rows.join(F.broadcast(ok), "file_seq")
         .where(F.col("row_no") > F.col("header_row"))
         .withColumn("_blank", F.coalesce(F.forall(F.slice("cells", 1, 5), C.is_blank), F.lit(False)))
     )

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark import TaskContext
 
-from quotaflow.operators import reports, uploads
+from quotaflow.operators import ingest, reports, uploads
 from quotaflow.plans import storage
 from quotaflow.session import run_dir
 from quotaflow.sources import store as st
@@ -84,3 +84,12 @@ def test_repeated_uploads_are_found_without_passing_on_whole_lines(spark):
     assert sorted((r.lines, r.repeat_lines, int(r.repeat_amount)) for r in found.collect()) == [(2, 1, 6), (2, 1, 6)]
     grouped = [line for line in plan(found).splitlines() if "Aggregate" in line]
     assert grouped and not any("stockist_name" in line for line in grouped)
+
+
+def test_sheet_rows_stay_where_they_are_read(spark):
+    # a made-up sheet of a header and one sale
+    sheet = [("a.xlsx", 1, "S", 1, [("Stockist Code", "text"), ("Bill Date", "text"), ("Net Value", "text")]), ("a.xlsx", 1, "S", 2, [("S1", "text"), ("2026-04-03", "date"), ("5", "number")])]
+    grid = spark.createDataFrame(sheet, "file string, file_seq int, sheet string, row_no int, cells array<struct<text:string,kind:string>>")
+    found = ingest.ingest_sales_workbooks(grid)
+    assert [(r.stockist_code, r.amount) for r in found.collect()] == [("S1", 5)]
+    assert "rightHint=(strategy=broadcast)" in plan(found)
