@@ -256,6 +256,21 @@ def test_suffix_tree_keeps_texts_without_any_frequent_word(spark):
     assert sorted(scored) == [0, 1, 2, 3] and scored[3].n_known == 2
 
 
+def test_suffix_tree_shuffles_totals_but_no_texts(spark):
+    rows = spark.createDataFrame([(i, f"own{i} shared words", i == 7) for i in range(40)], TEXT + ", held_out boolean").repartition(4)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        scored = suffix_tree.score_texts(rows, "held_out")
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in scored.collect()) == list(range(40))
+    finally:
+        spark.conf.set(name, before)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("quotaflow_staged")]
+
+
 def test_suffix_tree_holds_rare_words_and_long_contexts(spark):
     # the last word follows from the one three before it
     rows = [(i, f"{a} alo iru {b}", False) for i in range(90) for a, b in (("enta", "osk"), ("balo", "biru"))] + [(100, "enta alo iru osk", True), (101, "enta alo iru biru", True)]
